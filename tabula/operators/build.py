@@ -230,7 +230,8 @@ def build_table(
     if declared:
         catalog.repair_table(spark, spec)
     elif any(ld.state == SUCCESS for ld in loads):
-        catalog.infer_table(spark, spec)
+        frame = next(ld.frame for ld in loads if ld.frame is not None)
+        catalog.infer_table(spark, spec, fallback=frame.schema)
     return finish(loads + skipped)
 
 

@@ -133,7 +133,7 @@ def add_partitions(spark: SparkSession, spec: TableSpec, values: Sequence[Mappin
     spark.sql(f"ALTER TABLE {spec.qualified_name} ADD IF NOT EXISTS " + " ".join(specs))
 
 
-def infer_columns(spark: SparkSession, spec: TableSpec) -> StructType:
+def infer_columns(spark: SparkSession, spec: TableSpec, fallback: StructType | None = None) -> StructType:
     """Data columns inferred from the files under the location, all files merged.
 
     Conflicting types across files raise instead of being silently resolved.
@@ -146,16 +146,23 @@ def infer_columns(spark: SparkSession, spec: TableSpec) -> StructType:
     try:
         schema = reader.load(spec.location).schema
     except Exception as exc:
-        raise ValueError(f"{spec.table_name}: cannot infer columns from {spec.location}: {exc}") from exc
+        if fallback is not None and "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            # An empty load leaves no data file; the query's own schema stands in.
+            schema = fallback
+        else:
+            raise ValueError(f"{spec.table_name}: cannot infer columns from {spec.location}: {exc}") from exc
     part = {c.lower() for c in spec.partition_cols}
     return StructType([f for f in schema.fields if f.name.lower() not in part])
 
 
-def infer_table(spark: SparkSession, spec: TableSpec) -> StructType:
-    """Register a table over files already written, with inferred columns, then its partitions."""
+def infer_table(spark: SparkSession, spec: TableSpec, fallback: StructType | None = None) -> StructType:
+    """Register a table over files already written, with inferred columns, then its partitions.
+
+    ``fallback`` is used when no data file exists (every period loaded zero rows).
+    """
     if spec.partition_cols and not spec.partition_types:
         spec = spec.with_(partition_types=", ".join(f"`{c}` string" for c in spec.partition_cols))
-    columns = infer_columns(spark, spec)
+    columns = infer_columns(spark, spec, fallback)
     create_table(spark, spec, columns=columns)
     repair_table(spark, spec)
     return columns
@@ -163,7 +170,7 @@ def infer_table(spark: SparkSession, spec: TableSpec) -> StructType:
 
 def catalog_columns(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The table's columns as the catalog reports them: data columns, then partitions."""
-    cols = spark.catalog.listColumns(spec.table_name, spec.database)
+    cols = spark.catalog.listColumns(f"{spec.database}.{spec.table_name}")
     rows = [
         (i + 1, c.name, c.dataType.lower(), bool(c.isPartition), c.description)
         for i, c in enumerate(sorted(cols, key=lambda c: bool(c.isPartition)))
