@@ -243,3 +243,19 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def read_files(spark: SparkSession, spec: TableSpec, schema: StructType | str) -> DataFrame:
     """The table's files read by path with an explicit schema (no catalog)."""
     return read_back(spark, spec.location, spec.file_format, schema)
+
+
+def backfill(spark: SparkSession, spec: TableSpec, periods: Iterable[Any], *,
+             params: Mapping[str, Any] | None = None) -> BuildResult:
+    """Run the template once per period into ``spec.location`` with one write, no catalog.
+
+    The result at the path is the bag union of all periods: no deduplication
+    and no ordering across periods. Periods may have several keys; each gets
+    the query id ``table/k=v/...``.
+    """
+    plist = normalize_periods(periods)
+    check_spec(spec)
+    loads = _bind_all(spark, spec, plist, params)
+    _write(spec, loads, spec.location, conform_to_spec=False)
+    failed = any(ld.state == FAIL for ld in loads)
+    return BuildResult(spec.table_name, FAIL if failed else SUCCESS, report_frame(spark, spec.table_name, loads))

@@ -147,3 +147,22 @@ def table_comments(spark: SparkSession, sf_dir: str, spec_ids=(POPULATION, POPUL
         for c in catalog.catalog_columns(spark, spec).collect():
             rows.append((spec.table_name, c["column_name"], c["comment"]))
     return spark.createDataFrame(rows, "table_name string, column_name string, comment string")
+
+
+def register_inferred(spark: SparkSession, spec) -> DataFrame:
+    """Register ``spec`` over files already under its location; the inferred columns as rows.
+
+    All files are merged (a column present in some partitions only is kept);
+    conflicting types raise. Partition columns come back as text unless the
+    spec types them, and every partition directory is registered.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
+    catalog.infer_table(spark, spec)
+    return catalog.catalog_columns(spark, spec).select("column_name", "data_type", "is_partition")
+
+
+def resume_build(spark: SparkSession, sf_dir: str, spec, periods, previous_report: DataFrame):
+    """Restart an interrupted population build from its load report; periods already loaded are kept."""
+    from tabula.plans.population import run_population_build
+
+    return run_population_build(spark, sf_dir, spec, periods, previous_report=previous_report)
