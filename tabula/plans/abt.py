@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabula.operators.abt import Feature, build_abt_frame, gate
 from tabula.operators.build import build_table
 from tabula.operators.build import read_table as read_built
-from tabula.plans.common import ABT, STANDARD_PERIODS, sandboxed_spec
+from tabula.plans.common import ABT, STANDARD_PERIODS, in_parallel, sandboxed_spec
 from tabula.plans.population import population_spec, run_population_build
 from tabula.plans.tables import build_borrower_profile, build_payments_monthly, build_web_monthly
 from tabula.session import new_sandbox
@@ -73,11 +73,16 @@ def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> Dat
     """
     periods = list(periods)
     sandbox = new_sandbox(spark, "abt")
-    pop_spec = population_spec(spark, sf_dir, sandbox)
-    pop = run_population_build(spark, sf_dir, pop_spec, periods)
-    pay_spec, pay = build_payments_monthly(spark, sf_dir, sandbox, periods)
-    web_spec, web = build_web_monthly(spark, sf_dir, sandbox, periods)
-    bor_spec, bor = build_borrower_profile(spark, sf_dir, sandbox)
+    def population():
+        spec = population_spec(spark, sf_dir, sandbox)
+        return spec, run_population_build(spark, sf_dir, spec, periods)
+
+    (_, pop), (pay_spec, pay), (web_spec, web), (bor_spec, bor) = in_parallel([
+        population,
+        lambda: build_payments_monthly(spark, sf_dir, sandbox, periods),
+        lambda: build_web_monthly(spark, sf_dir, sandbox, periods),
+        lambda: build_borrower_profile(spark, sf_dir, sandbox),
+    ])
     blocked = gate({r.table_name: r.state for r in (pop, pay, web, bor)})
     abt_spec = sandboxed_spec(spark, sf_dir, ABT, sandbox, declared=False)
     if blocked:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabula.functions.months import in_month
 from tabula.operators.build import backfill
 from tabula.operators.sinks import read_back, unload
-from tabula.plans.common import POPULATION, STANDARD_PERIODS, registry_row
+from tabula.plans.common import POPULATION, STANDARD_PERIODS, in_parallel, registry_row
 from tabula.plans.population import POPULATION_SQL, SOURCES
 from tabula.session import new_sandbox
 from tabula.sources.snapshots import population_rows
@@ -111,18 +111,25 @@ def unload_compressed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     pop = _population(spark, sf_dir)
     sandbox = new_sandbox(spark, "unload-codecs")
+    pairs = [(fmt, codec) for fmt in FORMATS for codec in (*CODECS, None)]
+
+    def write(fmt, codec):
+        path = sandbox.path(f"{fmt}-{codec or 'none'}")
+        try:
+            unload(pop, path, fmt, codec, ["anomes"])
+        except ValueError:
+            return None
+        return path
+
+    paths = in_parallel([lambda f=f, c=c: write(f, c) for f, c in pairs])
     refused, reads = [], []
-    for fmt in FORMATS:
-        for codec in (*CODECS, None):
-            name = codec or "none"
-            path = sandbox.path(f"{fmt}-{name}")
-            try:
-                unload(pop, path, fmt, codec, ["anomes"])
-            except ValueError:
-                refused.append((fmt, name))
-                continue
-            reads.append(read_back(spark, path, fmt, POPULATION_SCHEMA).select(
-                F.lit(fmt).alias("file_format"), F.lit(name).alias("compression"), "days_past_due"))
+    for (fmt, codec), path in zip(pairs, paths):
+        name = codec or "none"
+        if path is None:
+            refused.append((fmt, name))
+            continue
+        reads.append(read_back(spark, path, fmt, POPULATION_SCHEMA).select(
+            F.lit(fmt).alias("file_format"), F.lit(name).alias("compression"), "days_past_due"))
     summary = reduce(DataFrame.unionByName, reads).groupBy("file_format", "compression").agg(
         F.lit(True).alias("accepted"), F.count(F.lit(1)).alias("n_rows"),
         F.sum("days_past_due").cast("bigint").alias("dpd_sum"))
