@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.months import int_month_text, yyyymm
 from tabula.plans.portfolio import LATEST_SQL, latest
-from tabula.sources.tables import read_table
+from tabula.sources.tables import read_table, unique_by
 
 PAYMENT_MONTHLY_FEATURES_SQL = """
 WITH p AS (SELECT DISTINCT * FROM installment_payments)
@@ -47,14 +47,14 @@ FROM installment_payments WHERE strftime(due_date, '%Y%m') IN ('202411', '202412
 """
 
 
-def distinct_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Payments with logged-twice rows removed (copies share their ``payment_id``)."""
-    return read_table(spark, sf_dir, "installment_payments").dropDuplicates(["payment_id"])
+def distinct_payments(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """Payments with logged-twice rows removed (copies share their ``payment_id``), needed columns only."""
+    return unique_by(read_table(spark, sf_dir, "installment_payments"), "payment_id", *columns)
 
 
 def payment_monthly_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per contract and due month: installments due, paid, paid late, worst lateness and amounts."""
-    p = distinct_payments(spark, sf_dir)
+    p = distinct_payments(spark, sf_dir, "contract_id", "due_date", "paid_at", "amount_due", "amount_paid")
     paid_day = F.to_date("paid_at")
     late_days = F.when(F.col("paid_at").isNotNull(), F.datediff(paid_day, F.col("due_date")))
     return p.groupBy("contract_id", yyyymm(F.col("due_date")).alias("anomes")).agg(
@@ -69,11 +69,12 @@ def payment_monthly_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payments_to_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct payment with the contract's latest snapshot of its due month (null when none)."""
-    p = distinct_payments(spark, sf_dir).select(
+    p = distinct_payments(spark, sf_dir, "contract_id", "due_date", "paid_at").select(
         "payment_id", "contract_id", yyyymm(F.col("due_date")).alias("anomes"),
         F.col("paid_at").isNotNull().alias("paid"),
     )
-    snap = latest(spark, sf_dir).select("contract_id", "anomes", "days_past_due", "outstanding")
+    snap = latest(spark, sf_dir, "days_past_due", "outstanding").select(
+        "contract_id", "anomes", "days_past_due", "outstanding")
     return p.join(snap, ["contract_id", "anomes"], "left").select(
         "payment_id", "contract_id", "anomes", "paid", "days_past_due", "outstanding"
     )

@@ -132,8 +132,9 @@ def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return snapshot_rows(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"))
 
 
-def latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return latest_snapshot(_snapshots(spark, sf_dir))
+def latest(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """Latest snapshot per contract and month, carrying only ``columns`` (all when none are named)."""
+    return latest_snapshot(_snapshots(spark, sf_dir), columns or None)
 
 
 def union_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,16 +147,14 @@ def union_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per contract and month across both layouts."""
-    return latest(spark, sf_dir).select(
-        "contract_id", "anomes", "customer_id", "product", "outstanding", "days_past_due",
-        "extracted_at", "source_layout",
-    )
+    cols = ("customer_id", "product", "outstanding", "days_past_due", "extracted_at", "source_layout")
+    return latest(spark, sf_dir, *cols).select("contract_id", "anomes", *cols)
 
 
 def delinquency_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contracts and outstanding balance per month and days-past-due bucket."""
     return (
-        latest(spark, sf_dir)
+        latest(spark, sf_dir, "days_past_due", "outstanding")
         .withColumn("bucket", dpd_bucket(F.col("days_past_due")))
         .groupBy("anomes", "bucket")
         .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("outstanding").alias("outstanding_total"))
@@ -168,7 +167,7 @@ def roll_rates(spark: SparkSession, sf_dir: str, first: str = "202401", last: st
     The latest snapshot is joined with itself shifted one month back, on
     contract and month, so each contract-month meets at most one successor.
     """
-    snap = latest(spark, sf_dir).select(
+    snap = latest(spark, sf_dir, "days_past_due").select(
         "contract_id", "anomes", dpd_bucket(F.col("days_past_due")).alias("bucket")
     )
     src = snap.where(F.col("anomes").between(first, last)).select(
@@ -206,7 +205,7 @@ def population_flows(spark: SparkSession, sf_dir: str, first: str = "202402", la
 
 def vintage_overdue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Overdue share by opening month and months on book."""
-    snap = latest(spark, sf_dir)
+    snap = latest(spark, sf_dir, "opened_on", "days_past_due")
     opening = yyyymm(F.col("opened_on"))
     return (
         snap.withColumn("opening_month", opening)
@@ -219,14 +218,14 @@ def vintage_overdue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def population_asof(spark: SparkSession, sf_dir: str, instant: str = "2025-01-15 00:00:00") -> DataFrame:
     """Each contract-month as known at ``instant``: later extractions and corrections ignored."""
     rows = _snapshots(spark, sf_dir).where(F.col("extracted_at") <= F.lit(instant).cast("timestamp_ntz"))
-    return latest_snapshot(rows).select(
-        "contract_id", "anomes", "customer_id", "outstanding", "days_past_due", "extracted_at"
-    )
+    cols = ("customer_id", "outstanding", "days_past_due", "extracted_at")
+    return latest_snapshot(rows, cols).select("contract_id", "anomes", *cols)
 
 
 def customers_multi_contract(spark: SparkSession, sf_dir: str, month: str = "202501") -> DataFrame:
     """Customers with at least two contracts in ``month`` and their total outstanding."""
-    snap = latest(spark, sf_dir).where((F.col("anomes") == month) & F.col("customer_id").isNotNull())
+    snap = latest(spark, sf_dir, "customer_id", "outstanding").where(
+        (F.col("anomes") == month) & F.col("customer_id").isNotNull())
     return (
         snap.groupBy("customer_id")
         .agg(F.count_distinct("contract_id").alias("n_contracts"), F.sum("outstanding").alias("outstanding_total"))
@@ -241,7 +240,7 @@ def delinquency_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``month_index - row_number``. The window holds one row per month of one
     contract, so its partitions stay small whatever the data size.
     """
-    overdue = latest(spark, sf_dir).where(F.col("days_past_due") > 0).select(
+    overdue = latest(spark, sf_dir, "days_past_due").where(F.col("days_past_due") > 0).select(
         "contract_id", "anomes", "days_past_due", month_index(F.col("anomes")).alias("mi")
     )
     w = Window.partitionBy("contract_id").orderBy("mi")
@@ -275,7 +274,7 @@ def approx_balance_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 1
     month, so no month's values are gathered in one place; each result is an
     input value whose rank is within ``n / accuracy`` of the exact rank.
     """
-    snap = latest(spark, sf_dir).where(F.col("outstanding").isNotNull())
+    snap = latest(spark, sf_dir, "outstanding").where(F.col("outstanding").isNotNull())
     q = F.percentile_approx("outstanding", [0.5, 0.9, 0.99], accuracy)
     return snap.groupBy("anomes").agg(q.alias("q")).select(
         "anomes", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

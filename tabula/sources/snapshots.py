@@ -76,13 +76,18 @@ def snapshot_rows(l7: DataFrame, l9: DataFrame) -> DataFrame:
     return layout7_rows(l7).unionByName(layout9_rows(l9))
 
 
-def latest_snapshot(rows: DataFrame) -> DataFrame:
+def latest_snapshot(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per (contract_id, anomes): the greatest ``extracted_at``, layout 9 on a tie.
 
     An aggregate (``max_by``) rather than a ranking window: it combines map-side,
     so a contract-month re-sent many times never lands whole in one task.
+    ``columns`` limits the carried payload to what the caller needs; the
+    payload is a struct inside the aggregate, where the optimizer cannot prune
+    unused fields, so naming them keeps the scans narrow.
     """
-    payload = [c for c in rows.columns if c not in ("contract_id", "anomes")]
+    keep = set(columns) if columns is not None else None
+    payload = [c for c in rows.columns if c not in ("contract_id", "anomes")
+               and (keep is None or c in keep or c in ("extracted_at", "source_layout"))]
     order = F.struct(
         F.col("extracted_at"),
         (F.col("source_layout") == LAYOUT9).cast("int"),

@@ -20,3 +20,13 @@ def register_views(spark: SparkSession, base_dir: str, names: Iterable[str]) ->
     """Expose tables under their own names so that stored SQL templates can read them."""
     for name in names:
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def unique_by(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
+
+    Under that guarantee a ``distinct`` of the key and the needed columns is
+    the same as keeping one row per key, and it plans as a hash aggregate
+    combined map-side, so heavily repeated rows shrink before the shuffle.
+    """
+    return df.select(key, *[c for c in columns if c != key]).distinct()
