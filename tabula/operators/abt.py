@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,24 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: Sequen
     return keyed.unionByName(nulls)
 
 
+def refuse_any_duplicate_keys(features: Sequence[Feature]) -> None:
+    """Raise naming the feature datasets that carry a key on more than one row (one Spark job)."""
+    if not features:
+        return
+    probes = [
+        f.frame.groupBy(*f.keys).count().where("count > 1").limit(1).select(F.lit(f.name).alias("dataset"))
+        for f in features
+    ]
+    bad = sorted({r[0] for r in reduce(DataFrame.unionByName, probes).collect()})
+    if bad:
+        raise ValueError(f"feature datasets with duplicate keys: {', '.join(bad)}")
+
+
 def build_abt_frame(spine: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Spine with every feature's columns (prefixed) joined on; one output row per spine row."""
+    refuse_any_duplicate_keys(features)
     out = spine
     for f in features:
-        refuse_duplicate_keys(f)
         renamed = f.frame.select(*f.keys, *[F.col(c).alias(f"{f.name}_{c}") for c in f.columns])
         out = left_join_skipping_null_keys(out, renamed, f.keys)
     return out

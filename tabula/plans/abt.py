@@ -84,7 +84,7 @@ def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> Dat
         lambda: build_borrower_profile(spark, sf_dir, sandbox),
     ])
     blocked = gate({r.table_name: r.state for r in (pop, pay, web, bor)})
-    abt_spec = sandboxed_spec(spark, sf_dir, ABT, sandbox, declared=False)
+    abt_spec = sandboxed_spec(spark, sf_dir, ABT, sandbox, declared=False, column_comments={})
     if blocked:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in _abt_types().items()))
@@ -105,7 +105,9 @@ def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> Dat
     abt = build_abt_frame(spine, features).select(*ABT_COLUMNS)
     view = f"abt_rows_{sandbox.tag}"
     abt.createOrReplaceTempView(view)
-    spec = abt_spec.with_(select_query=f"SELECT * FROM {view} WHERE anomes = :anomes")
+    # The columns are declared from the built frame, so the table is created before the load.
+    data_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in abt.schema.fields if f.name != "anomes")
+    spec = abt_spec.with_(select_query=f"SELECT * FROM {view} WHERE anomes = :anomes", columns=data_cols)
     result = build_table(spark, spec, periods)
     if result.state != "success":
         raise RuntimeError(f"ABT build failed: {result.report.collect()}")

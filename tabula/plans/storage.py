@@ -26,7 +26,7 @@ from tabula.plans.common import POPULATION
 from tabula.sources.tables import read_table
 
 _VALID = "regexp_full_match(anomes, '[0-9]{4}(0[1-9]|1[0-2])')"
-_OWNED = """
+OWNED_CTE = """
 WITH o AS (SELECT DISTINCT * FROM storage_objects),
 s AS (SELECT table_name, rtrim(location, '/') AS loc FROM table_specs WHERE rtrim(location, '/') <> ''),
 m AS (
@@ -34,7 +34,7 @@ m AS (
   FROM o JOIN s ON starts_with(o.object_key, s.loc || '/')
 ), owned AS (SELECT * EXCLUDE (rn), substr(object_key, length(loc) + 2) AS rest FROM m WHERE rn = 1)
 """
-_DATA_FILES = _OWNED + """,
+DATA_FILES_CTE = OWNED_CTE + """,
 df AS (
   SELECT *, substr(split_part(rest, '/', 1), 8) AS anomes FROM owned
   WHERE len(string_split(rest, '/')) = 2 AND starts_with(split_part(rest, '/', 1), 'anomes=')
@@ -43,15 +43,15 @@ df AS (
 ), data_files AS (SELECT * FROM df WHERE """ + _VALID + """)
 """
 
-LIST_PARTITIONS_SQL = _DATA_FILES + "SELECT DISTINCT table_name, anomes FROM data_files"
+LIST_PARTITIONS_SQL = DATA_FILES_CTE + "SELECT DISTINCT table_name, anomes FROM data_files"
 
-TABLE_STORAGE_USAGE_SQL = _DATA_FILES + """
+TABLE_STORAGE_USAGE_SQL = DATA_FILES_CTE + """
 SELECT table_name, anomes, count(DISTINCT object_key) AS n_files, sum(size_bytes) AS total_bytes,
        count(*) FILTER (WHERE storage_class = 'GLACIER') AS n_cold
 FROM (SELECT DISTINCT table_name, anomes, object_key, size_bytes, storage_class FROM data_files) GROUP BY 1, 2
 """
 
-INVALID_PARTITION_DIRS_SQL = _OWNED + """
+INVALID_PARTITION_DIRS_SQL = OWNED_CTE + """
 SELECT table_name, substr(seg, 8) AS anomes_value, count(*) AS n_objects, sum(size_bytes) AS total_bytes
 FROM (SELECT DISTINCT table_name, object_key, size_bytes, split_part(rest, '/', 1) AS seg FROM owned
       WHERE NOT contains(regexp_extract(object_key, '[^/]*$'), '$folder$'))
@@ -68,19 +68,19 @@ WHERE NOT starts_with(regexp_extract(object_key, '[^/]*$'), '_')
                   WHERE c.partition_location = regexp_extract(o.object_key, '^(.*)/[^/]*$', 1))
 """
 
-_REGISTERED = _DATA_FILES + """,
+REGISTERED_CTE = DATA_FILES_CTE + """,
 reg AS (SELECT DISTINCT table_name, anomes FROM catalog_partitions),
 present AS (SELECT DISTINCT table_name, anomes FROM data_files WHERE table_name IN (SELECT table_name FROM reg))
 """
 
-REPAIR_TABLE_SQL = _REGISTERED + """
+REPAIR_TABLE_SQL = REGISTERED_CTE + """
 SELECT table_name, anomes, 'kept' AS action FROM reg
 UNION ALL
 SELECT table_name, anomes, 'added' FROM present p
 WHERE NOT EXISTS (SELECT 1 FROM reg r WHERE r.table_name = p.table_name AND r.anomes = p.anomes)
 """
 
-CATALOG_SYNC_PARTITIONS_SQL = _REGISTERED + """
+CATALOG_SYNC_PARTITIONS_SQL = REGISTERED_CTE + """
 SELECT coalesce(r.table_name, p.table_name) AS table_name, coalesce(r.anomes, p.anomes) AS anomes,
        CASE WHEN r.table_name IS NULL THEN 'added' WHEN p.table_name IS NULL THEN 'dropped' ELSE 'kept' END AS action
 FROM reg r FULL OUTER JOIN present p ON r.table_name = p.table_name AND r.anomes = p.anomes
