@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from tabula.functions.months import YYYYMM_PATTERN
+from tabula.functions.storage import dir_prefixes
 from tabula.functions.text import strip_trailing_slashes
 from tabula.operators.checks import upstream_gate as gate_frame
 from tabula.session import shared_root
@@ -59,10 +60,7 @@ FROM table_specs s LEFT JOIN fails f USING (spec_id) WHERE len(s.depends_on) > 0
 def validate_table_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every registered spec checked against the writer's argument rules, with reason codes."""
     specs = read_table(spark, sf_dir, "table_specs").withColumn("_loc", strip_trailing_slashes(F.col("location")))
-    others = specs.select(F.col("spec_id").alias("_other"), F.col("_loc").alias("_oloc"))
-    nested = specs.alias("s").join(
-        others, (F.col("_other") != F.col("s.spec_id")) & F.col("_oloc").startswith(F.concat(F.col("s._loc"), F.lit("/"))),
-        "left_semi").select("spec_id").withColumn("_nested", F.lit(True))
+    nested = nesting_specs(specs).withColumn("_nested", F.lit(True))
     s = specs.join(nested, "spec_id", "left")
     fmt, codec, mode = F.col("file_format"), F.col("compression"), F.col("write_mode")
     bad_period = F.exists("periods", lambda p: p.isNull() | ~p.rlike(YYYYMM_PATTERN))
@@ -82,6 +80,16 @@ def validate_table_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "spec_id", "table_name", (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
+def nesting_specs(specs: DataFrame) -> DataFrame:
+    """``spec_id`` of specs whose location (``_loc``, no trailing slash) is a parent of another spec's.
+
+    An equi-join of each location with the exploded directory prefixes of the
+    others, so it scales with the registry instead of comparing all pairs.
+    """
+    parents = specs.select(F.col("spec_id").alias("_child"), F.explode(dir_prefixes(F.col("_loc"))).alias("_loc"))
+    return specs.join(parents, "_loc").where(F.col("_child") != F.col("spec_id")).select("spec_id").distinct()
+
+
 def spec_dependency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each declared dependency of each spec, resolved against the registry's table ids."""
     specs = read_table(spark, sf_dir, "table_specs")

@@ -8,6 +8,8 @@ partitions exist, and where the bytes are, without listing storage again.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,17 +195,19 @@ def drop_table(spark: SparkSession, sf_dir: str, spec_id: int = POPULATION) -> D
     """Objects a drop of the spec's table deletes: everything under its location, nothing beside it.
 
     Refuses a root location and a location that contains another table's.
+    The target's location is one registry value, so the listing is filtered
+    with a literal prefix, which the Parquet reader receives as a pushed filter.
     """
-    specs = _specs(spark, sf_dir).select("spec_id", strip_trailing_slashes(F.col("location")).alias("loc"))
-    target = specs.where(F.col("spec_id") == spec_id)
-    inner = specs.alias("o").join(
-        target.alias("t"),
-        (F.col("o.spec_id") != F.col("t.spec_id")) & F.col("o.loc").startswith(F.concat(F.col("t.loc"), F.lit("/"))),
-        "left_semi",
-    )
-    problems = target.where(F.regexp_replace("loc", "^[a-z0-9]+:/*[^/]*", "").rlike("^/*$")).limit(1).count() + inner.limit(1).count()
-    if problems:
-        raise ValueError(f"refusing to drop spec {spec_id}: a root location or one that contains another table")
-    prefix = target.select(F.concat(F.col("loc"), F.lit("/")).alias("_p"))
-    objs = _objects(spark, sf_dir).join(prefix, F.col("object_key").startswith(F.col("_p")), "left_semi")
+    from tabula.plans.registry import nesting_specs
+
+    specs = _specs(spark, sf_dir).withColumn("_loc", strip_trailing_slashes(F.col("location")))
+    target = specs.where(F.col("spec_id") == spec_id).select("_loc").collect()
+    if len(target) != 1:
+        raise LookupError(f"table spec {spec_id} not found")
+    loc = target[0]["_loc"]
+    if not urlparse(loc).path.strip("/"):
+        raise ValueError(f"refusing to drop spec {spec_id}: {loc!r} is a file-system root")
+    if nesting_specs(specs).where(F.col("spec_id") == spec_id).limit(1).count():
+        raise ValueError(f"refusing to drop spec {spec_id}: {loc!r} contains another table's location")
+    objs = _objects(spark, sf_dir).where(F.col("object_key").startswith(loc + "/"))
     return objs.select("object_key", "size_bytes").dropDuplicates(["object_key"])

@@ -147,3 +147,12 @@ def test_unpartitioned_build_reports_once(spark, sf01):
     rows = result.report.collect()
     assert [(r["query_id"], r["state"]) for r in rows] == [("risk_v3_borrower_profile", "success")]
     assert rows[0]["n_rows"] == spark.read.parquet(f"{sf01}/borrowers.parquet").count()
+
+
+def test_listing_drop_refuses_a_location_holding_other_tables(spark, sf01):
+    from tabula.plans import storage
+
+    with pytest.raises(ValueError):
+        storage.drop_table(spark, sf01, spec_id=1016)
+    keys = [r[0] for r in storage.drop_table(spark, sf01).collect()]
+    assert keys and all(k.startswith("/lake/risk/v3/risk_v3_population/") for k in keys)
