@@ -259,3 +259,62 @@ def backfill(spark: SparkSession, spec: TableSpec, periods: Iterable[Any], *,
     _write(spec, loads, spec.location, conform_to_spec=False)
     failed = any(ld.state == FAIL for ld in loads)
     return BuildResult(spec.table_name, FAIL if failed else SUCCESS, report_frame(spark, spec.table_name, loads))
+
+
+def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, periods: Iterable[Any] = (), *,
+                     other_locations: Iterable[str] = (), read_paths: Iterable[str] = ()) -> BuildResult:
+    """Build ``spec``'s table from a DataFrame computed by code rather than a template.
+
+    The frame is restricted to the periods (by its partition columns), checked
+    against the declared columns before anything is deleted, and written in
+    one job, so the pipeline that produces it runs once for all periods. The
+    per-period row counts of the report are then read from the written table.
+    """
+    plist = normalize_periods(periods) if spec.partition_cols else [{}]
+    check_spec(spec, [p.get("anomes") for p in plist if "anomes" in p] or None)
+    loads = [_Load(period=p, query_id=query_id(spec.table_name, p)) for p in plist]
+
+    def fail_all(reason: str) -> BuildResult:
+        for ld in loads:
+            ld.state, ld.error = FAIL, reason
+        return BuildResult(spec.table_name, FAIL, report_frame(spark, spec.table_name, loads))
+
+    df = frame
+    if spec.partition_cols and plist != [{}]:
+        keep = F.lit(False)
+        for p in plist:
+            match = F.lit(True)
+            for k, v in p.items():
+                match = match & (F.col(k) == F.lit(v))
+            keep = keep | match
+        df = df.where(keep)
+    try:
+        df = conform(df, spec)
+    except ValueError as exc:
+        return fail_all(_short(exc))
+
+    if spec.write_mode == "overwrite":
+        catalog.drop_table(spark, spec, other_locations=other_locations, read_paths=read_paths)
+        catalog.create_table(spark, spec)
+    else:
+        catalog.create_table(spark, spec, if_not_exists=True)
+    try:
+        unload(df, spec.location, spec.file_format, spec.compression, spec.partition_cols, mode="append")
+    except Exception as exc:
+        return fail_all(_short(exc))
+    catalog.repair_table(spark, spec)
+
+    keys = sorted({k for p in plist for k in p})
+    counts: dict[tuple, int] = {}
+    if keys:
+        table = read_table(spark, spec)
+        wanted = {tuple(p[k] for k in keys) for p in plist}
+        for r in table.groupBy(*keys).count().collect():
+            key = tuple(r[k] for k in keys)
+            if key in wanted:
+                counts[key] = r["count"]
+    else:
+        counts[()] = read_table(spark, spec).count()
+    for ld in loads:
+        ld.state, ld.n_rows = SUCCESS, counts.get(tuple(ld.period[k] for k in keys), 0)
+    return BuildResult(spec.table_name, SUCCESS, report_frame(spark, spec.table_name, loads))

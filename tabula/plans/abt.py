@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.operators.abt import Feature, build_abt_frame, gate
-from tabula.operators.build import build_table
+from tabula.operators.build import build_from_frame
 from tabula.operators.build import read_table as read_built
 from tabula.plans.common import ABT, STANDARD_PERIODS, in_parallel, sandboxed_spec
 from tabula.plans.population import population_spec, run_population_build
@@ -103,12 +103,10 @@ def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> Dat
                 ("home_state", "monthly_income", "employer_sector")),
     ]
     abt = build_abt_frame(spine, features).select(*ABT_COLUMNS)
-    view = f"abt_rows_{sandbox.tag}"
-    abt.createOrReplaceTempView(view)
     # The columns are declared from the built frame, so the table is created before the load.
     data_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in abt.schema.fields if f.name != "anomes")
-    spec = abt_spec.with_(select_query=f"SELECT * FROM {view} WHERE anomes = :anomes", columns=data_cols)
-    result = build_table(spark, spec, periods)
+    spec = abt_spec.with_(columns=data_cols)
+    result = build_from_frame(spark, spec, abt, periods)
     if result.state != "success":
         raise RuntimeError(f"ABT build failed: {result.report.collect()}")
     return read_built(spark, spec).select(*ABT_COLUMNS)
