@@ -119,7 +119,10 @@ def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool
         return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
     def write(df: DataFrame) -> None:
-        unload(df, path, spec.file_format, spec.compression, spec.partition_cols, mode="append")
+        # No rebalance: each branch holds its own period's rows, and without a shuffle the
+        # per-period observations run in the write stage, whose tasks count once even when
+        # an executor is lost and work is redone.
+        unload(df, path, spec.file_format, spec.compression, spec.partition_cols, mode="append", rebalance=False)
 
     branches = [prepared(ld) for ld in todo]
     try:

@@ -95,19 +95,20 @@ def csv_marker_guard(df: DataFrame) -> tuple[DataFrame, Observation | None]:
 
 
 def unload(df: DataFrame, path: str, file_format: str = "parquet", compression: str | None = "snappy",
-           partition_by: Sequence[str] = (), mode: str = "append") -> None:
+           partition_by: Sequence[str] = (), mode: str = "append", rebalance: bool = True) -> None:
     """Write ``df`` under ``path`` as ``key=value`` directories of ``partition_by``.
 
-    One job for all rows. With partition columns the rows are first rebalanced
-    on them, which gives few, full files per partition and lets adaptive
-    execution split a large partition across tasks.
+    One job for all rows. With ``rebalance`` the rows are first rebalanced on
+    the partition columns, which gives few, full files per partition (instead
+    of one file per task and partition value) and lets adaptive execution
+    split a large partition across tasks, at the cost of a shuffle.
     """
     check_writer_args(file_format, compression)
     guard = None
     if file_format == "csv":
         refuse_nested_for_csv(df)
         df, guard = csv_marker_guard(df)
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(file_format).mode(mode).options(**write_options(file_format, compression))
     if partition_by:
