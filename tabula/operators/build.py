@@ -21,7 +21,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tabula.operators import catalog
 from tabula.operators.periods import bind_period, normalize_periods, query_id
-from tabula.operators.sinks import read_back, unload
+from tabula.operators.sinks import LossyTextError, read_back, unload
 from tabula.spec import TableSpec, check_spec
 
 REPORT_SCHEMA = "table_name string, query_id string, state string, n_rows bigint, error string"
@@ -130,6 +130,11 @@ def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool
         for ld, (_, obs) in zip(todo, branches):
             ld.state, ld.n_rows = SUCCESS, int(obs.get.get("n", 0))
         return
+    except LossyTextError as exc:
+        # The files were written; writing the periods again would duplicate them.
+        for ld in todo:
+            ld.state, ld.error = FAIL, _short(exc)
+        return
     except Exception:
         pass
     for ld in todo:
@@ -230,7 +235,7 @@ def build_table(
 
     _write(spec, loads, spec.location, conform_to_spec=declared)
 
-    if declared:
+    if declared or (not destructive and spark.catalog.tableExists(f"{spec.database}.{spec.table_name}")):
         catalog.repair_table(spark, spec)
     elif any(ld.state == SUCCESS for ld in loads):
         frame = next(ld.frame for ld in loads if ld.frame is not None)

@@ -36,6 +36,10 @@ JSON_OPTIONS = {**_COMMON_TEXT}
 JSON_READ_ONLY = {"mode": "FAILFAST"}
 
 
+class LossyTextError(ValueError):
+    """Raised after a CSV write whose text values include the null marker (they read back as null)."""
+
+
 def check_writer_args(file_format: str, compression: str | None) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"unsupported format {file_format!r}; use one of {FORMATS}")
@@ -115,7 +119,7 @@ def unload(df: DataFrame, path: str, file_format: str = "parquet", compression:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if guard is not None and guard.get.get("n", 0):
-        raise ValueError(f"{guard.get['n']} text values equal the CSV null marker {CSV_NULL!r}")
+        raise LossyTextError(f"{guard.get['n']} text values equal the CSV null marker {CSV_NULL!r}")
 
 
 def read_back(spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None,

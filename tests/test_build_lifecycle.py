@@ -156,3 +156,29 @@ def test_listing_drop_refuses_a_location_holding_other_tables(spark, sf01):
         storage.drop_table(spark, sf01, spec_id=1016)
     keys = [r[0] for r in storage.drop_table(spark, sf01).collect()]
     assert keys and all(k.startswith("/lake/risk/v3/risk_v3_population/") for k in keys)
+
+
+def test_inferred_append_registers_into_the_existing_table(spark, sf01):
+    spec = _spec(spark, sf01, "infer-append", declared=False)
+    first = population.run_population_build(spark, sf01, spec, ["202411"])
+    second = population.run_population_build(spark, sf01, spec.with_(write_mode="append"), ["202412"])
+    assert first.state == second.state == "success"
+    months = {r[0] for r in read_table(spark, spec).select("anomes").distinct().collect()}
+    assert months == {"202411", "202412"}
+
+
+def test_lossy_csv_is_reported_once_not_rewritten(spark):
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, "lossy")
+    db = ensure_database(spark, box, "t")
+    # Made-up rows for the test: one text value equals the CSV null marker.
+    spark.createDataFrame([("\\N", "202411"), ("ok", "202412")], "v string, anomes string").createOrReplaceTempView(
+        "lossy_rows")
+    spec = TableSpec("lossy", db, box.path("lossy"), "SELECT v, anomes FROM lossy_rows WHERE anomes = :anomes",
+                     columns="v string", partition_cols=("anomes",), partition_types="anomes string",
+                     file_format="csv", compression=None)
+    result = build_table(spark, spec, ["202411", "202412"])
+    assert result.state == "fail"
+    assert {r["state"] for r in result.report.collect()} == {"fail"}
+    assert spark.read.schema("v string, anomes string").option("header", "true").csv(spec.location).count() == 2
