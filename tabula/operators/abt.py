@@ -37,12 +37,6 @@ def key_profile(df: DataFrame, keys: Sequence[str], dataset: str) -> DataFrame:
     ).withColumn("refused", F.col("n_dup_keys") > 0)
 
 
-def refuse_duplicate_keys(feature: Feature) -> None:
-    """Raise when some key of the feature dataset is carried by more than one row."""
-    dup = feature.frame.groupBy(*feature.keys).count().where("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"feature dataset {feature.name} has duplicate keys, e.g. {dup[0].asDict()}")
-
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join in which rows with a null key bypass the shuffle.

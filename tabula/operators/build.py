@@ -21,7 +21,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tabula.operators import catalog
 from tabula.operators.periods import bind_period, normalize_periods, query_id
-from tabula.operators.sinks import LossyTextError, read_back, unload
+from tabula.operators.sinks import LossyTextError, unload
 from tabula.spec import TableSpec, check_spec
 
 REPORT_SCHEMA = "table_name string, query_id string, state string, n_rows bigint, error string"
@@ -248,10 +248,6 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.table(spec.qualified_name)
 
 
-def read_files(spark: SparkSession, spec: TableSpec, schema: StructType | str) -> DataFrame:
-    """The table's files read by path with an explicit schema (no catalog)."""
-    return read_back(spark, spec.location, spec.file_format, schema)
-
 
 def backfill(spark: SparkSession, spec: TableSpec, periods: Iterable[Any], *,
              params: Mapping[str, Any] | None = None) -> BuildResult:

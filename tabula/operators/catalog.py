@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tabula.operators.sinks import table_options
+from tabula.session import created_in_this_run
 from tabula.spec import TableSpec
 
 
@@ -65,7 +66,14 @@ def guard_location(location: str, other_locations: Iterable[str] = (), read_path
 
 
 def delete_location(spark: SparkSession, location: str) -> bool:
-    """Delete every object under ``location`` (recursively). True if something existed."""
+    """Delete every object under ``location`` (recursively). True if something existed.
+
+    Only folders inside a sandbox created by this run are ever deleted; any
+    other path (one that came from an argument, a setting or the data) is
+    refused, so a rebuild can never remove files it did not write.
+    """
+    if not created_in_this_run(location):
+        raise PermissionError(f"refusing to delete {location!r}: not a folder created by this run")
     fs, jpath = _fs(spark, location)
     if fs.exists(jpath):
         return bool(fs.delete(jpath, True))

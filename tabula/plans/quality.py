@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.functions.months import add_months_yyyymm, int_month_text, month_start, yyyymm
+from tabula.functions.months import int_month_text, month_start, yyyymm
 from tabula.operators.checks import contract_source_months, dated_source_months, missing_months, required_frame
 from tabula.sources.tables import read_table
 

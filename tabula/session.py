@@ -58,9 +58,21 @@ class Sandbox:
         return f"{name}_{self.tag}"
 
 
+# Sandbox roots created by this process; deletion is only ever allowed below one of them.
+_CREATED_ROOTS: set[str] = set()
+
+
 def new_sandbox(spark: SparkSession, label: str) -> Sandbox:
     tag = uuid.uuid4().hex[:10]
-    return Sandbox(root=f"{shared_root(spark)}/tabula/{label}-{tag}", tag=tag)
+    box = Sandbox(root=f"{shared_root(spark)}/tabula/{label}-{tag}", tag=tag)
+    _CREATED_ROOTS.add(box.root)
+    return box
+
+
+def created_in_this_run(path: str) -> bool:
+    """True when ``path`` lies inside a sandbox this process created (the only places it deletes)."""
+    p = path.rstrip("/")
+    return any(p == root or p.startswith(root + "/") for root in _CREATED_ROOTS)
 
 
 def ensure_database(spark: SparkSession, sandbox: Sandbox, name: str) -> str:
@@ -70,8 +82,3 @@ def ensure_database(spark: SparkSession, sandbox: Sandbox, name: str) -> str:
         f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{sandbox.path('_catalog', db)}'"
     )
     return db
-
-
-def checkpoint_dir(spark: SparkSession, label: str) -> str:
-    """Fresh checkpoint folder for a streaming query, below the shared folder."""
-    return f"{shared_root(spark)}/tabula/streams/{label}-{uuid.uuid4().hex[:10]}"

@@ -1,6 +1,5 @@
 """Approximate, sampled and iterative jobs checked against exact brute-force answers."""
 
-import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F

@@ -182,3 +182,16 @@ def test_lossy_csv_is_reported_once_not_rewritten(spark):
     assert result.state == "fail"
     assert {r["state"] for r in result.report.collect()} == {"fail"}
     assert spark.read.schema("v string, anomes string").option("header", "true").csv(spec.location).count() == 2
+
+
+def test_only_folders_made_in_this_run_are_deleted(spark, tmp_path):
+    outside = tmp_path / "kept"
+    outside.mkdir()
+    (outside / "part-0.parquet").write_bytes(b"x")
+    with pytest.raises(PermissionError):
+        catalog.delete_location(spark, str(outside))
+    assert (outside / "part-0.parquet").exists()
+    spec = TableSpec("t", "db", str(outside), "SELECT 1")
+    with pytest.raises(PermissionError):
+        catalog.drop_table(spark, spec)
+    assert (outside / "part-0.parquet").exists()
