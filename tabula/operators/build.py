@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tabula.operators import catalog
+from tabula.functions.months import in_month
 from tabula.operators.periods import bind_period, normalize_periods, query_id
 from tabula.operators.sinks import LossyTextError, unload
 from tabula.spec import TableSpec, check_spec
@@ -95,12 +96,16 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _bind_all(spark: SparkSession, spec: TableSpec, periods: list[dict[str, str]],
-              params: Mapping[str, Any] | None) -> list[_Load]:
+              params: Mapping[str, Any] | None, range_column: str | None = None) -> list[_Load]:
     loads = []
     for p in periods:
         ld = _Load(period=p, query_id=query_id(spec.table_name, p))
         try:
             ld.frame = bind_period(spark, spec.select_query, p, params)
+            if range_column is not None:
+                # Same rows as the template's own month test, but as a date range on a column
+                # the template passes through, which the optimizer pushes into the source scan.
+                ld.frame = ld.frame.where(in_month(F.col(range_column), p["anomes"]))
         except Exception as exc:
             ld.state, ld.error = FAIL, _short(exc)
         loads.append(ld)
@@ -156,6 +161,7 @@ def build_table(
     other_locations: Iterable[str] = (),
     read_paths: Iterable[str] = (),
     previous_report: DataFrame | None = None,
+    period_range_column: str | None = None,
 ) -> BuildResult:
     """Build ``spec`` for ``periods`` and return its state and load report.
 
@@ -169,6 +175,11 @@ def build_table(
       without a success are loaded, into the existing table, with the partial
       files of those periods removed first; the others are reported skipped.
 
+    ``period_range_column`` names an output column (a date or timestamp passed
+    through unchanged from a source) that the template already restricts to
+    the period's month, for example with ``date_format(ts, 'yyyyMM') = :anomes``;
+    restating that as a range lets the scan skip other months' data.
+
     Nothing is deleted unless the spec is valid, every period's template
     analyses and conforms to the declared columns, and ``missing_sources``
     (required source months that hold no rows) is empty.
@@ -185,7 +196,8 @@ def build_table(
         done = previous_report.where(F.lower(F.trim("state")) == SUCCESS).select("query_id").distinct().collect()
         resumed = {r[0] for r in done}
 
-    loads = _bind_all(spark, spec, [p for p in plist if query_id(spec.table_name, p) not in resumed], params)
+    loads = _bind_all(spark, spec, [p for p in plist if query_id(spec.table_name, p) not in resumed], params,
+                      period_range_column)
     skipped = [_Load(period=p, query_id=query_id(spec.table_name, p), state=SKIPPED)
                for p in plist if query_id(spec.table_name, p) in resumed]
 

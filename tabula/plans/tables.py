@@ -75,7 +75,7 @@ def build_web_monthly(spark: SparkSession, sf_dir: str, sandbox: Sandbox, period
     register_views(spark, sf_dir, ["web_events"])
     result = build_table(spark, spec, periods,
                          missing_sources=_dated_readiness(spark, sf_dir, "web_events", "event_ts", periods),
-                         read_paths=[table_path(sf_dir, "web_events")])
+                         read_paths=[table_path(sf_dir, "web_events")], period_range_column="event_ts")
     return spec, result
 
 

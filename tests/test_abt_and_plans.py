@@ -61,3 +61,16 @@ def test_no_python_udfs_in_batch_jobs(spark, sf01):
 def test_top_pages_limits_before_the_shuffle(spark, sf01):
     plan = _plan(web.approx_top_pages(spark, sf01))
     assert "WindowGroupLimit" in plan
+
+
+def test_web_build_pushes_the_month_range_to_the_scan(spark, sf01):
+    from tabula.operators.build import _bind_all
+    from tabula.plans.common import WEB_MONTHLY, sandboxed_spec
+    from tabula.session import new_sandbox
+    from tabula.sources.tables import register_views
+
+    register_views(spark, sf01, ["web_events"])
+    spec = sandboxed_spec(spark, sf01, WEB_MONTHLY, new_sandbox(spark, "range"))
+    (ld,) = _bind_all(spark, spec, [{"anomes": "202412"}], None, "event_ts")
+    plan = _plan(ld.frame)
+    assert "GreaterThanOrEqual(event_ts" in plan and "LessThan(event_ts" in plan
