@@ -89,6 +89,24 @@ SELECT dataset, sum(n)::BIGINT AS n_rows, count(*) AS n_keys, count(*) FILTER (W
 FROM g GROUP BY dataset
 """
 
+_SPARK_TYPE = """CASE WHEN column_type = 'BIGINT' THEN 'bigint' WHEN column_type = 'INTEGER' THEN 'int'
+  WHEN column_type = 'VARCHAR' THEN 'string' WHEN column_type = 'DOUBLE' THEN 'double'
+  WHEN column_type = 'DATE' THEN 'date' WHEN column_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN column_type = 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END"""
+
+LAYOUT_SCHEMA_DIFF_SQL = f"""
+WITH s7 AS (SELECT column_name AS c7, {_SPARK_TYPE} AS t7,
+                   CASE column_name WHEN 'customer_id' THEN 'client_id' WHEN 'product' THEN 'product_code'
+                     WHEN 'outstanding' THEN 'outstanding_balance' WHEN 'ref_month' THEN 'anomes'
+                     WHEN 'status' THEN 'contract_status' ELSE column_name END AS partner
+            FROM (DESCRIBE contract_layout7)),
+s9 AS (SELECT column_name AS c9, {_SPARK_TYPE} AS t9 FROM (DESCRIBE contract_layout9))
+SELECT s7.c7 AS column7, s7.t7 AS type7, s9.c9 AS column9, s9.t9 AS type9,
+       CASE WHEN s7.c7 IS NULL THEN 'only9' WHEN s9.c9 IS NULL THEN 'only7' WHEN s7.t7 <> s9.t9 THEN 'retyped'
+            WHEN s7.c7 = s9.c9 THEN 'same' ELSE 'renamed' END AS change
+FROM s7 FULL OUTER JOIN s9 ON s9.c9 = s7.partner
+"""
+
 # Column pairs that carry the same field under different names in the two layouts.
 LAYOUT_RENAMES = {
     "customer_id": "client_id",

@@ -57,6 +57,30 @@ FROM table_specs s LEFT JOIN fails f USING (spec_id) WHERE len(s.depends_on) > 0
 """
 
 
+SPEC_BUILD_ORDER_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT spec_id AS a, unnest(depends_on) AS dep FROM table_specs),
+e AS (SELECT DISTINCT d.a, t.spec_id AS b FROM d JOIN table_specs t ON t.table_id = d.dep),
+dm AS (SELECT DISTINCT a FROM d WHERE dep NOT IN (SELECT table_id FROM table_specs)),
+n AS (SELECT count(*) AS n FROM table_specs),
+paths(a, b, len) AS (
+  SELECT a, b, 1 FROM e
+  UNION
+  SELECT p.a, e.b, p.len + 1 FROM paths p JOIN e ON e.a = p.b, n WHERE p.len <= n.n
+),
+missing AS (SELECT a FROM dm UNION SELECT p.a FROM paths p JOIN dm ON dm.a = p.b),
+oncycle AS (SELECT DISTINCT a FROM paths WHERE a = b),
+cyclic AS (SELECT a FROM oncycle UNION SELECT p.a FROM paths p JOIN oncycle c ON c.a = p.b),
+st AS (SELECT spec_id, table_name,
+              CASE WHEN spec_id IN (SELECT a FROM missing) THEN 'missing'
+                   WHEN spec_id IN (SELECT a FROM cyclic) THEN 'cycle' ELSE 'ok' END AS status FROM table_specs)
+SELECT st.spec_id, st.table_name,
+       CASE WHEN st.status = 'ok' THEN CAST(coalesce((SELECT max(len) FROM paths p WHERE p.a = st.spec_id), 0) AS INT) END
+         AS level,
+       st.status
+FROM st
+"""
+
+
 def validate_table_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every registered spec checked against the writer's argument rules, with reason codes."""
     specs = read_table(spark, sf_dir, "table_specs").withColumn("_loc", strip_trailing_slashes(F.col("location")))
