@@ -157,3 +157,12 @@ def test_layout_schema_diff(spark, sf01):
     assert rows[("ref_month", "anomes")] == ("int", "string", "retyped")
     assert rows[("branch_code", None)][2] == "only7"
     assert rows[(None, "remarks")][2] == "only9"
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain for the test: browser i is shared by customers i and i + 1.
+    n = 40
+    rows = [(f"b{i}", i) for i in range(n)] + [(f"b{i}", i + 1) for i in range(n)]
+    edges = spark.createDataFrame(rows, "u string, c bigint")
+    labels = {r["c"]: r["label"] for r in web.connected_components(edges).collect()}
+    assert labels == {c: 0 for c in range(n + 1)}
