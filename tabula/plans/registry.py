@@ -135,14 +135,45 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _closure(edges: DataFrame) -> DataFrame:
+    """Transitive closure of ``(a, b)`` pairs by doubling: each round composes the relation with itself."""
+    reach = edges
+    n = reach.count()
+    while True:
+        step = reach.alias("r").join(reach.alias("s"), F.col("r.b") == F.col("s.a")).select(
+            F.col("r.a").alias("a"), F.col("s.b").alias("b"))
+        grown = _cut(reach.unionByName(step).distinct())
+        m = grown.count()
+        reach = grown
+        if m == n:
+            return reach
+        n = m
+
+
+def _longest_paths(edges: DataFrame) -> DataFrame:
+    """Longest path length ``d`` for every connected pair ``(a, b)`` of an acyclic edge set, by doubling."""
+    dist = edges.withColumn("d", F.lit(1))
+    before = dist.agg(F.count(F.lit(1)), F.sum("d")).first()
+    while True:
+        step = dist.alias("r").join(dist.alias("s"), F.col("r.b") == F.col("s.a")).select(
+            F.col("r.a").alias("a"), F.col("s.b").alias("b"), (F.col("r.d") + F.col("s.d")).alias("d"))
+        grown = _cut(dist.unionByName(step).groupBy("a", "b").agg(F.max("d").alias("d")))
+        after = grown.agg(F.count(F.lit(1)), F.sum("d")).first()
+        dist = grown
+        if tuple(after) == tuple(before):
+            return dist
+        before = after
+
+
 def spec_build_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build levels from declared dependencies; specs on or behind a cycle or a missing table flagged.
 
-    Iterated joins over the registry: the transitive closure of the
-    depends-on relation gives cycles (a spec reaching itself) and inherited
-    problems; longest-path relaxation gives the levels. Each round is a join
-    of the (small, fixed-size) registry edges, checkpointed so that the
-    lineage does not grow with the depth of the graph.
+    The transitive closure of the depends-on relation gives cycles (a spec
+    reaching itself) and inherited problems; on the remaining acyclic part the
+    longest path below each spec is its level. Both are computed by doubling
+    (composing the relation with itself), so the number of rounds grows with
+    the logarithm of the dependency depth; each round is checkpointed in the
+    shared folder so that the lineage stays short.
     """
     specs = read_table(spark, sf_dir, "table_specs").select("spec_id", "table_name", "table_id", "depends_on")
     deps = specs.select(F.col("spec_id").alias("a"), F.explode(F.array_distinct("depends_on")).alias("dep"))
@@ -150,18 +181,7 @@ def spec_build_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     edges = _cut(deps.join(providers, "dep").select("a", "b").distinct())
     direct_missing = deps.join(providers, "dep", "left_anti").select("a").distinct()
 
-    reach = edges
-    n = reach.count()
-    while True:
-        step = reach.alias("r").join(edges.alias("e"), F.col("r.b") == F.col("e.a")).select(
-            F.col("r.a").alias("a"), F.col("e.b").alias("b"))
-        grown = _cut(reach.unionByName(step).distinct())
-        m = grown.count()
-        reach = grown
-        if m == n:
-            break
-        n = m
-
+    reach = _closure(edges)
     on_cycle = reach.where(F.col("a") == F.col("b")).select("a").distinct()
     missing = direct_missing.unionByName(
         reach.join(direct_missing.withColumnRenamed("a", "b"), "b", "left_semi").select("a")).distinct()
@@ -177,18 +197,10 @@ def spec_build_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     ok = status.where(F.col("status") == "ok").select("a")
     ok_edges = edges.join(ok, "a", "left_semi")
-    level = ok.withColumn("level", F.lit(0))
-    while True:
-        deeper = ok_edges.join(level.withColumnRenamed("a", "b"), "b").groupBy("a").agg(
-            (F.max("level") + 1).alias("cand"))
-        nxt = _cut(level.join(deeper, "a", "left").select(
-            "a", F.greatest("level", F.coalesce("cand", F.lit(0))).alias("level")))
-        changed = nxt.join(level.withColumnRenamed("level", "old"), "a").where(F.col("level") != F.col("old")).limit(1).count()
-        level = nxt
-        if not changed:
-            break
-    return status.join(level, "a", "left").select(
-        F.col("a").alias("spec_id"), "table_name", F.col("level").cast("int").alias("level"), "status")
+    levels = _longest_paths(ok_edges).groupBy("a").agg(F.max("d").alias("level"))
+    return status.join(levels, "a", "left").select(
+        F.col("a").alias("spec_id"), "table_name",
+        F.when(F.col("status") == "ok", F.coalesce("level", F.lit(0))).cast("int").alias("level"), "status")
 
 
 def _valid_type(type_text: str) -> bool:

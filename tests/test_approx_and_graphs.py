@@ -166,3 +166,15 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "u string, c bigint")
     labels = {r["c"]: r["label"] for r in web.connected_components(edges).collect()}
     assert labels == {c: 0 for c in range(n + 1)}
+
+
+def test_doubling_closure_and_longest_paths_on_a_chain(spark):
+    from tabula.plans.registry import _closure, _longest_paths
+
+    # Made-up dependency chain for the test: 0 -> 1 -> ... -> 12, plus a shortcut 0 -> 12.
+    rows = [(i, i + 1) for i in range(12)] + [(0, 12)]
+    edges = spark.createDataFrame(rows, "a bigint, b bigint")
+    pairs = {(r["a"], r["b"]) for r in _closure(edges).collect()}
+    assert pairs == {(i, j) for i in range(13) for j in range(i + 1, 13)}
+    longest = {(r["a"], r["b"]): r["d"] for r in _longest_paths(edges).collect()}
+    assert longest[(0, 12)] == 12 and longest[(3, 7)] == 4
