@@ -33,9 +33,18 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a streaming sink wrote under ``path``; empty (with ``schema``) when it never wrote."""
+    from tabula.operators.catalog import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def latest_versions(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Current row per key of a changelog: the one from the greatest micro-batch."""
-    log = spark.read.schema(f"{schema}, {BATCH_COL} long").parquet(path)
+    log = read_output(spark, path, f"{schema}, {BATCH_COL} long")
     payload = [c for c in log.columns if c not in (*keys, BATCH_COL)]
     picked = log.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(BATCH_COL)).alias("_v"))
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])

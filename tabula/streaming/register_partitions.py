@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabula.functions.storage import data_file_partitions, owned_objects
+from tabula.streaming.common import read_output
 
 REGISTRY_SCHEMA = "table_name string, anomes string"
 
@@ -31,5 +32,5 @@ def start(source: DataFrame, specs: DataFrame, registered: DataFrame, registry_p
 
 def read_result(spark: SparkSession, registered: DataFrame, registry_path: str) -> DataFrame:
     """Partitions registered now: those there at the start plus every one the stream added."""
-    added = spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
+    added = read_output(spark, registry_path, REGISTRY_SCHEMA)
     return registered.select("table_name", "anomes").unionByName(added).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabula.streaming.common import event_instant
+from tabula.streaming.common import event_instant, read_output
 
 SESSION_SCHEMA = "user_pseudo_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint"
 
@@ -37,6 +37,10 @@ def start(source: DataFrame, sessions_path: str, checkpoint: str, gap: str = "30
 
 def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Sessions still held in the session-window operator's state (not yet emitted)."""
+    from tabula.operators.catalog import path_exists
+
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], SESSION_SCHEMA)
     meta = spark.read.format("state-metadata").load(checkpoint).collect()
     for m in meta:
         state = spark.read.format("statestore").option("operatorId", m["operatorId"]).load(checkpoint)
@@ -54,5 +58,5 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def read_result(spark: SparkSession, sessions_path: str, checkpoint: str) -> DataFrame:
-    emitted = spark.read.schema(SESSION_SCHEMA).parquet(sessions_path)
+    emitted = read_output(spark, sessions_path, SESSION_SCHEMA)
     return emitted.unionByName(open_sessions(spark, checkpoint))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabula.functions.months import yyyymm
-from tabula.streaming.common import event_instant
+from tabula.streaming.common import event_instant, read_output
 
 TABLE_SCHEMA = "hit_id bigint, event_ts timestamp_ntz, user_pseudo_id string, customer_id bigint, event_name string, anomes string"
 
@@ -36,4 +36,4 @@ def start(source: DataFrame, table_path: str, checkpoint: str, redelivery_window
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded table (only files committed by the sink's log are read)."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    return read_output(spark, table_path, TABLE_SCHEMA)
