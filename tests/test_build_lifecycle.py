@@ -195,3 +195,23 @@ def test_only_folders_made_in_this_run_are_deleted(spark, tmp_path):
     with pytest.raises(PermissionError):
         catalog.drop_table(spark, spec)
     assert (outside / "part-0.parquet").exists()
+
+
+def test_build_from_frame_keeps_only_the_periods_and_counts_them(spark):
+    from tabula.operators.build import build_from_frame
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, "frame")
+    db = ensure_database(spark, box, "t")
+    frame = spark.createDataFrame([(1, "202411"), (2, "202411"), (3, "202412"), (4, "209901")],
+                                  "id bigint, anomes string")
+    spec = TableSpec("f", db, box.path("f"), columns="id bigint", partition_cols=("anomes",),
+                     partition_types="anomes string")
+    result = build_from_frame(spark, spec, frame, ["202411", "202412", "202501"])
+    assert result.state == "success"
+    assert {r["query_id"]: r["n_rows"] for r in result.report.collect()} == {
+        "f/anomes=202411": 2, "f/anomes=202412": 1, "f/anomes=202501": 0}
+    assert sorted(r[0] for r in read_table(spark, spec).select("id").collect()) == [1, 2, 3]
+    wrong = spark.createDataFrame([("x", "202411")], "id string, anomes string")
+    again = build_from_frame(spark, spec, wrong, ["202411"])
+    assert again.state == "fail" and read_table(spark, spec).count() == 3
