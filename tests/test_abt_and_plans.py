@@ -74,3 +74,16 @@ def test_web_build_pushes_the_month_range_to_the_scan(spark, sf01):
     (ld,) = _bind_all(spark, spec, [{"anomes": "202412"}], None, "event_ts")
     plan = _plan(ld.frame)
     assert "GreaterThanOrEqual(event_ts" in plan and "LessThan(event_ts" in plan
+
+
+def test_reading_one_month_of_a_built_table_prunes_partitions(spark, sf01):
+    from tabula.operators.build import read_table
+    from tabula.plans import population
+    from tabula.session import new_sandbox
+
+    spec = population.population_spec(spark, sf01, new_sandbox(spark, "prune"))
+    population.run_population_build(spark, sf01, spec, population.STANDARD_PERIODS)
+    one = read_table(spark, spec).where(F.col("anomes") == "202412")
+    plan = _plan(one)
+    assert "PartitionFilters: [isnotnull(anomes" in plan and "(anomes#" in plan
+    assert one.inputFiles() and all("anomes=202412" in f for f in one.inputFiles())

@@ -107,3 +107,15 @@ def test_month_ranges_select_exactly_the_months(spark):
            .select(F.date_format("d", "yyyyMM")).distinct().collect()}
     n = df.where(in_months(F.col("d"), ["202411", "202501"])).count()
     assert got == {"202411", "202501"} and n == 30 + 31
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.integers(min_value=200001, max_value=200012), min_size=1, max_size=6))
+def test_repeated_periods_are_refused_and_order_is_kept(values):
+    from tabula.operators.periods import normalize_periods
+
+    if len(set(values)) < len(values):
+        with pytest.raises(ValueError):
+            normalize_periods(values)
+    else:
+        assert [p["anomes"] for p in normalize_periods(values)] == [str(v) for v in values]
