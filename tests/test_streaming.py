@@ -100,3 +100,36 @@ def test_readers_of_streams_that_never_ran(spark):
     assert web_events_monthly.read_result(spark, box.path("none")).count() == 0
     assert payments_state.read_result(spark, box.path("none")).count() == 0
     assert sessionize.read_result(spark, box.path("none"), box.path("ckpt")).count() == 0
+
+
+def test_partition_registration_adds_partitions_to_a_catalog_table(spark):
+    from tabula.operators import catalog
+    from tabula.operators.sinks import unload
+    from tabula.session import ensure_database
+    from tabula.spec import TableSpec
+
+    box = new_sandbox(spark, "t-reg-cat")
+    db = ensure_database(spark, box, "t")
+    spec = TableSpec("events", db, box.path("events"), columns="id bigint", partition_cols=("anomes",),
+                     partition_types="anomes string")
+    catalog.create_table(spark, spec)
+    rows = spark.createDataFrame([(1, "202411"), (2, "202412"), (3, "202412")], "id bigint, anomes string")
+    unload(rows, spec.location, "parquet", "snappy", ["anomes"])
+    # The listing stream carries the files just written, as a storage listing would.
+    listing = spark.createDataFrame([(f, 1, _t(1), "e", "STANDARD") for f in
+                                     spark.read.parquet(spec.location).inputFiles()],
+                                    "object_key string, size_bytes bigint, last_modified timestamp_ntz, "
+                                    "etag string, storage_class string")
+    listing = listing.withColumn("object_key", F.regexp_replace("object_key", "^file:/+", "/"))
+    land = box.path("in")
+    listing.coalesce(1).write.parquet(land)
+    specs = spark.createDataFrame([("events", spec.location)], "table_name string, location string")
+    registered = spark.createDataFrame([("events", "202410")], "table_name string, anomes string")
+    assert spark.table(spec.qualified_name).count() == 0
+    query = register_partitions.start(_stream(spark, land, listing.schema), specs, registered, box.path("out"),
+                                      box.path("ckpt"), catalog_tables={"events": spec})
+    run_to_end(query)
+    assert sorted(p["anomes"] for p in catalog.registered_partitions(spark, spec)) == ["202411", "202412"]
+    assert spark.table(spec.qualified_name).count() == 3
+    got = {tuple(r) for r in register_partitions.read_result(spark, registered, box.path("out")).collect()}
+    assert got == {("events", "202410"), ("events", "202411"), ("events", "202412")}
