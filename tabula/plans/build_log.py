@@ -37,8 +37,8 @@ FROM b GROUP BY run_id
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The build log with rows logged twice removed (copies share their ``status_id``)."""
-    return read_table(spark, sf_dir, "build_status").dropDuplicates(["status_id"])
+    """The build log with rows logged twice removed (a hash distinct: copies are identical rows)."""
+    return read_table(spark, sf_dir, "build_status").distinct()
 
 
 def latest_per_period(log: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def period_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     reg = read_table(spark, sf_dir, "catalog_partitions").select("table_name", "anomes").distinct().withColumn(
         "registered", F.lit(True))
     present = present_partitions(spark, sf_dir).withColumn("present", F.lit(True))
-    log = read_table(spark, sf_dir, "build_status").dropDuplicates(["status_id"])
+    log = read_table(spark, sf_dir, "build_status").distinct()
     last = latest_per_period(log).select("table_name", "anomes", F.col("state").alias("last_state"))
     out = (periods.join(reg, ["table_name", "anomes"], "left").join(present, ["table_name", "anomes"], "left")
            .join(last, ["table_name", "anomes"], "left"))
@@ -86,7 +86,7 @@ def table_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_success_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per table: runs, periods attempted, and how many succeeded, failed or were stopped."""
-    log = read_table(spark, sf_dir, "build_status").dropDuplicates(["status_id"])
+    log = read_table(spark, sf_dir, "build_status").distinct()
     state = F.lower(F.trim("state"))
     return log.groupBy("table_name").agg(
         F.count_distinct("run_id").alias("n_runs"),

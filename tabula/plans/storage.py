@@ -131,7 +131,8 @@ def list_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def table_storage_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Data files, bytes and cold-storage files per table and partition (each key once)."""
-    files = data_files(spark, sf_dir).dropDuplicates(["object_key"])
+    files = data_files(spark, sf_dir).select("table_name", "anomes", "object_key", "size_bytes",
+                                             "storage_class").distinct()
     return files.groupBy("table_name", "anomes").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("size_bytes").alias("total_bytes"),
@@ -142,7 +143,8 @@ def table_storage_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def invalid_partition_dirs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Partition directories whose value is not a valid year-month, per table."""
     objs = _objects(spark, sf_dir).where(~file_name(F.col("object_key")).contains("$folder$"))
-    owned = owned_objects(objs, _specs(spark, sf_dir)).dropDuplicates(["object_key"])
+    owned = owned_objects(objs, _specs(spark, sf_dir)).select("table_name", "object_key", "size_bytes",
+                                                              "rest").distinct()
     value = anomes_value(partition_segment(F.col("rest")))
     bad = owned.withColumn("anomes_value", value).where(
         F.col("anomes_value").isNotNull() & ~is_valid_yyyymm(F.col("anomes_value")))
@@ -155,7 +157,7 @@ def storage_orphan_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     objs = _objects(spark, sf_dir).where(is_data_file_name(file_name(F.col("object_key"))))
     dirs = read_table(spark, sf_dir, "catalog_partitions").select(F.col("partition_location").alias("_dir"))
     orphans = objs.withColumn("_dir", parent_dir(F.col("object_key"))).join(dirs, "_dir", "left_anti")
-    return orphans.select("object_key", "size_bytes", "storage_class").dropDuplicates(["object_key"])
+    return orphans.select("object_key", "size_bytes", "storage_class").distinct()
 
 
 def _tables_in_catalog(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -210,4 +212,4 @@ def drop_table(spark: SparkSession, sf_dir: str, spec_id: int = POPULATION) -> D
     if nesting_specs(specs).where(F.col("spec_id") == spec_id).limit(1).count():
         raise ValueError(f"refusing to drop spec {spec_id}: {loc!r} contains another table's location")
     objs = _objects(spark, sf_dir).where(F.col("object_key").startswith(loc + "/"))
-    return objs.select("object_key", "size_bytes").dropDuplicates(["object_key"])
+    return objs.select("object_key", "size_bytes").distinct()
