@@ -215,3 +215,26 @@ def test_build_from_frame_keeps_only_the_periods_and_counts_them(spark):
     wrong = spark.createDataFrame([("x", "202411")], "id string, anomes string")
     again = build_from_frame(spark, spec, wrong, ["202411"])
     assert again.state == "fail" and read_table(spark, spec).count() == 3
+
+
+def test_registry_validation_agrees_with_the_build_check(spark, sf01):
+    from tabula.plans.registry import validate_table_specs
+    from tabula.spec import spec_from_row
+
+    rows = {r["spec_id"]: r for r in spark.read.parquet(f"{sf01}/table_specs.parquet").collect()}
+    for r in validate_table_specs(spark, sf01).collect():
+        row = rows[r["spec_id"]]
+        own = spec_problems(spec_from_row(row), list(row["periods"]))
+        assert own == [c for c in r["reasons"] if c != "nested_location"], r["spec_id"]
+
+
+def test_in_parallel_keeps_order_and_raises():
+    from tabula.plans.common import in_parallel
+
+    assert in_parallel([lambda i=i: i * i for i in range(6)]) == [0, 1, 4, 9, 16, 25]
+
+    def boom():
+        raise RuntimeError("failed task")
+
+    with pytest.raises(RuntimeError):
+        in_parallel([lambda: 1, boom])
