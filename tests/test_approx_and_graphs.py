@@ -178,3 +178,41 @@ def test_doubling_closure_and_longest_paths_on_a_chain(spark):
     assert pairs == {(i, j) for i in range(13) for j in range(i + 1, 13)}
     longest = {(r["a"], r["b"]): r["d"] for r in _longest_paths(edges).collect()}
     assert longest[(0, 12)] == 12 and longest[(3, 7)] == 4
+
+
+def _brute_sessions(hits, gap_us):
+    by_user = defaultdict(list)
+    for u, t in hits:
+        by_user[u].append(t)
+    out = set()
+    for u, ts in by_user.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if (t - prev).total_seconds() * 1_000_000 > gap_us:
+                out.add((u, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.add((u, start, prev, n))
+    return out
+
+
+def test_gap_sessions_across_bucket_edges_match_brute_force(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 1, 1)
+    m = dt.timedelta(minutes=1)
+    # Made-up hits for the test: a browser active every 20 minutes for 10 hours (one session over many
+    # buckets), gaps of exactly 30 minutes and of 30 minutes plus 1 microsecond at bucket edges,
+    # identical timestamps, and single hits.
+    hits = [("hot", base + i * 20 * m) for i in range(31)]
+    hits += [("edge", base + 59 * m), ("edge", base + 89 * m), ("edge", base + 119 * m + dt.timedelta(microseconds=1))]
+    hits += [("tie", base + 5 * m), ("tie", base + 5 * m), ("tie", base + 300 * m)]
+    hits += [("one", base + 61 * m)]
+    df = spark.createDataFrame(hits, "user_pseudo_id string, event_ts timestamp_ntz")
+    want = _brute_sessions(hits, 30 * 60 * 1_000_000)
+    for bucket in (3600, 600, 86400):
+        got = {tuple(r) for r in web.gap_sessions(df, 1800, bucket).collect()}
+        assert got == want, bucket
