@@ -172,6 +172,11 @@ def duplicate_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def snapshot_cutoff(month):
+    """00:00 of the tenth day of the month after a ``yyyyMM`` snapshot month: later extractions are late."""
+    return F.date_add(F.add_months(month_start(month), 1), 9).cast("timestamp_ntz")
+
+
 def late_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per source and month, and those that arrived after their month had closed.
 
@@ -179,8 +184,7 @@ def late_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     web hit is late when it was ingested in a later UTC month than it happened.
     """
     def snapshot_late(month):
-        cutoff = F.date_add(F.add_months(month_start(month), 1), 9)
-        return F.col("extracted_at") >= cutoff.cast("timestamp_ntz")
+        return F.col("extracted_at") >= snapshot_cutoff(month)
 
     m7 = int_month_text(F.col("ref_month"))
     l7 = read_table(spark, sf_dir, "contract_layout7").select(

@@ -87,3 +87,27 @@ def test_reading_one_month_of_a_built_table_prunes_partitions(spark, sf01):
     plan = _plan(one)
     assert "PartitionFilters: [isnotnull(anomes" in plan and "(anomes#" in plan
     assert one.inputFiles() and all("anomes=202412" in f for f in one.inputFiles())
+
+
+def test_age_in_whole_years_around_the_birthday(spark):
+    import datetime as dt
+
+    from tabula.plans.borrowers import whole_years
+
+    # Made-up birth dates for the test, around the reference date 2025-01-31.
+    rows = [(dt.date(2000, 1, 31),), (dt.date(2000, 2, 1),), (dt.date(2000, 1, 30),), (dt.date(2004, 2, 29),), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "b date").select(whole_years(F.col("b"), "2025-01-31")).collect()]
+    assert got == [25, 24, 25, 20, None]
+
+
+def test_late_cutoff_is_the_tenth_day_of_the_next_month(spark):
+    import datetime as dt
+
+    from tabula.plans.quality import snapshot_cutoff
+
+    cutoff = snapshot_cutoff(F.col("m"))
+    # Made-up extraction times for the test: just before, exactly at, and after the cutoff of 202412.
+    rows = [("202412", dt.datetime(2025, 1, 9, 23, 59, 59, 999999)), ("202412", dt.datetime(2025, 1, 10)),
+            ("202412", dt.datetime(2025, 1, 10, 0, 0, 1))]
+    got = [r[0] for r in spark.createDataFrame(rows, "m string, t timestamp_ntz").select(F.col("t") >= cutoff).collect()]
+    assert got == [False, True, True]
