@@ -51,7 +51,7 @@ def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
 def _sequences(docs: DataFrame, vocabulary: str, text: str) -> DataFrame:
     """Compressed token sequences, numbered within their input partition."""
     def run(batches):
-        encode, pack = encoder(RankEncoder, vocabulary).encode, zstandard.ZstdCompressor(level=1).compress
+        encode, pack = encoder(RankEncoder, vocabulary).encode, zstandard.ZstdCompressor(level=3).compress
         part, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
         end = np.array([END_OF_TEXT], "<u2")
 
