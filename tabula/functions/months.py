@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid period: six digits, a year, then a month from 01 to 12.
-YYYYMM_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+YYYYMM_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def is_valid_yyyymm(col: Column) -> Column:

@@ -23,4 +23,4 @@ def page_without_query(col: Column) -> Column:
 def normalize_state(col: Column) -> Column:
     """Two-letter state code, trimmed and upper case; null unless exactly ``[A-Z]{2}``."""
     s = F.upper(F.trim(col))
-    return F.when(s.rlike("^[A-Z]{2}$"), s)
+    return F.when(s.rlike(r"^[A-Z]{2}\z"), s)

@@ -38,21 +38,20 @@ def key_profile(df: DataFrame, keys: Sequence[str], dataset: str) -> DataFrame:
 
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join in which rows with a null key bypass the shuffle.
+def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join in which rows with a null key are dealt over all partitions.
 
     A null key never matches, yet in a plain left join all such rows hash to
     one partition; a frequent null (an anonymous customer) would make that one
-    task hold a large share of the spine. Here they are unioned back with null
-    features instead.
+    task hold a large share of the spine. A further join key, a hash of the
+    row where a key is null and 0 elsewhere, spreads them within one join.
     """
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
-    keyed = left.where(~has_null).join(right, list(keys), "left")
-    extra = [c for c in right.columns if c not in keys]
-    nulls = left.where(has_null).select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra])
-    return keyed.unionByName(nulls)
+    spread = F.when(has_null, F.xxhash64(*left.columns)).otherwise(F.lit(0))
+    return (left.withColumn("_spread", spread).join(right.withColumn("_spread", F.lit(0).cast("bigint")), [*keys, "_spread"], "left")
+            .select(*left.columns, *[c for c in right.columns if c not in keys]))
 
 
 def refuse_any_duplicate_keys(features: Sequence[Feature]) -> None:
@@ -74,7 +73,7 @@ def build_abt_frame(spine: DataFrame, features: Sequence[Feature]) -> DataFrame:
     out = spine
     for f in features:
         renamed = f.frame.select(*f.keys, *[F.col(c).alias(f"{f.name}_{c}") for c in f.columns])
-        out = left_join_skipping_null_keys(out, renamed, f.keys)
+        out = left_join_spreading_null_keys(out, renamed, f.keys)
     return out
 
 

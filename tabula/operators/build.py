@@ -17,12 +17,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, DecimalType, NumericType, StructType
 
 from tabula.operators import catalog
 from tabula.functions.months import in_month
 from tabula.operators.periods import bind_period, normalize_periods, query_id
 from tabula.operators.sinks import LossyTextError, unload
+from tabula.session import created_in_this_run
 from tabula.spec import TableSpec, check_spec
 
 REPORT_SCHEMA = "table_name string, query_id string, state string, n_rows bigint, error string"
@@ -56,9 +57,32 @@ def report_frame(spark: SparkSession, table_name: str, loads: Sequence[_Load]) -
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _short(exc: BaseException) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:1000] if text else type(exc).__name__
+def _message(exc: BaseException) -> str:
+    """The whole error text without the JVM's stack trace."""
+    return str(exc).split("\n\nJVM stacktrace:")[0].strip() or type(exc).__name__
+
+
+_WHOLE = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+# Digits that the binary fractions hold exactly.
+_FRACTIONS = {"float": 7, "double": 15}
+
+
+def widens(source: DataType, target: DataType) -> bool:
+    """True when every number of ``source`` fits ``target`` without loss."""
+    a, b = source.simpleString(), target.simpleString()
+
+    def digits(kind: DataType, name: str) -> tuple[int, int]:
+        """Digits before and after the point."""
+        return (kind.precision - kind.scale, kind.scale) if isinstance(kind, DecimalType) else (_WHOLE[name], 0)
+
+    if a in _FRACTIONS:
+        return b in _FRACTIONS and _FRACTIONS[a] <= _FRACTIONS[b]
+    before, after = digits(source, a)
+    if b in _FRACTIONS:
+        return before + after <= _FRACTIONS[b]
+    if b in _WHOLE:
+        return after == 0 and (_WHOLE[a] <= _WHOLE[b] if a in _WHOLE else before < _WHOLE[b])
+    return before <= digits(target, b)[0] and after <= digits(target, b)[1]
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -83,7 +107,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
             continue
         if src.dataType == f.dataType:
             cols.append(F.col(f"`{src.name}`").alias(f.name))
-        elif isinstance(src.dataType, NumericType) and isinstance(f.dataType, NumericType):
+        elif isinstance(src.dataType, NumericType) and isinstance(f.dataType, NumericType) and widens(src.dataType, f.dataType):
             cols.append(F.col(f"`{src.name}`").cast(f.dataType).alias(f.name))
         else:
             problems.append(f"column {f.name} is {src.dataType.simpleString()}, declared {f.dataType.simpleString()}")
@@ -107,23 +131,28 @@ def _bind_all(spark: SparkSession, spec: TableSpec, periods: list[dict[str, str]
                 # the template passes through, which the optimizer pushes into the source scan.
                 ld.frame = ld.frame.where(in_month(F.col(range_column), p["anomes"]))
         except Exception as exc:
-            ld.state, ld.error = FAIL, _short(exc)
+            ld.state, ld.error = FAIL, _message(exc)
         loads.append(ld)
     return loads
 
 
-def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool) -> None:
-    """Write the analysed periods: one job, or one job per period after a run-time failure."""
+def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool, retry_path: str | None = None) -> str:
+    """Write the analysed periods: one job, or one job per period after a run-time failure.
+
+    A job can fail after some of its files are in place, so the periods are
+    written again to ``retry_path`` where one is given. Returns the folder that
+    holds the rows.
+    """
     todo = [ld for ld in loads if ld.frame is not None and ld.state is None]
     if not todo:
-        return
+        return path
 
     def prepared(ld: _Load) -> tuple[DataFrame, Observation]:
         obs = Observation()
         df = conform(ld.frame, spec) if conform_to_spec else ld.frame
         return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
-    def write(df: DataFrame) -> None:
+    def write(df: DataFrame, path: str) -> None:
         # No rebalance: each branch holds its own period's rows, and without a shuffle the
         # per-period observations run in the write stage, whose tasks count once even when
         # an executor is lost and work is redone.
@@ -131,24 +160,29 @@ def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool
 
     branches = [prepared(ld) for ld in todo]
     try:
-        write(reduce(DataFrame.unionByName, [b[0] for b in branches]))
+        write(reduce(DataFrame.unionByName, [b[0] for b in branches]), path)
         for ld, (_, obs) in zip(todo, branches):
             ld.state, ld.n_rows = SUCCESS, int(obs.get.get("n", 0))
-        return
+        return path
     except LossyTextError as exc:
         # The files were written; writing the periods again would duplicate them.
         for ld in todo:
-            ld.state, ld.error = FAIL, _short(exc)
-        return
-    except Exception:
-        pass
+            ld.state, ld.error = FAIL, _message(exc)
+        return path
+    except Exception as exc:
+        first_error = _message(exc)
+        if len(todo) == 1:
+            todo[0].state, todo[0].error = FAIL, first_error
+            return retry_path or path
+    path = retry_path or path
     for ld in todo:
         df, obs = prepared(ld)
         try:
-            write(df)
+            write(df, path)
             ld.state, ld.n_rows = SUCCESS, int(obs.get.get("n", 0))
         except Exception as exc:
-            ld.state, ld.error = FAIL, _short(exc)
+            ld.state, ld.error = FAIL, _message(exc)
+    return path
 
 
 def build_table(
@@ -165,15 +199,19 @@ def build_table(
 ) -> BuildResult:
     """Build ``spec`` for ``periods`` and return its state and load report.
 
-    * ``overwrite`` with declared columns: delete files and catalog entry,
-      create the table, load, register partitions.
-    * ``overwrite`` without columns: delete, load by path, then infer the
-      columns from the files and register table and partitions.
+    * ``overwrite``: load into a folder without files, then replace the catalog
+      entry by a table over that folder, with the declared columns or with
+      columns inferred from the files. Files of an earlier build stay unless
+      this process wrote them.
     * ``append``: create the table only if missing, load, register new
       partitions; nothing is deleted.
     * ``previous_report`` (a load report of an interrupted run): only periods
-      without a success are loaded, into the existing table, with the partial
-      files of those periods removed first; the others are reported skipped.
+      neither successful nor skipped are loaded, into a new folder that their
+      partitions then point to; the others are reported skipped. The periods'
+      keys must be the partition columns.
+
+    Any error on the way, also in the catalog, gives the state ``fail`` and a
+    report; the build does not raise once its spec is accepted.
 
     ``period_range_column`` names an output column (a date or timestamp passed
     through unchanged from a source) that the template already restricts to
@@ -193,7 +231,7 @@ def build_table(
 
     resumed: set[str] = set()
     if previous_report is not None:
-        done = previous_report.where(F.lower(F.trim("state")) == SUCCESS).select("query_id").distinct().collect()
+        done = previous_report.where(F.lower(F.trim("state")).isin(SUCCESS, SKIPPED)).select("query_id").distinct().collect()
         resumed = {r[0] for r in done}
 
     loads = _bind_all(spark, spec, [p for p in plist if query_id(spec.table_name, p) not in resumed], params,
@@ -218,7 +256,7 @@ def build_table(
         return stop_all("build stopped before deleting: another period's template failed")
 
     if missing_sources is not None:
-        gaps = missing_sources.limit(20).collect()
+        gaps = missing_sources.collect()  # at most one row per source and period
         if gaps:
             listed = ", ".join("/".join(str(v) for v in r) for r in gaps)
             return stop_all(f"sources not ready: {listed}")
@@ -230,29 +268,59 @@ def build_table(
                 if ld.frame is not None:
                     conform(ld.frame, spec)
         except ValueError as exc:
-            return stop_all(_short(exc))
+            return stop_all(_message(exc))
 
-    if destructive:
-        catalog.drop_table(spark, spec, other_locations=other_locations, read_paths=read_paths)
-        if declared:
-            catalog.create_table(spark, spec)
-    else:
-        if declared:
-            catalog.create_table(spark, spec, if_not_exists=True)
-        if previous_report is not None and spec.partition_cols:
-            for ld in loads:
-                if set(ld.period) == set(spec.partition_cols):
-                    part = "/".join(f"{c}={ld.period[c]}" for c in spec.partition_cols)
-                    catalog.delete_location(spark, f"{spec.location}/{part}")
+    if previous_report is not None and any(set(ld.period) != set(spec.partition_cols) for ld in loads):
+        return stop_all("a restart needs periods whose keys are the partition columns")
+
+    try:
+        if destructive:
+            _replace(spark, spec, loads, declared, other_locations, read_paths)
+        else:
+            _add(spark, spec, loads, declared, restart=previous_report is not None)
+    except Exception as exc:
+        for ld in loads:
+            ld.state, ld.n_rows, ld.error = FAIL, None, ld.error or _message(exc)
+    return finish(loads + skipped)
 
-    _write(spec, loads, spec.location, conform_to_spec=declared)
 
-    if declared or (not destructive and spark.catalog.tableExists(f"{spec.database}.{spec.table_name}")):
+def _replace(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: bool,
+             other_locations: Iterable[str], read_paths: Iterable[str]) -> None:
+    """Load the periods into an empty folder and register the table over it."""
+    catalog.guard_location(spec.location, other_locations, read_paths)
+    old = catalog.current_location(spark, spec)
+    target = catalog.free_location(spark, spec.location)
+    target = _write(spec, loads, target, declared, catalog.new_folder(spec.location))
+    spec = spec.with_(location=target)
+    spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
+    if declared:
+        catalog.create_table(spark, spec)
         catalog.repair_table(spark, spec)
     elif any(ld.state == SUCCESS for ld in loads):
-        frame = next(ld.frame for ld in loads if ld.frame is not None)
-        catalog.infer_table(spark, spec, fallback=frame.schema)
-    return finish(loads + skipped)
+        catalog.infer_table(spark, spec, fallback=next(ld.frame for ld in loads if ld.frame is not None).schema)
+    if old != target and created_in_this_run(old):
+        catalog.delete_location(spark, old)
+
+
+def _add(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: bool, restart: bool) -> None:
+    """Load the periods next to what the table has; a restart replaces what they left unfinished."""
+    spec = spec.with_(location=catalog.current_location(spark, spec))
+    if declared:
+        catalog.create_table(spark, spec, if_not_exists=True)
+    known = declared or spark.catalog.tableExists(f"{spec.database}.{spec.table_name}")
+    if not (restart and known):
+        _write(spec, loads, spec.location, declared)
+        if known:
+            catalog.repair_table(spark, spec)
+        elif any(ld.state == SUCCESS for ld in loads):
+            catalog.infer_table(spark, spec, fallback=next(ld.frame for ld in loads if ld.frame is not None).schema)
+        return
+    # The interrupted run may have stopped before it registered its finished periods.
+    catalog.repair_table(spark, spec)
+    fresh = _write(spec, loads, catalog.new_folder(spec.location), declared, catalog.new_folder(spec.location))
+    for ld in loads:
+        catalog.forget_partition(spark, spec, ld.period)
+    catalog.point_partitions(spark, spec, fresh)
 
 
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -307,18 +375,21 @@ def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, per
     try:
         df = conform(df, spec)
     except ValueError as exc:
-        return fail_all(_short(exc))
+        return fail_all(_message(exc))
 
-    if spec.write_mode == "overwrite":
-        catalog.drop_table(spark, spec, other_locations=other_locations, read_paths=read_paths)
-        catalog.create_table(spark, spec)
-    else:
-        catalog.create_table(spark, spec, if_not_exists=True)
     try:
+        if spec.write_mode == "overwrite":
+            catalog.guard_location(spec.location, other_locations, read_paths)
+            spec = spec.with_(location=catalog.free_location(spark, spec.location))
+        else:
+            spec = spec.with_(location=catalog.current_location(spark, spec))
         unload(df, spec.location, spec.file_format, spec.compression, spec.partition_cols, mode="append")
+        if spec.write_mode == "overwrite":
+            spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
+        catalog.create_table(spark, spec, if_not_exists=True)
+        catalog.repair_table(spark, spec)
     except Exception as exc:
-        return fail_all(_short(exc))
-    catalog.repair_table(spark, spec)
+        return fail_all(_message(exc))
 
     keys = sorted({k for p in plist for k in p})
     counts: dict[tuple, int] = {}

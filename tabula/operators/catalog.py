@@ -7,14 +7,15 @@ bring dropped partitions back), so :func:`drop_table` deletes the files first.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tabula.operators.sinks import table_options
-from tabula.session import created_in_this_run
+from tabula.session import created_in_this_run, made_in_this_run
 from tabula.spec import TableSpec
 
 
@@ -88,6 +89,52 @@ def drop_table(spark: SparkSession, spec: TableSpec, *, other_locations: Iterabl
     spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
 
 
+def new_folder(location: str) -> str:
+    """A name beside ``location`` that no other run uses."""
+    fresh = f"{location.rstrip('/')}-{uuid.uuid4().hex[:10]}"
+    made_in_this_run(fresh)
+    return fresh
+
+
+def free_location(spark: SparkSession, location: str) -> str:
+    """``location`` if nothing lies there yet, else a new folder beside it.
+
+    A rebuild writes there and then points the table at it, so it deletes no
+    file that another run wrote and the old rows stay readable until the end.
+    """
+    fs, path = _fs(spark, location)
+    if not fs.exists(path) or not fs.listStatus(path):
+        return location
+    return new_folder(location)
+
+
+def current_location(spark: SparkSession, spec: TableSpec) -> str:
+    """Where the registered table's files lie; the spec's location for a missing table."""
+    if not spark.catalog.tableExists(f"{spec.database}.{spec.table_name}"):
+        return spec.location
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name}").where("col_name = 'Location'").collect()
+    return rows[-1]["data_type"] if rows else spec.location
+
+
+def point_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> None:
+    """Make the table read the partitions written below ``folder`` from there, in place of older ones."""
+    fs, path = _fs(spark, folder)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "/".join(["*=*"] * len(spec.partition_cols))))
+    for status in found or []:
+        location = status.getPath().toString()
+        pairs = [unquote(part).split("=", 1) for part in location.split("/")[-len(spec.partition_cols):]]
+        part = "PARTITION (" + ", ".join(f"`{k}` = {sql_string(v)}" for k, v in pairs) + ")"
+        spark.sql(f"ALTER TABLE {spec.qualified_name} ADD IF NOT EXISTS {part} LOCATION {sql_string(location)}")
+        spark.sql(f"ALTER TABLE {spec.qualified_name} {part} SET LOCATION {sql_string(location)}")
+    spark.catalog.refreshTable(spec.qualified_name)
+
+
+def forget_partition(spark: SparkSession, spec: TableSpec, values: Mapping[str, str]) -> None:
+    """Remove one partition from the catalog; its files stay."""
+    part = ", ".join(f"`{k}` = {sql_string(v)}" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {spec.qualified_name} DROP IF EXISTS PARTITION ({part})")
+
+
 def create_table(spark: SparkSession, spec: TableSpec, columns: StructType | None = None,
                  if_not_exists: bool = False) -> None:
     """Register an external table with declared columns, partitions, format and comments.

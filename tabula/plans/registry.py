@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
 
 from tabula.functions.months import YYYYMM_PATTERN
 from tabula.functions.storage import dir_prefixes
@@ -203,20 +203,20 @@ def spec_build_order(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(F.col("status") == "ok", F.coalesce("level", F.lit(0))).cast("int").alias("level"), "status")
 
 
-def _valid_type(type_text: str) -> bool:
+def _valid_type(type_text: str | None) -> bool:
+    """Whether a cast accepts the text as a type; a column list such as ``a int`` is none."""
     try:
-        _parse_datatype_string(type_text)
+        F.lit(None).cast(type_text or "")
         return True
-    except Exception:
+    except ParseException:
         return False
 
 
-def column_specs_lint(spark: SparkSession, sf_dir: str, max_types: int = 10000) -> DataFrame:
+def column_specs_lint(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Problems in declared column lists: repeated names, unknown types, undeclared partition columns.
 
-    Type strings are checked with Spark's own DDL parser. The registry's
-    vocabulary of distinct type strings is small; it is read once (after a
-    size check) and the verdicts are joined back to the rows.
+    Type strings are checked by Spark's own parser: the registry's distinct
+    ones are read once and the verdicts joined back to the rows.
     """
     cols = read_table(spark, sf_dir, "column_specs").dropDuplicates(["spec_id", "ordinal"])
     specs = read_table(spark, sf_dir, "table_specs")
@@ -225,9 +225,7 @@ def column_specs_lint(spark: SparkSession, sf_dir: str, max_types: int = 10000)
     dup = cols.groupBy("spec_id", lname.alias("column_name")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "spec_id", "column_name", F.lit("duplicate_name").alias("problem"))
 
-    types = [r[0] for r in cols.select("column_type").distinct().limit(max_types + 1).collect()]
-    if len(types) > max_types:
-        raise ValueError("too many distinct column types to check")
+    types = [r[0] for r in cols.select("column_type").distinct().collect()]
     verdict = spark.createDataFrame([(t, _valid_type(t)) for t in types], "column_type string, ok boolean")
     unknown = cols.join(verdict, "column_type").where(~F.col("ok")).select(
         "spec_id", "column_name", F.lit("unknown_type").alias("problem"))

@@ -69,6 +69,11 @@ def new_sandbox(spark: SparkSession, label: str) -> Sandbox:
     return box
 
 
+def made_in_this_run(path: str) -> None:
+    """Note a new folder outside a sandbox that this process is about to write."""
+    _CREATED_ROOTS.add(path.rstrip("/"))
+
+
 def created_in_this_run(path: str) -> bool:
     """True when ``path`` lies inside a sandbox this process created (the only places it deletes)."""
     p = path.rstrip("/")

@@ -107,7 +107,7 @@ def spec_problems(spec: TableSpec, periods: list[str] | None = None) -> list[str
     if periods is not None:
         if len(set(periods)) != len(periods):
             out.add("repeated_period")
-        if any(not isinstance(p, str) or not _YYYYMM.match(p) for p in periods):
+        if any(not isinstance(p, str) or not _YYYYMM.fullmatch(p) for p in periods):
             out.add("bad_period")
     return sorted(out)
 

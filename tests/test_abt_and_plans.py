@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabula.operators.abt import Feature, build_abt_frame, gate, left_join_skipping_null_keys
+from tabula.operators.abt import Feature, build_abt_frame, gate, left_join_spreading_null_keys
 from tabula.plans import payments, portfolio, quality, web
 
 
@@ -26,7 +26,7 @@ def test_abt_rows_equal_spine_rows_and_prefixes(spark):
 def test_null_keys_bypass_the_join(spark):
     left = spark.createDataFrame([(None, 1), (None, 2), (5, 3)], "k bigint, v int")
     right = spark.createDataFrame([(5, "x")], "k bigint, f string")
-    out = sorted(tuple(r) for r in left_join_skipping_null_keys(left, right, ["k"]).select("v", "f").collect())
+    out = sorted(tuple(r) for r in left_join_spreading_null_keys(left, right, ["k"]).select("v", "f").collect())
     assert out == [(1, None), (2, None), (3, "x")]
 
 

@@ -238,3 +238,68 @@ def test_in_parallel_keeps_order_and_raises():
 
     with pytest.raises(RuntimeError):
         in_parallel([lambda: 1, boom])
+
+
+def _new_process(monkeypatch):
+    """Forget which folders this process made, as a process started later would not know them."""
+    from tabula import session
+
+    monkeypatch.setattr(session, "_CREATED_ROOTS", set())
+
+
+def test_rebuild_by_a_later_process_replaces_all_months(spark, sf01, monkeypatch):
+    spec = _spec(spark, sf01, "later-rebuild")
+    population.run_population_build(spark, sf01, spec, ["202411", "202412"])
+    _new_process(monkeypatch)
+    result = population.run_population_build(spark, sf01, spec, ["202412", "202501"])
+    assert result.state == "success"
+    per = {r["anomes"]: r["count"] for r in read_table(spark, spec).groupBy("anomes").count().collect()}
+    assert {f"{spec.table_name}/anomes={m}": n for m, n in per.items()} == {r["query_id"]: r["n_rows"] for r in result.report.collect()}
+    assert spark.read.parquet(spec.location).where("anomes = 202411").count() > 0  # the older files stay
+
+
+def test_restarts_by_later_processes_load_only_what_is_open(spark, monkeypatch):
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, "restarts")
+    db = ensure_database(spark, box, "t")
+    spark.createDataFrame([(1, "202411"), (2, "202412"), (3, "202501")], "v int, anomes string").createOrReplaceTempView("restart_rows")
+    spec = TableSpec("t", db, box.path("t"), "SELECT v, anomes FROM restart_rows WHERE anomes = :anomes", columns="v int",
+                     partition_cols=("anomes",), partition_types="anomes string")
+    months = ["202411", "202412", "202501"]
+    build_table(spark, spec, months)
+    report = spark.createDataFrame([("t", "t/anomes=202411", "success"), ("t", "t/anomes=202412", None)],
+                                   "table_name string, query_id string, state string")
+    spark.createDataFrame([(9, "202411"), (8, "202412"), (7, "202501")], "v int, anomes string").createOrReplaceTempView("restart_rows")
+    for expected in (["skipped", "success", "success"], ["skipped"] * 3):
+        _new_process(monkeypatch)
+        result = build_table(spark, spec, months, previous_report=report)
+        assert [r["state"] for r in result.report.orderBy("query_id").collect()] == expected
+        assert sorted(r["v"] for r in read_table(spark, spec).collect()) == [1, 7, 8]
+        report = result.report
+
+
+def test_narrower_numbers_and_catalog_errors_fail_the_build(spark, monkeypatch):
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, "failures")
+    db = ensure_database(spark, box, "t")
+    spec = TableSpec("t", db, box.path("t"), "SELECT 1.9D AS v, :anomes AS anomes", columns="v int",
+                     partition_cols=("anomes",), partition_types="anomes string")
+    assert build_table(spark, spec, ["202411"]).state == "fail"
+
+    def broken(*_):
+        raise RuntimeError("catalog is away")
+
+    monkeypatch.setattr(catalog, "repair_table", broken)
+    result = build_table(spark, spec.with_(columns="v double"), ["202411"])
+    assert result.state == "fail" and result.report.first()["error"] == "catalog is away"
+
+
+def test_many_locations_match_in_batch_and_nested_ones_win(spark):
+    from tabula.functions.storage import owned_objects
+
+    specs = spark.createDataFrame([(f"t{i}", f"/lake/t{i}/") for i in range(400)] + [("inner", "/lake/t7/in")], "table_name string, location string")
+    keys = spark.createDataFrame([("/lake/t7/a",), ("/lake/t7/in/b",), ("/lake/t399/x/y",), ("/lake/other/z",)], "object_key string")
+    assert {r["object_key"]: (r["table_name"], r["rest"]) for r in owned_objects(keys, specs).collect()} == {
+        "/lake/t7/a": ("t7", "a"), "/lake/t7/in/b": ("inner", "b"), "/lake/t399/x/y": ("t399", "x/y")}
