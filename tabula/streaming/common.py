@@ -33,13 +33,42 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def new_rows_writer(path: str, schema: str, key: str, partition: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that keeps each ``key`` once, however late a copy arrives.
+
+    A micro-batch adds the rows whose key no earlier batch stored. With
+    ``partition``, a column that depends on the row alone, only the stored
+    partitions that the batch touches are read for that. A replayed batch is
+    compared with the batches before it and replaces its own earlier attempt.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates([key])
+        stored = read_output(batch.sparkSession, path, f"{schema}, {BATCH_COL} long").where(F.col(BATCH_COL) < batch_id)
+        if partition:
+            touched = [r[0] for r in batch.select(partition).distinct().collect()]  # months, not rows
+            stored = stored.where(F.col(partition).isin(touched))
+        new = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+        writer = new.write.mode("overwrite")
+        (writer.partitionBy(partition) if partition else writer).parquet(f"{path}/{BATCH_COL}={batch_id}")
+
+    return write
+
+
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``write``."""
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows a streaming sink wrote under ``path``; empty (with ``schema``) when it never wrote."""
     from tabula.operators.catalog import path_exists
 
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if BATCH_COL in schema else rows.drop(BATCH_COL)
 
 
 def latest_versions(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Running payment state per contract from the payment feed.
+"""Payment state per contract from the payment feed.
 
-Payments logged twice are identical (same ``payment_id`` and ``ingested_at``)
-and are dropped within an ingestion watermark; the per-contract aggregate is
-kept in the state store and every micro-batch appends the contracts it
-changed to a changelog, whose latest version per contract is the state.
+Every payment is stored once, whenever its copies arrive; the state of a
+contract is an aggregate over its stored payments.
 """
 
 from __future__ import annotations
@@ -12,30 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabula.streaming.common import changelog_writer, event_instant, latest_versions
+from tabula.streaming.common import new_rows_writer, read_output, start_batches
 
-STATE_SCHEMA = "contract_id bigint, n_due bigint, n_unpaid bigint, last_paid_at timestamp_ntz, amount_paid_total double"
+PAYMENT_SCHEMA = "payment_id bigint, contract_id bigint, paid_at timestamp_ntz, amount_paid double"
 
 
-def start(source: DataFrame, changelog: str, checkpoint: str, redelivery_window: str = "1 day",
-          available_now: bool = True) -> StreamingQuery:
-    state = (
-        source.withColumn("_ingested", event_instant(F.col("ingested_at")))
-        .withWatermark("_ingested", redelivery_window)
-        .dropDuplicatesWithinWatermark(["payment_id"])
-        .groupBy("contract_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_due"),
-            F.count_if(F.col("paid_at").isNull()).alias("n_unpaid"),
-            F.max("paid_at").alias("last_paid_at"),
-            F.sum("amount_paid").alias("amount_paid_total"),
-        )
-    )
-    writer = (state.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start(source: DataFrame, payments_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    rows = source.select("payment_id", "contract_id", "paid_at", "amount_paid")
+    return start_batches(rows, new_rows_writer(payments_path, PAYMENT_SCHEMA, "payment_id"), checkpoint, available_now)
 
 
-def read_result(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_versions(spark, changelog, STATE_SCHEMA, ["contract_id"])
+def read_result(spark: SparkSession, payments_path: str) -> DataFrame:
+    """Payments due and unpaid, the last payment and the sum paid, per contract."""
+    return read_output(spark, payments_path, PAYMENT_SCHEMA).groupBy("contract_id").agg(
+        F.count(F.lit(1)).alias("n_due"),
+        F.count_if(F.col("paid_at").isNull()).alias("n_unpaid"),
+        F.max("paid_at").alias("last_paid_at"),
+        F.sum("amount_paid").alias("amount_paid_total"),
+    )

@@ -1,11 +1,8 @@
 """Visit sessions rebuilt from the hit stream by an inactivity gap per browser.
 
-Hits arrive in event order; a repeated delivery (same ``hit_id``) is dropped
-within the watermark. Built-in session windows merge hits at most ``gap``
-apart; a session is emitted once the watermark passes its end. Sessions still
-open when the input ends stay in the operator's state, and the final result
-reads them from the checkpoint with the state data source, so the output is
-complete without inventing a closing event.
+The stream stores every hit once in its month, in whatever order hits arrive;
+a late hit can join, extend or split off sessions long past, so sessions are
+derived from the stored hits when they are read, by the batch sessionizer.
 """
 
 from __future__ import annotations
@@ -14,49 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabula.streaming.common import event_instant, read_output
-
-SESSION_SCHEMA = "user_pseudo_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint"
-
-
-def start(source: DataFrame, sessions_path: str, checkpoint: str, gap: str = "30 minutes",
-          allowed_lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
-    sessions = (
-        source.withColumn("_t", event_instant(F.col("event_ts")))
-        .withWatermark("_t", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["hit_id"])
-        .groupBy("user_pseudo_id", F.session_window("_t", gap))
-        .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-             F.count(F.lit(1)).alias("n_events"))
-        .drop("session_window")
-    )
-    writer = sessions.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sessions_path)
-
-
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Sessions still held in the session-window operator's state (not yet emitted)."""
-    from tabula.operators.catalog import path_exists
-
-    if not path_exists(spark, f"{checkpoint}/state"):
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    meta = spark.read.format("state-metadata").load(checkpoint).collect()
-    for m in meta:
-        state = spark.read.format("statestore").option("operatorId", m["operatorId"]).load(checkpoint)
-        value = state.schema["value"].dataType
-        if "session_window" in value.names:
-            # Aggregation buffers follow the grouping columns in the order of the aggregates.
-            start_f, end_f, count_f = value.names[2:5]
-            return state.select(
-                F.col("value.user_pseudo_id").alias("user_pseudo_id"),
-                F.col(f"value.`{start_f}`").alias("session_start"),
-                F.col(f"value.`{end_f}`").alias("session_end"),
-                F.col(f"value.`{count_f}`").alias("n_events"),
-            )
-    return spark.createDataFrame([], SESSION_SCHEMA)
-
-
-def read_result(spark: SparkSession, sessions_path: str, checkpoint: str) -> DataFrame:
-    emitted = read_output(spark, sessions_path, SESSION_SCHEMA)
-    return emitted.unionByName(open_sessions(spark, checkpoint))
+from tabula.functions.months import yyyymm
+from tabula.plans.web import gap_sessions
+from tabula.streaming.common import new_rows_writer, read_output, start_batches
+
+HIT_SCHEMA = "hit_id bigint, event_ts timestamp_ntz, user_pseudo_id string, anomes string"
+
+
+def start(source: DataFrame, hits_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    rows = source.select("hit_id", "event_ts", "user_pseudo_id", yyyymm(F.col("event_ts")).alias("anomes"))
+    return start_batches(rows, new_rows_writer(hits_path, HIT_SCHEMA, "hit_id", "anomes"), checkpoint, available_now)
+
+
+def read_result(spark: SparkSession, hits_path: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions over all hits so far: first and last hit and the number of hits."""
+    return gap_sessions(read_output(spark, hits_path, HIT_SCHEMA), gap_seconds)

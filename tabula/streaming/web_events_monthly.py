@@ -1,10 +1,8 @@
 """Continuous load of web hits into the month-partitioned web table, exactly once.
 
-Hits arrive in ingestion order; a hit delivered twice is identical (same
-``hit_id`` and ``ingested_at``), so deduplication keeps each id only as long
-as the ingestion watermark needs. The month is the UTC month of ``event_ts``,
-so a hit ingested days later still lands in its own month: nothing is dropped
-for event-time lateness, because event time is not the watermark.
+The month is the UTC month of ``event_ts``, so a hit ingested days or weeks
+later still lands in its own month. A hit delivered again is compared with the
+stored hits of its month, so a copy adds nothing however late it comes.
 """
 
 from __future__ import annotations
@@ -14,26 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabula.functions.months import yyyymm
-from tabula.streaming.common import event_instant, read_output
+from tabula.streaming.common import new_rows_writer, read_output, start_batches
 
 TABLE_SCHEMA = "hit_id bigint, event_ts timestamp_ntz, user_pseudo_id string, customer_id bigint, event_name string, anomes string"
 
 
-def start(source: DataFrame, table_path: str, checkpoint: str, redelivery_window: str = "1 day",
-          available_now: bool = True) -> StreamingQuery:
-    rows = (
-        source.withColumn("_ingested", event_instant(F.col("ingested_at")))
-        .withWatermark("_ingested", redelivery_window)
-        .dropDuplicatesWithinWatermark(["hit_id"])
-        .select("hit_id", "event_ts", "user_pseudo_id", "customer_id", "event_name",
-                yyyymm(F.col("event_ts")).alias("anomes"))
-    )
-    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("anomes")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
+def start(source: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    rows = source.select("hit_id", "event_ts", "user_pseudo_id", "customer_id", "event_name", yyyymm(F.col("event_ts")).alias("anomes"))
+    return start_batches(rows, new_rows_writer(table_path, TABLE_SCHEMA, "hit_id", "anomes"), checkpoint, available_now)
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
-    """The loaded table (only files committed by the sink's log are read)."""
+    """The loaded table."""
     return read_output(spark, table_path, TABLE_SCHEMA)

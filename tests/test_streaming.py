@@ -30,11 +30,13 @@ def test_web_load_dedupes_keeps_late_hits_and_survives_restart(spark):
     # Made-up hits for the test: hit 2 is delivered twice; hit 3 happened in December, ingested in January.
     first = [(1, _t(2), "u1", None, "page_view", _t(2, 1)), (2, _t(3), "u2", 7, "login", _t(3, 1)),
              (2, _t(3), "u2", 7, "login", _t(3, 1))]
-    second = [(3, dt.datetime(2024, 12, 31, 23), "u1", None, "page_view", _t(4)), (4, _t(5), "u3", 8, "click", _t(5, 1))]
+    second = [(3, dt.datetime(2024, 12, 31, 23), "u1", None, "page_view", _t(4)), (4, _t(5), "u3", 8, "click", _t(5, 1)),
+              (2, _t(3), "u2", 7, "login", _t(29))]  # a third copy of hit 2, weeks later
     _land(spark, first, HIT_SCHEMA, land)
     run_to_end(web_events_monthly.start(_stream(spark, land, HIT_SCHEMA), out, ckpt))
     _land(spark, second, HIT_SCHEMA, land)
     run_to_end(web_events_monthly.start(_stream(spark, land, HIT_SCHEMA), out, ckpt))
+    assert web_events_monthly.read_result(spark, out).count() == 4
     got = {r["hit_id"]: r["anomes"] for r in web_events_monthly.read_result(spark, out).collect()}
     assert got == {1: "202501", 2: "202501", 3: "202412", 4: "202501"}
 
@@ -46,7 +48,7 @@ def test_payment_state_counts_each_payment_once(spark):
     # Made-up payments for the test: payment 1 is logged twice; payment 3 is unpaid.
     _land(spark, [(1, 10, _t(2), 100.0, _t(2)), (1, 10, _t(2), 100.0, _t(2)), (2, 10, None, None, _t(3))], schema, land)
     run_to_end(payments_state.start(_stream(spark, land, schema), log, ckpt))
-    _land(spark, [(3, 10, _t(9), 50.0, _t(9)), (4, 11, None, None, _t(9))], schema, land)
+    _land(spark, [(3, 10, _t(9), 50.0, _t(9)), (4, 11, None, None, _t(9)), (1, 10, _t(2), 100.0, _t(28))], schema, land)
     run_to_end(payments_state.start(_stream(spark, land, schema), log, ckpt))
     got = {r["contract_id"]: tuple(r)[1:] for r in payments_state.read_result(spark, log).collect()}
     assert got == {10: (3, 1, _t(9), 150.0), 11: (1, 1, None, None)}
@@ -71,11 +73,22 @@ def test_sessions_include_those_still_open(spark):
     _land(spark, [(3, _t(2, 3, 0), "u1", None, "a", _t(2)), (3, _t(2, 3, 0), "u1", None, "a", _t(2)),
                   (4, _t(2, 3, 10), "u2", None, "a", _t(2))], HIT_SCHEMA, land)
     run_to_end(sessionize.start(_stream(spark, land, HIT_SCHEMA), out, ckpt))
-    got = sorted(tuple(r) for r in sessionize.read_result(spark, out, ckpt).collect())
+    got = sorted(tuple(r) for r in sessionize.read_result(spark, out).collect())
     assert got == [("u1", _t(2, 0, 0), _t(2, 0, 30), 2), ("u1", _t(2, 3, 0), _t(2, 3, 0), 1),
                    ("u2", _t(2, 3, 10), _t(2, 3, 10), 1)]
 
 
+def test_late_hits_join_earlier_sessions(spark):
+    box = new_sandbox(spark, "t-late")
+    land, out, ckpt = box.path("in"), box.path("out"), box.path("ckpt")
+    # Made-up hits for the test: the one that connects two visits arrives days later.
+    for rows in ([(1, _t(2, 10, 0), "u1", None, "a", _t(2)), (2, _t(2, 10, 50), "u1", None, "a", _t(2))],
+                 [(3, _t(2, 10, 25), "u1", None, "a", _t(20))]):
+        _land(spark, rows, HIT_SCHEMA, land)
+        run_to_end(sessionize.start(_stream(spark, land, HIT_SCHEMA), out, ckpt))
+    assert [tuple(r) for r in sessionize.read_result(spark, out).collect()] == [("u1", _t(2, 10, 0), _t(2, 10, 50), 3)]
+
+
 def test_partition_registration_adds_only_valid_data_files(spark):
     box = new_sandbox(spark, "t-reg")
     land, out, ckpt = box.path("in"), box.path("out"), box.path("ckpt")
@@ -99,7 +112,7 @@ def test_readers_of_streams_that_never_ran(spark):
     box = new_sandbox(spark, "t-empty")
     assert web_events_monthly.read_result(spark, box.path("none")).count() == 0
     assert payments_state.read_result(spark, box.path("none")).count() == 0
-    assert sessionize.read_result(spark, box.path("none"), box.path("ckpt")).count() == 0
+    assert sessionize.read_result(spark, box.path("none")).count() == 0
 
 
 def test_partition_registration_adds_partitions_to_a_catalog_table(spark):
