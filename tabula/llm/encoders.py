@@ -72,7 +72,7 @@ class RankEncoder:
         for word in self._STOP.sub(b" \x01\\1", self._LINE.sub(b" \x01\n \x01", self._TIGHT + text)).split(b" "):
             ids = known.get(word)
             if ids is None:
-                if len(known) >= CACHE_WORDS:
+                if len(known) >= CACHE_WORDS // 3:  # these words keep their case and are cheaper to encode
                     known.clear()
                 piece = word[1:] if word.startswith(self._TIGHT) else b" " + word
                 ids = known[word] = np.array(self._encode(piece.decode("utf-8", "replace")), "<u2").tobytes()

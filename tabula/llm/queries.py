@@ -31,7 +31,7 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), path, seed=ORDER_SEED)
     if not written:
         return spark.createDataFrame([], "slot long, shard int, byte_offset long, ids_crc32 long")
-    return training_order.read_shards(spark, path).drop("ids")
+    return training_order.read_shards(spark, path, with_ids=False).drop("ids")
 
 
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tabula.llm.words import mixed
 SEQUENCE = 2048
 # Follows every text and fills up the last sequence of an input partition; free in the rank files.
 END_OF_TEXT = 50256
-SHARD_SLOTS = 4096
+SHARD_SLOTS = 2048
 # Two zero bytes close every sequence in a file.
 STRIDE = 2 * SEQUENCE + 2
 ROUNDS = 6
@@ -116,8 +116,8 @@ def locate(slot: int) -> tuple[int, int]:
     return slot // SHARD_SLOTS, slot % SHARD_SLOTS * STRIDE
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The sequences of written shards: slot, shard, byte offset, checksum and ids."""
+def read_shards(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The sequences of written shards: slot, shard, byte offset, checksum and, if wanted, the ids."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
 
     def run(batches):
@@ -131,7 +131,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([
                         pa.array(at[i:i + 512] + shard * SHARD_SLOTS), pa.array(np.full(len(some), shard, np.int32)),
                         pa.array(at[i:i + 512] * STRIDE), pa.array([zlib.crc32(s.tobytes()) for s in some], pa.int64()),
-                        pa.array([s.tobytes() for s in some], pa.binary())],
+                        pa.array([s.tobytes() if with_ids else None for s in some], pa.binary())],
                         names=["slot", "shard", "byte_offset", "ids_crc32", "ids"])
 
     shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("int")
