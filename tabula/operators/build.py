@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,9 @@ SUCCESS = "success"
 FAIL = "fail"
 SKIPPED = "skipped"
 
+# Temporary views belong to the whole session, so builds take turns while theirs are in use.
+_VIEWS = Lock()
+
 
 @dataclass
 class BuildResult:
@@ -120,7 +124,14 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _bind_all(spark: SparkSession, spec: TableSpec, periods: list[dict[str, str]],
-              params: Mapping[str, Any] | None, range_column: str | None = None) -> list[_Load]:
+              params: Mapping[str, Any] | None, range_column: str | None = None,
+              sources: Mapping[str, DataFrame] | None = None) -> list[_Load]:
+    if sources:
+        # A bound template keeps the frames it was analysed with, whatever the names mean later.
+        with _VIEWS:
+            for name, frame in sources.items():
+                frame.createOrReplaceTempView(name)
+            return _bind_all(spark, spec, periods, params, range_column)
     loads = []
     for p in periods:
         ld = _Load(period=p, query_id=query_id(spec.table_name, p))
@@ -196,6 +207,7 @@ def build_table(
     read_paths: Iterable[str] = (),
     previous_report: DataFrame | None = None,
     period_range_column: str | None = None,
+    sources: Mapping[str, DataFrame] | None = None,
 ) -> BuildResult:
     """Build ``spec`` for ``periods`` and return its state and load report.
 
@@ -213,6 +225,9 @@ def build_table(
     Any error on the way, also in the catalog, gives the state ``fail`` and a
     report; the build does not raise once its spec is accepted.
 
+    ``sources`` maps names in the template to the frames they stand for; they
+    become views of the session while the template is analysed.
+
     ``period_range_column`` names an output column (a date or timestamp passed
     through unchanged from a source) that the template already restricts to
     the period's month, for example with ``date_format(ts, 'yyyyMM') = :anomes``;
@@ -235,7 +250,7 @@ def build_table(
         resumed = {r[0] for r in done}
 
     loads = _bind_all(spark, spec, [p for p in plist if query_id(spec.table_name, p) not in resumed], params,
-                      period_range_column)
+                      period_range_column, sources)
     skipped = [_Load(period=p, query_id=query_id(spec.table_name, p), state=SKIPPED)
                for p in plist if query_id(spec.table_name, p) in resumed]
 
@@ -287,7 +302,7 @@ def build_table(
 def _replace(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: bool,
              other_locations: Iterable[str], read_paths: Iterable[str]) -> None:
     """Load the periods into an empty folder and register the table over it."""
-    catalog.guard_location(spec.location, other_locations, read_paths)
+    catalog.guard_location(spec.location, [*other_locations, *spec.nested_locations], read_paths)
     old = catalog.current_location(spark, spec)
     target = catalog.free_location(spark, spec.location)
     target = _write(spec, loads, target, declared, catalog.new_folder(spec.location))
@@ -307,7 +322,7 @@ def _add(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: boo
     spec = spec.with_(location=catalog.current_location(spark, spec))
     if declared:
         catalog.create_table(spark, spec, if_not_exists=True)
-    known = declared or spark.catalog.tableExists(f"{spec.database}.{spec.table_name}")
+    known = declared or spark.catalog.tableExists(spec.qualified_name)
     if not (restart and known):
         _write(spec, loads, spec.location, declared)
         if known:
@@ -379,7 +394,7 @@ def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, per
 
     try:
         if spec.write_mode == "overwrite":
-            catalog.guard_location(spec.location, other_locations, read_paths)
+            catalog.guard_location(spec.location, [*other_locations, *spec.nested_locations], read_paths)
             spec = spec.with_(location=catalog.free_location(spark, spec.location))
         else:
             spec = spec.with_(location=catalog.current_location(spark, spec))

@@ -84,7 +84,7 @@ def delete_location(spark: SparkSession, location: str) -> bool:
 def drop_table(spark: SparkSession, spec: TableSpec, *, other_locations: Iterable[str] = (),
                read_paths: Iterable[str] = ()) -> None:
     """Delete the table's files, then its catalog entry. A missing table is fine."""
-    guard_location(spec.location, other_locations, read_paths)
+    guard_location(spec.location, [*other_locations, *spec.nested_locations], read_paths)
     delete_location(spark, spec.location)
     spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
 
@@ -110,20 +110,29 @@ def free_location(spark: SparkSession, location: str) -> str:
 
 def current_location(spark: SparkSession, spec: TableSpec) -> str:
     """Where the registered table's files lie; the spec's location for a missing table."""
-    if not spark.catalog.tableExists(f"{spec.database}.{spec.table_name}"):
+    if not spark.catalog.tableExists(spec.qualified_name):
         return spec.location
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name}").where("col_name = 'Location'").collect()
     return rows[-1]["data_type"] if rows else spec.location
 
 
-def point_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> None:
-    """Make the table read the partitions written below ``folder`` from there, in place of older ones."""
+def _stored_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> dict[str, tuple[str, str]]:
+    """Partition folders below ``folder``: their SQL clause and location by name (``anomes=202411``)."""
     fs, path = _fs(spark, folder)
-    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "/".join(["*=*"] * len(spec.partition_cols))))
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "/".join(f"{c}=*" for c in spec.partition_cols)))
+    out = {}
     for status in found or []:
         location = status.getPath().toString()
-        pairs = [unquote(part).split("=", 1) for part in location.split("/")[-len(spec.partition_cols):]]
-        part = "PARTITION (" + ", ".join(f"`{k}` = {sql_string(v)}" for k, v in pairs) + ")"
+        parts = location.split("/")[-len(spec.partition_cols):]
+        values = [unquote(part.split("=", 1)[1]) for part in parts]
+        pairs = [f"`{c}` = {'null' if v == '__HIVE_DEFAULT_PARTITION__' else sql_string(v)}" for c, v in zip(spec.partition_cols, values)]
+        out["/".join(parts)] = (f"PARTITION ({', '.join(pairs)})", location)
+    return out
+
+
+def point_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> None:
+    """Make the table read the partitions written below ``folder`` from there, in place of older ones."""
+    for part, location in _stored_partitions(spark, spec, folder).values():
         spark.sql(f"ALTER TABLE {spec.qualified_name} ADD IF NOT EXISTS {part} LOCATION {sql_string(location)}")
         spark.sql(f"ALTER TABLE {spec.qualified_name} {part} SET LOCATION {sql_string(location)}")
     spark.catalog.refreshTable(spec.qualified_name)
@@ -171,9 +180,22 @@ def create_table(spark: SparkSession, spec: TableSpec, columns: StructType | Non
 
 
 def repair_table(spark: SparkSession, spec: TableSpec) -> None:
-    """Register partitions present in storage (adds only). Unpartitioned tables are skipped."""
-    if spec.partition_cols:
-        spark.catalog.recoverPartitions(f"{spec.qualified_name}")
+    """Register partitions present in storage (adds only). Unpartitioned tables are skipped.
+
+    Registered partitions keep their location, which a restart may have moved
+    to another folder; some catalogs would set it back if they were added again.
+    """
+    if not spec.partition_cols:
+        return
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {spec.qualified_name}").collect()}
+    if not known:
+        spark.catalog.recoverPartitions(spec.qualified_name)
+        return
+    new = [f"{part} LOCATION {sql_string(location)}"
+           for name, (part, location) in _stored_partitions(spark, spec, spec.location).items() if name not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {spec.qualified_name} ADD IF NOT EXISTS " + " ".join(new))
+    spark.catalog.refreshTable(spec.qualified_name)
 
 
 def add_partitions(spark: SparkSession, spec: TableSpec, values: Sequence[Mapping[str, str]]) -> None:
@@ -225,7 +247,7 @@ def infer_table(spark: SparkSession, spec: TableSpec, fallback: StructType | Non
 
 def catalog_columns(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The table's columns as the catalog reports them: data columns, then partitions."""
-    cols = spark.catalog.listColumns(f"{spec.database}.{spec.table_name}")
+    cols = spark.catalog.listColumns(spec.qualified_name)
     rows = [
         (i + 1, c.name, c.dataType.lower(), bool(c.isPartition), c.description)
         for i, c in enumerate(sorted(cols, key=lambda c: bool(c.isPartition)))
@@ -236,7 +258,7 @@ def catalog_columns(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def table_comment(spark: SparkSession, spec: TableSpec) -> str | None:
-    return spark.catalog.getTable(f"{spec.database}.{spec.table_name}").description
+    return spark.catalog.getTable(spec.qualified_name).description
 
 
 def registered_partitions(spark: SparkSession, spec: TableSpec) -> list[dict[str, str]]:

@@ -87,9 +87,10 @@ def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> Dat
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in _abt_types().items()))
 
-    rows = snapshot_rows(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"))
-    spine = latest_snapshot(rows.where(F.col("anomes").isin(periods))).select(
-        "contract_id", "anomes", "customer_id", "product", "outstanding", "days_past_due")
+    rows = snapshot_rows(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"),
+                         (min(periods), max(periods)))
+    attributes = ("customer_id", "product", "outstanding", "days_past_due")
+    spine = latest_snapshot(rows.where(F.col("anomes").isin(periods)), attributes).select("contract_id", "anomes", *attributes)
     web_counts = (
         read_built(spark, web_spec).where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "anomes").agg(F.count(F.lit(1)).alias("n_events"))

@@ -73,9 +73,12 @@ def _spec_and_columns(spark: SparkSession, sf_dir: str, spec_id: int):
 
 def sandboxed_spec(spark: SparkSession, sf_dir: str, spec_id: int, sandbox: Sandbox, *,
                    declared: bool = True, **changes) -> TableSpec:
-    """The registry spec with its location and database moved into ``sandbox``."""
+    """The registry spec with its location and database moved into ``sandbox``, as are the locations nested in it."""
     row, ddl, comments = _spec_and_columns(spark, sf_dir, spec_id)
     db = ensure_database(spark, sandbox, row["database_name"])
+    inside = F.startswith(F.col("location"), F.lit(row["location"].rstrip("/") + "/"))
+    nested = read_table(spark, sf_dir, "table_specs").where(inside & (F.col("spec_id") != spec_id)).select("location").collect()
     spec = spec_from_row(row, database=db, location=sandbox.path(row["location"]),
                          columns=ddl if declared else None, column_comments=comments)
+    spec = spec.with_(nested_locations=tuple(sandbox.path(r["location"]) for r in nested))
     return spec.with_(**changes) if changes else spec

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabula.functions.months import add_months_yyyymm, month_index, yyyymm
+from tabula.functions.months import add_months_yyyymm, month_bounds, month_index, yyyymm
 from tabula.functions.risk import dpd_bucket
 from tabula.sources.snapshots import latest_snapshot, snapshot_rows
 from tabula.sources.tables import read_table
@@ -128,13 +128,13 @@ FROM c GROUP BY anomes
 """
 
 
-def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return snapshot_rows(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"))
+def _snapshots(spark: SparkSession, sf_dir: str, months: tuple[str, str] | None = None) -> DataFrame:
+    return snapshot_rows(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"), months)
 
 
-def latest(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+def latest(spark: SparkSession, sf_dir: str, *columns: str, months: tuple[str, str] | None = None) -> DataFrame:
     """Latest snapshot per contract and month, carrying only ``columns`` (all when none are named)."""
-    return latest_snapshot(_snapshots(spark, sf_dir), columns or None)
+    return latest_snapshot(_snapshots(spark, sf_dir, months), columns or None)
 
 
 def union_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,24 +164,19 @@ def delinquency_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def roll_rates(spark: SparkSession, sf_dir: str, first: str = "202401", last: str = "202412") -> DataFrame:
     """Transitions between delinquency buckets from each month to the next, exits included.
 
-    The latest snapshot is joined with itself shifted one month back, on
-    contract and month, so each contract-month meets at most one successor.
+    Each contract's latest snapshots are ordered by month, one row per month,
+    and a row's successor counts only when it is the very next month. Rows
+    without a contract have no successor.
     """
-    snap = latest(spark, sf_dir, "days_past_due").select(
-        "contract_id", "anomes", dpd_bucket(F.col("days_past_due")).alias("bucket")
-    )
-    src = snap.where(F.col("anomes").between(first, last)).select(
-        "contract_id", F.col("anomes").alias("anomes_from"), F.col("bucket").alias("bucket_from")
-    )
-    nxt = snap.select(
-        "contract_id",
-        add_months_yyyymm(F.col("anomes"), -1).alias("anomes_from"),
-        F.col("bucket").alias("bucket_next"),
-    )
-    moved = src.join(nxt, ["contract_id", "anomes_from"], "left")
-    return moved.groupBy(
-        "anomes_from", "bucket_from", F.coalesce("bucket_next", F.lit("exited")).alias("bucket_to")
-    ).agg(F.count(F.lit(1)).alias("n_contracts"))
+    after = month_bounds(last)[1].replace("-", "")[:6]
+    snap = latest(spark, sf_dir, "days_past_due", months=(first, after)).select(
+        "contract_id", "anomes", dpd_bucket(F.col("days_past_due")).alias("bucket"))
+    by_month = Window.partitionBy("contract_id").orderBy("anomes")
+    follows = F.col("contract_id").isNotNull() & (F.lead("anomes").over(by_month) == add_months_yyyymm(F.col("anomes"), 1))
+    moved = snap.withColumn("bucket_to", F.when(follows, F.lead("bucket").over(by_month)).otherwise(F.lit("exited")))
+    return (moved.where(F.col("anomes").between(first, last))
+            .groupBy(F.col("anomes").alias("anomes_from"), F.col("bucket").alias("bucket_from"), "bucket_to")
+            .agg(F.count(F.lit(1)).alias("n_contracts")))
 
 
 def population_flows(spark: SparkSession, sf_dir: str, first: str = "202402", last: str = "202501") -> DataFrame:
@@ -224,8 +219,7 @@ def population_asof(spark: SparkSession, sf_dir: str, instant: str = "2025-01-15
 
 def customers_multi_contract(spark: SparkSession, sf_dir: str, month: str = "202501") -> DataFrame:
     """Customers with at least two contracts in ``month`` and their total outstanding."""
-    snap = latest(spark, sf_dir, "customer_id", "outstanding").where(
-        (F.col("anomes") == month) & F.col("customer_id").isNotNull())
+    snap = latest(spark, sf_dir, "customer_id", "outstanding", months=(month, month)).where(F.col("customer_id").isNotNull())
     return (
         snap.groupBy("customer_id")
         .agg(F.count_distinct("contract_id").alias("n_contracts"), F.sum("outstanding").alias("outstanding_total"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabula.functions.months import in_months
 from tabula.operators import catalog
 from tabula.operators.build import build_table
 from tabula.operators.build import read_table as read_built
@@ -20,7 +21,7 @@ from tabula.plans.common import (
     sandboxed_spec,
 )
 from tabula.session import Sandbox, new_sandbox
-from tabula.sources.tables import read_table, register_views, table_path
+from tabula.sources.tables import named_tables, read_table, table_path
 
 BUILD_WEB_MONTHLY_TABLE_SQL = """
 SELECT user_pseudo_id, customer_id, event_name, event_ts, strftime(event_ts, '%Y%m') AS anomes
@@ -72,26 +73,28 @@ def _checked(result) -> None:
 
 def build_web_monthly(spark: SparkSession, sf_dir: str, sandbox: Sandbox, periods=STANDARD_PERIODS):
     spec = sandboxed_spec(spark, sf_dir, WEB_MONTHLY, sandbox)
-    register_views(spark, sf_dir, ["web_events"])
     result = build_table(spark, spec, periods,
                          missing_sources=_dated_readiness(spark, sf_dir, "web_events", "event_ts", periods),
-                         read_paths=[table_path(sf_dir, "web_events")], period_range_column="event_ts")
+                         read_paths=[table_path(sf_dir, "web_events")], period_range_column="event_ts",
+                         sources=named_tables(spark, sf_dir, ["web_events"]))
     return spec, result
 
 
 def build_payments_monthly(spark: SparkSession, sf_dir: str, sandbox: Sandbox, periods=STANDARD_PERIODS):
     spec = sandboxed_spec(spark, sf_dir, PAYMENTS_MONTHLY, sandbox)
-    register_views(spark, sf_dir, ["installment_payments"])
+    # The template formats each due date as a month, which no scan can use; a range of dates can be.
+    due = read_table(spark, sf_dir, "installment_payments").where(in_months(F.col("due_date"), periods))
     result = build_table(spark, spec, periods,
                          missing_sources=_dated_readiness(spark, sf_dir, "installment_payments", "due_date", periods),
-                         read_paths=[table_path(sf_dir, "installment_payments")])
+                         read_paths=[table_path(sf_dir, "installment_payments")],
+                         sources={"installment_payments": due})
     return spec, result
 
 
 def build_borrower_profile(spark: SparkSession, sf_dir: str, sandbox: Sandbox):
     spec = sandboxed_spec(spark, sf_dir, BORROWER_PROFILE, sandbox)
-    register_views(spark, sf_dir, ["borrowers"])
-    result = build_table(spark, spec, (), read_paths=[table_path(sf_dir, "borrowers")])
+    result = build_table(spark, spec, (), read_paths=[table_path(sf_dir, "borrowers")],
+                         sources=named_tables(spark, sf_dir, ["borrowers"]))
     return spec, result
 
 
@@ -120,8 +123,8 @@ def load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-period outcome of loading a table whose template fails for one month."""
     sandbox = new_sandbox(spark, "load-report")
     spec = sandboxed_spec(spark, sf_dir, PAYMENTS_FAILING, sandbox)
-    register_views(spark, sf_dir, ["installment_payments"])
-    result = build_table(spark, spec, STANDARD_PERIODS, read_paths=[table_path(sf_dir, "installment_payments")])
+    result = build_table(spark, spec, STANDARD_PERIODS, read_paths=[table_path(sf_dir, "installment_payments")],
+                         sources=named_tables(spark, sf_dir, ["installment_payments"]))
     return result.report
 
 

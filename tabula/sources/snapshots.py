@@ -71,8 +71,16 @@ def layout9_rows(l9: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rows(l7: DataFrame, l9: DataFrame) -> DataFrame:
-    """Every row of both layouts, once each, tagged with its source layout."""
+def snapshot_rows(l7: DataFrame, l9: DataFrame, months: tuple[str, str] | None = None) -> DataFrame:
+    """Every row of both layouts, once each, tagged with its source layout.
+
+    ``months`` (first and last) limits them to a range, tested on each layout's
+    own month column so that both scans can skip the rest.
+    """
+    if months:
+        first, last = months
+        l7 = l7.where(F.col("ref_month").between(int(first), int(last)))
+        l9 = l9.where(F.col("anomes").between(first, last))
     return layout7_rows(l7).unionByName(layout9_rows(l9))
 
 

@@ -22,6 +22,11 @@ def register_views(spark: SparkSession, base_dir: str, names: Iterable[str]) ->
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
 
 
+def named_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables by name, as a build takes the sources of its template."""
+    return {name: read_table(spark, base_dir, name) for name in names}
+
+
 def unique_by(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
 

@@ -29,6 +29,9 @@ class TableSpec:
     from the written files); ``partition_types`` is the DDL of the partition
     columns, whose names are ``partition_cols``. ``compression`` ``None`` means
     uncompressed. ``column_comments`` maps column names to descriptions.
+    ``catalog`` names the catalog of the database, the session's current one if
+    ``None``. ``nested_locations`` are other tables' locations below this one;
+    with any, the table is neither replaced nor dropped.
     """
 
     table_name: str
@@ -45,10 +48,13 @@ class TableSpec:
     column_comments: Mapping[str, str | None] = field(default_factory=dict)
     table_id: str | None = None
     depends_on: tuple[str, ...] = ()
+    catalog: str | None = None
+    nested_locations: tuple[str, ...] = ()
 
     @property
     def qualified_name(self) -> str:
-        return f"`{self.database}`.`{self.table_name}`"
+        parts = (self.catalog, self.database, self.table_name)
+        return ".".join(f"`{p}`" for p in parts if p is not None)
 
     def partition_schema(self) -> StructType:
         if not self.partition_cols:

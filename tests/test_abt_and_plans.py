@@ -47,6 +47,13 @@ def test_month_filters_reach_the_parquet_scan(spark, sf01):
     assert "PushedFilters" in plan and "In(anomes" in plan
 
 
+def test_month_ranges_reach_both_layouts(spark, sf01):
+    for job, first in ((portfolio.roll_rates, "202401"), (portfolio.customers_multi_contract, "202501")):
+        plan = _plan(job(spark, sf01))
+        assert f"GreaterThanOrEqual(ref_month,{first})" in plan or f"EqualTo(ref_month,{first})" in plan
+        assert f"GreaterThanOrEqual(anomes,{first})" in plan or f"EqualTo(anomes,{first})" in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf01):
     plan = _plan(portfolio.delinquency_buckets(spark, sf01))
     assert "remarks" not in plan and "channel" not in plan

@@ -303,3 +303,33 @@ def test_many_locations_match_in_batch_and_nested_ones_win(spark):
     keys = spark.createDataFrame([("/lake/t7/a",), ("/lake/t7/in/b",), ("/lake/t399/x/y",), ("/lake/other/z",)], "object_key string")
     assert {r["object_key"]: (r["table_name"], r["rest"]) for r in owned_objects(keys, specs).collect()} == {
         "/lake/t7/a": ("t7", "a"), "/lake/t7/in/b": ("inner", "b"), "/lake/t399/x/y": ("t399", "x/y")}
+
+
+def test_a_table_that_holds_other_tables_is_not_replaced(spark, sf01):
+    """Entry 1016 of the registry lies above the folders of the other tables."""
+    from tabula.plans.common import sandboxed_spec
+
+    spec = sandboxed_spec(spark, sf01, 1016, new_sandbox(spark, "parent"), columns="x int", partition_cols=(), partition_types=None)
+    result = build_table(spark, spec)
+    assert result.state == "fail" and "contains the table location" in result.report.first()["error"]
+
+
+def test_a_table_in_a_named_catalog(spark, sf01):
+    spec = _spec(spark, sf01, "named-catalog", catalog="spark_catalog")
+    for months in (["202411"], ["202411", "202412"]):
+        result = population.run_population_build(spark, sf01, spec, months)
+        assert result.state == "success", result.report.collect()
+        assert read_table(spark, spec).select("anomes").distinct().count() == len(months)
+    assert spec.qualified_name.startswith("`spark_catalog`.")
+    assert len(catalog.registered_partitions(spark, spec)) == 2 and catalog.catalog_columns(spark, spec).count() > 0
+
+
+def test_builds_read_their_own_sources_whatever_the_session_views_hold(spark):
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, "sources")
+    db = ensure_database(spark, box, "t")
+    for name, value in (("a", 1), ("b", 2)):
+        spec = TableSpec(name, db, box.path(name), "SELECT v FROM own_rows", columns="v int")
+        assert build_table(spark, spec, sources={"own_rows": spark.createDataFrame([(value,)], "v int")}).state == "success"
+        assert [r["v"] for r in read_table(spark, spec).collect()] == [value]
