@@ -59,7 +59,8 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of the fixed formats, sorted; kinds may overlap each other."""
     spans = [(s, 0, e) for s, e in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

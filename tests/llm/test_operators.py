@@ -132,7 +132,8 @@ def test_benchmark_passages(spark, docs, nothing):
 
 # Made-up identifiers in reserved or invalid ranges.
 PERSONAL = ["write to a.b@mail.example.com, or x@y and z@w.org.", "at 10.0.0.1 not 999.1.1.1 nor 1.2.3", "card 4111 1111 1111 1111 or 4111111111111112",
-            "call +1 (555) 010-9999 now", None, "", "1" * 3000, "a" * 3000 + "@", "+" * 50 + "1" * 10]
+            "call +1 (555) 010-9999 now", None, "", "1" * 3000, "a" * 3000 + "@", "+" * 50 + "1" * 10,
+            "0" * 5000 + "1.2.3.04"]
 
 
 def test_fixed_formats_match_the_plain_patterns():
@@ -140,7 +141,7 @@ def test_fixed_formats_match_the_plain_patterns():
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
     def holds(kind, text):
         digits = re.sub(r"\D", "", text)
-        return [True, kind == 1 and all(int(p) <= 255 for p in text.split(".")),
+        return [True, kind == 1 and all(int(p.lstrip("0") or 0) <= 255 for p in text.split(".")),
                 12 <= len(digits) <= 19 and personal_data._luhn(digits), 9 <= len(digits) <= 15][kind]
     for text in filter(None, PERSONAL):
         expected = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if holds(k, m[0]))
