@@ -84,6 +84,21 @@ def refuse_nested_for_csv(df: DataFrame) -> None:
         raise ValueError(f"CSV cannot hold nested columns: {', '.join(nested)}")
 
 
+def _in_text(df: DataFrame, pattern: str, replacement: str, leave: Sequence[str] = ()) -> DataFrame:
+    return df.withColumns({f.name: F.regexp_replace(f.name, pattern, replacement)
+                           for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in leave})
+
+
+def escape_null_markers(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make every text differ from the CSV null marker: ``\\N``, also after further backslashes, gets one more."""
+    return _in_text(df, r"^(\\+N)\z", r"\\$1", partition_by)
+
+
+def unescape_null_markers(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Undo :func:`escape_null_markers` after reading."""
+    return _in_text(df, r"^\\(\\+N)\z", "$1", partition_by)
+
+
 def csv_marker_guard(df: DataFrame) -> tuple[DataFrame, Observation | None]:
     """Count text values equal to the CSV null marker while the write runs.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,72 +137,66 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _closure(edges: DataFrame) -> DataFrame:
-    """Transitive closure of ``(a, b)`` pairs by doubling: each round composes the relation with itself."""
-    reach = edges
-    n = reach.count()
+def build_levels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Peel a dependency graph level by level.
+
+    ``edges`` has a row (``a``, ``b``) for each provider ``b`` that ``a`` needs,
+    with a null ``b`` where nothing provides it. Every round drops the edges
+    whose provider waits for nothing any more. Returns the level (``a``,
+    ``level``) of everything that has dependencies, and the edges that never
+    go: those of specs on or behind a cycle or a missing provider. Work grows
+    with the edges left, rounds with the depth of the graph.
+    """
+    left, rounds = _cut(edges.distinct()), []
+    n = left.count()
     while True:
-        step = reach.alias("r").join(reach.alias("s"), F.col("r.b") == F.col("s.a")).select(
-            F.col("r.a").alias("a"), F.col("s.b").alias("b"))
-        grown = _cut(reach.unionByName(step).distinct())
-        m = grown.count()
-        reach = grown
+        waiting = left.select("a").distinct()
+        rounds.append(waiting)
+        left = _cut(left.where("b is null").unionByName(left.join(waiting.withColumnRenamed("a", "b"), "b", "left_semi")))
+        m = left.count()
         if m == n:
-            return reach
+            # A spec's level is the number of rounds it waited.
+            return reduce(DataFrame.unionByName, rounds).groupBy("a").agg(F.count(F.lit(1)).alias("level")), left
         n = m
 
 
-def _longest_paths(edges: DataFrame) -> DataFrame:
-    """Longest path length ``d`` for every connected pair ``(a, b)`` of an acyclic edge set, by doubling."""
-    dist = edges.withColumn("d", F.lit(1))
-    before = dist.agg(F.count(F.lit(1)), F.sum("d")).first()
-    while True:
-        step = dist.alias("r").join(dist.alias("s"), F.col("r.b") == F.col("s.a")).select(
-            F.col("r.a").alias("a"), F.col("s.b").alias("b"), (F.col("r.d") + F.col("s.d")).alias("d"))
-        grown = _cut(dist.unionByName(step).groupBy("a", "b").agg(F.max("d").alias("d")))
-        after = grown.agg(F.count(F.lit(1)), F.sum("d")).first()
-        dist = grown
-        if tuple(after) == tuple(before):
-            return dist
-        before = after
+def _behind_missing(stuck: DataFrame) -> DataFrame:
+    """Specs (``a``) among the stuck edges that need a missing provider, directly or through others."""
+    found = _cut(stuck.where("b is null").select("a").distinct())
+    n = found.count()
+    while n:
+        more = stuck.join(found.withColumnRenamed("a", "b"), "b", "left_semi").select("a")
+        found = _cut(found.unionByName(more).distinct())
+        m = found.count()
+        if m == n:
+            break
+        n = m
+    return found
 
 
 def spec_build_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build levels from declared dependencies; specs on or behind a cycle or a missing table flagged.
 
-    The transitive closure of the depends-on relation gives cycles (a spec
-    reaching itself) and inherited problems; on the remaining acyclic part the
-    longest path below each spec is its level. Both are computed by doubling
-    (composing the relation with itself), so the number of rounds grows with
-    the logarithm of the dependency depth; each round is checkpointed in the
-    shared folder so that the lineage stays short.
+    Specs whose dependencies are all placed are placed next, so a spec's level
+    is one above its highest dependency. What can never be placed needs a
+    missing table or else a cycle. Each round is checkpointed in the shared
+    folder so that the lineage stays short.
     """
     specs = read_table(spark, sf_dir, "table_specs").select("spec_id", "table_name", "table_id", "depends_on")
     deps = specs.select(F.col("spec_id").alias("a"), F.explode(F.array_distinct("depends_on")).alias("dep"))
     providers = specs.select(F.col("table_id").alias("dep"), F.col("spec_id").alias("b"))
-    edges = _cut(deps.join(providers, "dep").select("a", "b").distinct())
-    direct_missing = deps.join(providers, "dep", "left_anti").select("a").distinct()
-
-    reach = _closure(edges)
-    on_cycle = reach.where(F.col("a") == F.col("b")).select("a").distinct()
-    missing = direct_missing.unionByName(
-        reach.join(direct_missing.withColumnRenamed("a", "b"), "b", "left_semi").select("a")).distinct()
-    cyclic = on_cycle.unionByName(
-        reach.join(on_cycle.withColumnRenamed("a", "b"), "b", "left_semi").select("a")).distinct()
-
-    status = (
-        specs.select(F.col("spec_id").alias("a"), "table_name")
+    levels, stuck = build_levels(deps.join(providers, "dep", "left").select("a", "b"))
+    missing = _behind_missing(stuck)
+    status = F.when(F.col("_m"), "missing").when(F.col("_s"), "cycle").otherwise("ok")
+    return (
+        specs.withColumnRenamed("spec_id", "a")
         .join(missing.withColumn("_m", F.lit(True)), "a", "left")
-        .join(cyclic.withColumn("_c", F.lit(True)), "a", "left")
-        .select("a", "table_name",
-                F.when(F.col("_m"), "missing").when(F.col("_c"), "cycle").otherwise("ok").alias("status"))
+        .join(stuck.select("a").distinct().withColumn("_s", F.lit(True)), "a", "left")
+        .join(levels, "a", "left")
+        .withColumn("status", status)
+        .select(F.col("a").alias("spec_id"), "table_name",
+                F.when(F.col("status") == "ok", F.coalesce("level", F.lit(0))).cast("int").alias("level"), "status")
     )
-    ok = status.where(F.col("status") == "ok").select("a")
-    ok_edges = edges.join(ok, "a", "left_semi")
-    levels = _longest_paths(ok_edges).groupBy("a").agg(F.max("d").alias("level"))
-    return status.join(levels, "a", "left").select(
-        F.col("a").alias("spec_id"), "table_name",
-        F.when(F.col("status") == "ok", F.coalesce("level", F.lit(0))).cast("int").alias("level"), "status")
 
 
 def _valid_type(type_text: str | None) -> bool:

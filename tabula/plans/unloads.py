@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.months import in_month
 from tabula.operators.build import backfill
-from tabula.operators.sinks import read_back, unload
+from tabula.operators.sinks import escape_null_markers, read_back, unescape_null_markers, unload
 from tabula.plans.common import POPULATION, STANDARD_PERIODS, in_parallel, registry_row
 from tabula.plans.population import POPULATION_SQL, SOURCES
 from tabula.session import new_sandbox
@@ -81,8 +81,8 @@ def unload_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "contract_layout9").where(F.col("anomes").isin(STANDARD_PERIODS)).select(
         "contract_id", "client_id", "contract_status", "remarks", "extracted_at", "anomes")
     path = new_sandbox(spark, "unload-csv").path("contracts")
-    unload(rows, path, "csv", None, ["anomes"])
-    return read_back(spark, path, "csv", cols)
+    unload(escape_null_markers(rows, ["anomes"]), path, "csv", None, ["anomes"])
+    return unescape_null_markers(read_back(spark, path, "csv", cols), ["anomes"])
 
 
 def unload_json(spark: SparkSession, sf_dir: str, month: str = "202501") -> DataFrame:

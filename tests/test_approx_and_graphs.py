@@ -168,16 +168,22 @@ def test_components_of_a_long_chain(spark):
     assert labels == {c: 0 for c in range(n + 1)}
 
 
-def test_doubling_closure_and_longest_paths_on_a_chain(spark):
-    from tabula.plans.registry import _closure, _longest_paths
-
-    # Made-up dependency chain for the test: 0 -> 1 -> ... -> 12, plus a shortcut 0 -> 12.
-    rows = [(i, i + 1) for i in range(12)] + [(0, 12)]
-    edges = spark.createDataFrame(rows, "a bigint, b bigint")
-    pairs = {(r["a"], r["b"]) for r in _closure(edges).collect()}
-    assert pairs == {(i, j) for i in range(13) for j in range(i + 1, 13)}
-    longest = {(r["a"], r["b"]): r["d"] for r in _longest_paths(edges).collect()}
-    assert longest[(0, 12)] == 12 and longest[(3, 7)] == 4
+def test_levels_of_a_chain_with_a_shortcut_a_cycle_and_a_missing_provider(spark):
+    # Made-up dependencies for the test: 0 -> 1 -> ... -> 12 and 0 -> 12; 20 and 21 need each other, 22 needs 20; 30 lacks one.
+    rows = [(i, i + 1) for i in range(12)] + [(0, 12), (20, 21), (21, 20), (22, 20), (30, None), (31, 30), (31, 12)]
+    levels, stuck = registry.build_levels(spark.createDataFrame(rows, "a bigint, b bigint"))
+    found = {r["a"]: r["level"] for r in levels.collect()}
+    assert {a: n for a, n in found.items() if a < 20} == {i: 12 - i for i in range(12)}
+    assert {(r["a"], r["b"]) for r in stuck.collect()} == {(20, 21), (21, 20), (22, 20), (30, None), (31, 30)}
+    assert {r["a"] for r in registry._behind_missing(stuck).collect()} == {30, 31}
+
+
+def test_frequent_keys_join_like_any_other(spark):
+    rows = spark.createDataFrame([(i, 0 if i % 3 else i) for i in range(3000)], "c int, label int")
+    lookup = spark.createDataFrame([(i, -i) for i in range(1, 3000, 2)] + [(0, 7)], "label int, other int")
+    joined = web.join_frequent_apart(rows, lookup, "label", 3000)
+    assert sorted(map(tuple, joined.select("c", "label", "other").collect())) == sorted(
+        map(tuple, rows.join(lookup, "label").select("c", "label", "other").collect()))
 
 
 def _brute_sessions(hits, gap_us):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabula.operators.sinks import read_back, unload
+from tabula.operators.sinks import escape_null_markers, read_back, unescape_null_markers, unload
 from tabula.session import new_sandbox
 
 SCHEMA = "id bigint, v string, ts timestamp_ntz, anomes string"
@@ -41,6 +41,16 @@ def test_csv_refuses_nested_and_marker_values(spark):
         unload(marker, new_sandbox(spark, "marker").path("x"), "csv", None)
 
 
+def test_escaped_null_markers_read_back_exactly(spark):
+    # Made-up texts for the test: the null marker itself, longer and near forms of it, empty text and null.
+    texts = ["\\N", "\\\\N", "\\\\\\N", "\\N\n", "x\\N", "N", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, v string")
+    path = new_sandbox(spark, "escaped").path("x")
+    unload(escape_null_markers(df), path, "csv", None)
+    back = unescape_null_markers(read_back(spark, path, "csv", df.schema))
+    assert [r["v"] for r in back.orderBy("id").collect()] == texts
+
+
 def test_parquet_bzip2_is_refused_before_writing(spark):
     df = _awkward(spark)
     with pytest.raises(ValueError):
