@@ -2,46 +2,80 @@
 
 Documents gather in shards of bounded size. A shard has an inverted BM25 index
 over token ids: the most telling tokens of a seed document retrieve the unused
-documents nearest to it, and these fill the rest of its sequence. Shards follow
-the partitions of the input, so nothing is shuffled.
+documents nearest to it, and these fill the rest of its sequence. How telling a
+token is depends on all documents, wherever they are. Shards are ranges of the
+documents sorted by their telling tokens, the most widespread of these first, so
+related documents meet in a shard and a frequent token is split by the next one.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabula.llm.common import text_slices
+from tabula.llm.common import stored, text_slices
 from tabula.llm.encoders import WordEncoder, encoder
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-# A shard is packed once it holds this many tokens.
+# Tokens of a shard on average.
 SHARD_TOKENS = 1 << 20
 # Tokens of the seed that query the index.
 QUERY_TERMS = 12
+# Tokens by which documents are sorted, and documents sampled per shard to find where it begins.
+SORT_TERMS, SAMPLED = 6, 50
 K1, B = 1.2, 0.75
 
 SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+class Corpus:
+    """What BM25 needs to know of all documents: in how many each token occurs, and their mean length."""
+
+    def __init__(self, found: np.ndarray, mean: float):
+        n = found[END_OF_TEXT]  # every document ends so
+        self._idf, self._mean = np.log(1 + (n - found + 0.5) / (found + 0.5)), mean
+        self._telling = (found > 1) & (2 * found <= n)  # a token of most documents tells none apart
+        self._rank = np.empty(len(found), ">u4")
+        self._rank[np.argsort(-found, kind="stable")] = np.arange(len(found))
+
+    def postings(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct tokens of every document as (document, token, BM25 weight), sorted."""
+        doc, term, times = _counted(texts)
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        return doc, term, self._idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[doc] / self._mean))
+
+    def places(self, texts: list[np.ndarray]) -> list[bytes]:
+        """Sort keys that bring documents with the same telling tokens together."""
+        doc, term, weight = self.postings(texts)
+        used = self._telling[term]
+        doc, term, weight = doc[used], term[used], weight[used]
+        order = np.lexsort((-weight, doc))
+        first = np.searchsorted(doc, np.arange(len(texts) + 1))
+        rank = self._rank[term[order]]
+        return [np.sort(rank[a:min(b, a + QUERY_TERMS)])[:SORT_TERMS].tobytes() for a, b in zip(first[:-1], first[1:])]
+
+
+def _counted(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens of every document and how often each occurs there."""
+    doc = np.repeat(np.arange(len(texts), dtype=np.uint64), list(map(len, texts)))
+    pairs, times = np.unique(doc << np.uint64(32) | np.concatenate(texts).astype(np.uint64), return_counts=True)
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), times
+
+
 class _Index:
     """BM25 postings of a shard: for each token the documents with it and its weight there."""
 
-    def __init__(self, texts: list[np.ndarray]):
+    def __init__(self, texts: list[np.ndarray], corpus: Corpus):
         self.n = len(texts)
-        size = np.fromiter(map(len, texts), np.int64, self.n)
-        doc = np.repeat(np.arange(self.n, dtype=np.uint64), size)
-        pairs, times = np.unique(doc << np.uint64(32) | np.concatenate(texts).astype(np.uint64), return_counts=True)
-        doc, term = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        doc, term, weight = corpus.postings(texts)
         found = np.bincount(term)
-        idf = np.log(1 + (self.n - found + 0.5) / (found + 0.5))
-        weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[doc] / size.mean()))
         self._terms, self._weights = term, np.where(found[term] > 1, weight, 0)  # a token of one document finds no other
         self._first = np.searchsorted(doc, np.arange(self.n + 1))
         order = np.argsort(term, kind="stable")
@@ -59,13 +93,13 @@ class _Index:
         return np.argsort(-score, kind="stable")
 
 
-def pack(texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
+def pack(texts: list[np.ndarray], corpus: Corpus) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once.
 
     All sequences are full, but for the last tokens of the shard: those fill
     sequences whose lengths are powers of two, so that none needs padding.
     """
-    index = _Index(texts)
+    index = _Index(texts, corpus)
     left = np.fromiter(map(len, texts), np.int64, len(texts))
     size = left.copy()
     pieces, number = [], count()
@@ -103,6 +137,12 @@ def pack(texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
     return pieces
 
 
+def _texts(batches):
+    """Arrow batches in parts, each with the token ids of its last column."""
+    for part, texts in text_slices(batches):
+        yield part, [np.frombuffer(t, "<u4") for t in texts]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece of a document in a training sequence.
 
@@ -113,33 +153,64 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def run(batches):
+    def encoded(batches):
         encode = encoder(WordEncoder, tokenizer).encode
-        first = TaskContext.get().partitionId() << 40
-        keys, texts, tokens, key_type = [], [], 0, None
-
-        def rows():
-            nonlocal first
-            pieces = np.array(pack(texts), np.int64)
-            doc, start, length, sequence, offset = pieces.T
-            crc = [zlib.crc32(texts[d][s:s + n].tobytes()) for d, s, n in zip(doc, start, length)]
-            result = pa.RecordBatch.from_arrays(
-                [pa.array([keys[d] for d in doc], key_type), *map(pa.array, (
-                    start, length, np.array(crc, np.int64), np.array([len(texts[d]) for d in doc]), sequence + first, offset))],
-                names=[key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-            first += int(sequence.max()) + 1
-            return result
-
         for part, bodies in text_slices(batches):
-            key_type = part.column(0).type
-            for name, body in zip(part.column(0).to_pylist(), bodies):
-                keys.append(name)
-                texts.append(np.append(encode(body), np.uint32(END_OF_TEXT)).astype("<u4"))
-                tokens += len(texts[-1])
-                if tokens >= SHARD_TOKENS:
-                    yield rows()
-                    keys, texts, tokens = [], [], 0
-        if texts:
-            yield rows()
-
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {SCHEMA}")
+            ids = [np.append(encode(body), np.uint32(END_OF_TEXT)).astype("<u4").tobytes() for body in bodies]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[key, "_ids"])
+
+    def seen(batches):
+        found = np.zeros((2, 0), np.int64)
+        for _, texts in _texts(batches):
+            _, term, times = _counted(texts)
+            new = np.array([np.bincount(term), np.bincount(term, times)], np.int64)
+            size = max(found.shape[1], new.shape[1])
+            found = sum(np.pad(x, ((0, 0), (0, size - x.shape[1]))) for x in (found, new))
+        used = np.flatnonzero(found[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, found[:, used])], names=["term", "found", "times"])
+
+    tokens = stored(docs.select(key, text).mapInArrow(encoded, f"`{key}` {kind}, _ids binary")
+                    .withColumn("_row", F.monotonically_increasing_id()).select(key, "_row", "_ids"), "tokens")
+    terms = (tokens.select("_ids").mapInArrow(seen, "term long, found long, times long")
+             .groupBy("term").agg(F.sum("found").alias("found"), F.sum("times").alias("times")).toPandas())
+    found = np.zeros(max(terms.term.max() + 1, END_OF_TEXT + 1) if len(terms) else END_OF_TEXT + 1, np.int64)
+    found[terms.term.to_numpy(np.int64)] = terms.found
+    n, total = int(found[END_OF_TEXT]), int(terms.times.sum())
+    corpus, shards = Corpus(found, total / max(n, 1)), max(1, round(total / SHARD_TOKENS))
+
+    def places(part, texts):
+        # The row's number tells equal documents apart, so that many copies fill several shards.
+        return [place + row.to_bytes(8) for place, row in zip(corpus.places(texts), part.column("_row").to_pylist())]
+
+    def sampled(batches):
+        for part, texts in _texts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(places(part, texts), pa.binary()), pa.array(list(map(len, texts)), pa.int64())],
+                                             names=["place", "size"])
+
+    borders = []
+    if shards > 1:
+        some = (tokens.sample(min(1.0, SAMPLED * shards / n), seed=1).select("_row", "_ids")
+                .mapInArrow(sampled, "place binary, size long").toPandas().sort_values("place"))
+        share = some["size"].cumsum() / some["size"].sum()
+        borders = [bytes(some["place"].iloc[i]) for i in np.searchsorted(share, np.arange(1, shards) / shards)] if len(some) else []
+
+    def dealt(batches):
+        for part, texts in _texts(batches):
+            place = places(part, texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bisect(borders, p) for p in place], pa.int64()), pa.array(place, pa.binary()), part.column(0), part.column(2)],
+                names=["_shard", "_place", key, "_ids"])
+
+    def packed(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("_place")
+        texts = [np.frombuffer(t, "<u4") for t in shard.column("_ids").to_pylist()]
+        doc, start, length, sequence, offset = np.array(pack(texts, corpus), np.int64).T
+        crc = [zlib.crc32(texts[d][s:s + n]) for d, s, n in zip(doc, start, length)]
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        first = shard.column("_shard")[0].as_py() << 40
+        return pa.table([shard.column(key).take(pa.array(doc)), *map(pa.array, (
+            start, length, np.array(crc, np.int64), size[doc], sequence + first, offset))],
+            names=[key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
+    return (tokens.mapInArrow(dealt, f"_shard long, _place binary, `{key}` {kind}, _ids binary")
+            .groupBy("_shard").applyInArrow(packed, f"`{key}` {kind}, {SCHEMA}"))

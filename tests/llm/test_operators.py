@@ -176,6 +176,23 @@ def test_packing_places_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packing_brings_related_documents_together(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    # Made-up documents of twenty topics in turn: related ones are never neighbours in the table.
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 6_000)
+    vocabulary = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).get_vocab()
+    whole = sorted(w[:-4] for w in vocabulary if w.endswith("</w>") and w[:-4].isascii() and w[:-4].isalpha() and len(w) > 11)
+    topics = np.array(whole[:160 * 20:20]).reshape(20, 8)
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join([*rng.choice(topics[i % 20], 60), *rng.choice(WORDS, 60)])) for i in range(400)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+                                    tokenizer_file("word_bpe_49k.json")).toPandas()
+    assert pieces.sequence_id.floordiv(1 << 40).nunique() > 5
+    same = [(own.doc_id % 20 == own.doc_id.iloc[0] % 20).mean() for _, own in pieces.sort_values("offset").groupby("sequence_id") if len(own) > 3]
+    assert np.mean(same) > 0.6
+
+
 def test_cached_tokenizers_equal_the_plain_ones():
     from tokenizers import Tokenizer
 
