@@ -3,14 +3,16 @@
 Addresses, card and phone numbers in known formats are the seeds. The two words
 before a seed are a lexical pattern. Patterns and the values that follow them
 form a graph, scored in rounds: a pattern is as good as the values it leads to,
-over all its occurrences, and a value as good as its best pattern. Values of
-unknown format after trusted patterns are reported as further identifiers.
+over all its occurrences, and a value as good as its best pattern. Whatever else
+follows a trusted pattern is reported as a further identifier: a word with all
+the groups of a number it begins, unless it is a word that mostly stands elsewhere.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERED = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+")
+_DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# A word that is or ends in a group of digits, and a further group of the same number.
+_GROUP = r"[0-9]++(?:[()/.+-]++[0-9]++)*+\)?"
+_NUMBER = re.compile(rf"[^\x20\x09-\x0D0-9]*+{_GROUP}")
+_MORE = re.compile(rf"[\x20\t\xA0]?(?:[-/\u2013][\x20\t\xA0]?)?[(+]*+{_GROUP}(?![^\x20\x09-\x0D.,;:!?\"')])")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
 
@@ -82,48 +89,97 @@ def _before(text: str, at: int) -> str | None:
         reach *= 4
 
 
-def _scan(texts: list[str]) -> tuple[list, list]:
-    """Fixed-format spans of each text, and every seed or other numbered word with its pattern."""
-    fixed, near = [], []
+def _scan(texts: list[str]) -> list[list[tuple[str, int | None, str]]]:
+    """Every seed and other numbered word of each text, as (pattern, kind, value)."""
+    near = []
     for text in texts:
         spans = fixed_formats(text)
-        values = [{"pattern": p, "kind": k, "value": text[s:e], "start": s, "end": e}
-                  for s, k, e in spans if (p := _before(text, s))]
+        values = [(p, k, text[s:e]) for s, k, e in spans if (p := _before(text, s))]
         free = 0
         for m in _NUMBERED.finditer(text):
             while free < len(spans) and spans[free][2] <= m.start():
                 free += 1
             if all(s >= m.end() or e <= m.start() for s, _, e in spans[free:free + 8]) and (p := _before(text, m.start())):
-                values.append({"pattern": p, "kind": None, "value": m[0], "start": m.start(), "end": m.end()})
-        fixed.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
+                values.append((p, None, m[0]))
         near.append(values)
-    return fixed, near
+    return near
+
+
+def _follower(text: str, at: int) -> tuple[int, int] | None:
+    """Where the value that begins with the next word from ``at`` starts and ends."""
+    word = _WORD.search(text, at)
+    if not word:
+        return None
+    end = word.start() + len(word[0].rstrip(".,;:!?\"'"))
+    if _NUMBER.fullmatch(text, word.start(), end):
+        while more := _MORE.match(text, end):
+            end = more.end()
+    return (word.start(), end) if end > word.start() else None
+
+
+def _after(text: str, patterns: dict[str, int], fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans of the values after these patterns, without those that a fixed format already has."""
+    found, last, free = [], None, 0
+    for word in _WORD.finditer(text):
+        kind = patterns.get(f"{last} {word[0]}".lower()) if last else None
+        last = word[0]
+        if kind is None or not (span := _follower(text, word.end())):
+            continue
+        start, end = span
+        while free < len(fixed) and fixed[free][2] <= start:
+            free += 1
+        # A format that begins inside a word, as after an accented letter, has only a part of the value.
+        if all(s >= end or e <= start or s > start and text[s - 1].isalnum() for s, _, e in fixed[free:free + 8]):
+            found.append((start, kind, end))
+    return found
+
+
+def _ordinary(docs: DataFrame, text: str, patterns: dict[str, int]) -> frozenset[str]:
+    """Words without digits that follow the patterns but mostly stand elsewhere."""
+    def run(batches):
+        after = Counter()
+        for _, texts in text_slices(batches):
+            for body in (t.decode("utf-8", "replace") for t in texts):
+                after.update(v.lower() for s, _, e in _after(body, patterns, []) if not _DIGIT.search(v := body[s:e]))
+        yield pa.RecordBatch.from_arrays([pa.array(after.keys(), pa.string()), pa.array(after.values(), pa.int64())], names=["term", "n"])
+
+    after = stored(docs.select(text).mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")), "followers")
+    total = _occurrences(docs, text, frozenset(r["term"] for r in after.select("term").toLocalIterator()), 1)
+    return frozenset(r["term"] for r in after.join(total, "term").where(F.col("n") < MIN_CONFIDENCE * F.col("total")).select("term").collect())
+
+
+def _occurrences(docs: DataFrame, text: str, wanted: frozenset[str], size: int) -> DataFrame:
+    """How often each of the ``wanted`` runs of one or two words (``term``) occurs in all texts."""
+    def run(batches):
+        total = Counter()
+        for _, texts in text_slices(batches):
+            for body in texts:
+                words = _WORD.findall(body.decode("utf-8", "replace").lower())
+                terms = map(" ".join, zip(words, words[1:])) if size == 2 else (w.rstrip(".,;:!?\"'") for w in words)
+                total.update(filter(wanted.__contains__, terms))
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["term", "total"])
+
+    return docs.select(text).mapInArrow(run, "term string, total long").groupBy("term").agg(F.sum("total").alias("total"))
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-_NEAR = pa.list_(pa.struct([("pattern", pa.string()), ("kind", pa.int32()), ("value", pa.string()),
-                            ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _trusted(near: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Patterns (``pattern``, ``kind``) that reliably lead to identifiers.
 
-    Only patterns that could teach something are scored: those after which
-    enough different seeds and also other numbered words were seen.
+    Only patterns after which enough different seeds were seen are scored.
     """
     pairs = near.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n"))
-    teach = (pairs.groupBy("pattern").pivot("kind", [0, 1, 2, 3]).agg(F.count("value")).na.fill(0)
-             .join(pairs.where("kind is null").select("pattern").distinct(), "pattern", "left_semi"))
+    teach = pairs.groupBy("pattern").pivot("kind", [0, 1, 2, 3]).agg(F.count("value")).na.fill(0)
     best = F.array_max(F.array(*[F.struct(F.col(str(k)).alias("seeds"), F.lit(k).alias("kind")) for k in range(4)]))
     teach = stored(teach.select("pattern", best.alias("best")).where(F.col("best.seeds") >= MIN_SEEDS)
                    .select("pattern", F.col("best.kind").alias("kind")), "patterns")
     if teach.isEmpty():
         return teach
     # How often each pattern occurs at all, whatever follows.
-    split = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+")
-    bigrams = docs.select(F.explode(F.zip_with(split, F.slice(split, 2, F.greatest(F.size(split) - 1, F.lit(0))),
-                                               lambda a, b: F.concat_ws(" ", a, b))).alias("pattern"))
-    total = bigrams.join(teach, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total"))
+    wanted = frozenset(r["pattern"] for r in teach.select("pattern").toLocalIterator())
+    total = _occurrences(docs, text, wanted, 2).withColumnRenamed("term", "pattern")
     graph = stored(pairs.withColumnRenamed("kind", "seed").join(teach, "pattern").join(total, "pattern"), "graph")
     values = graph.groupBy("value", "kind").agg(F.max((F.col("seed") == F.col("kind")).cast("double")).alias("score")).na.fill(0.0)
     for _ in range(ROUNDS):
@@ -145,23 +201,29 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     texts have none; repeated rows each get their own result; an empty table
     gives an empty one.
     """
+    def contexts(batches):
+        for _, texts in text_slices(batches):
+            near = [v for values in _scan([t.decode("utf-8", "replace") for t in texts]) for v in values]
+            yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in near], t) for i, t in enumerate((pa.string(), pa.int32(), pa.string()))],
+                                             names=["pattern", "kind", "value"])
+
+    near = stored(docs.select(text).mapInArrow(contexts, "pattern string, kind int, value string"), "identifiers")
+    patterns = {r["pattern"]: r["kind"] for r in _trusted(near, docs, text).collect()}
+    ordinary = _ordinary(docs, text, patterns) if patterns else frozenset()
+
     def run(batches):
         for part, texts in text_slices(batches):
-            fixed, near = _scan([t.decode("utf-8", "replace") for t in texts])
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(fixed, _SPANS), pa.array(near, _NEAR)],
-                                             names=[key, "fixed", "near"])
+            fixed, spans = [], []
+            for body in (t.decode("utf-8", "replace") for t in texts):
+                known = fixed_formats(body)
+                more = [(s, k, e) for s, k, e in _after(body, patterns, known) if body[s:e].lower() not in ordinary] if patterns else []
+                fixed.append([{"start": s, "kind": k, "end": e} for s, k, e in known])
+                spans.append([{"start": s, "kind": k, "end": e} for s, k, e in sorted({*known, *more})])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(fixed, _SPANS), pa.array(spans, _SPANS)], names=[key, "fixed", "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
-    marked = stored(docs.select(key, text).mapInArrow(
-        run, f"`{key}` {kind}, fixed array<struct<start:int,kind:int,end:int>>, "
-             "near array<struct<pattern:string,kind:int,value:string,start:int,end:int>>")
-        .withColumn("row", F.monotonically_increasing_id()), "identifiers")
-    near = marked.select("row", F.inline("near"))
-    trusted = _trusted(near, docs, text)
-    more = (near.where("kind is null").drop("kind").join(trusted, "pattern")
-            .groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more")))
-    return marked.select("row", key, "fixed").join(more, "row", "left").select(
-        key, "fixed", F.array_sort(F.array_union("fixed", F.coalesce("more", F.slice("fixed", 1, 0)))).alias("spans"))
+    span = "array<struct<start:int,kind:int,end:int>>"
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, fixed {span}, spans {span}")
 
 
 def spans_text(spans: Column) -> Column:

@@ -159,6 +159,20 @@ def test_patterns_discover_identifiers_and_redaction_masks_them(spark):
     assert masked[9] == masked[0] == "our support line [PHONE] is open" and masked[10] == "only 3 boats"
 
 
+def test_trusted_patterns_lead_to_whole_values_of_any_form(spark):
+    # Made-up numbers and addresses; "support line" and "write to" lead to seeds in fixed formats.
+    rows = [f"our support line +1 555 010 {1000 + i} is open" for i in range(6)] + [f"please write to m{i}@mail.example.com now" for i in range(6)]
+    odd = {"our support line 0171 234 5678, is open": "our support line [PHONE], is open",
+           "our support line (0555) 010-99 is open": "our support line [PHONE] is open",
+           "please write to anna(at)mail.example now": "please write to [EMAIL] now",
+           "please write to info@m\u00fcller.example.": "please write to [EMAIL].",
+           "please write to j\u00f6rg@mail.example.com now": "please write to [EMAIL] now",
+           "our support line is open": "our support line is open"}
+    docs = spark.createDataFrame(list(enumerate([*rows, *odd])), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.find_personal_data(docs)).collect()}
+    assert [masked[len(rows) + i] for i in range(len(odd))] == list(odd.values())
+
+
 def test_packing_places_every_token_once(docs, nothing):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(docs.dropDuplicates(["doc_id"]), path).toPandas()
