@@ -26,7 +26,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that start a new block of text.
 _BLOCKS = frozenset("""html body article section main div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot
     tr td th caption blockquote pre figure figcaption address details summary hgroup center hr""".split())
-# Words in a class, id or role that mark boilerplate.
+# Words in a class, id or role that hint at boilerplate; wrappers of the article may have them too.
 _NOISE = frozenset("""ad ads adv advert advertisement advertising banner sponsor sponsored promo promotion nav navbar
     navigation menu breadcrumb breadcrumbs sidebar header footer masthead cookie cookies consent gdpr notice notices
     alert popup modal overlay newsletter subscribe subscription signup login search share sharing social related
@@ -43,10 +43,10 @@ _KEPT = frozenset(("html", "body", "article", "main"))
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "skip")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "skip", "noise")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool = False):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Node | None, skip: bool = False, noise: bool = False):
+        self.tag, self.parent, self.skip, self.noise = tag, parent, skip, noise
         self.children: list[_Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -71,9 +71,11 @@ class _Tree(HTMLParser):
         if closed:
             self._close(closed, _SCOPES - {tag} if tag in _SIBLINGS else _SCOPES)
         skip = tag in _SKIPPED or tag not in _KEPT and any(
+            name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        noise = tag not in _KEPT and any(
             name in ("class", "id", "role") and value and not _NOISE.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split())
-            or name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        child = _Node(tag, self.node, skip)
+            for name, value in attrs)
+        child = _Node(tag, self.node, skip, noise)
         self.node.children.append(child)
         if tag not in _VOID:
             self.node = child
@@ -109,10 +111,10 @@ def _in_order(root: _Node) -> list[_Node]:
     return found
 
 
-def _main_part(root: _Node) -> _Node:
-    """The element that holds the article."""
-    nodes = _in_order(root)
+def _measure(nodes: list[_Node]) -> None:
+    """Count characters and tags of every element, in all and within links."""
     for node in reversed(nodes):
+        node.chars = node.link_chars = node.link_tags = 0
         node.tags = 1
         for child in node.children:
             if isinstance(child, str):
@@ -124,6 +126,39 @@ def _main_part(root: _Node) -> _Node:
                 node.link_tags += child.link_tags
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+
+
+def _drop_noise(root: _Node) -> None:
+    """Skip elements named like boilerplate, unless they seem to wrap the article.
+
+    They do if they hold an ``article`` or ``main`` element, or, where none
+    stands beside them, most of the page's unlinked text.
+    """
+    nodes = _in_order(root)
+    _measure(nodes)
+    holders, around = set(), {}
+    for node in nodes:
+        article = node.tag in ("article", "main") and node.chars > 0
+        around[id(node)] = around.get(id(node.parent), 0) + article
+        if article:
+            while node is not None and id(node) not in holders:
+                holders.add(id(node))
+                node = node.parent
+    plain, articles = root.chars - root.link_chars, sum(n.tag in ("article", "main") and n.chars > 0 for n in nodes)
+    dropped = [n for n in nodes if n.noise and id(n) not in holders
+               and (articles > around[id(n)] or 2 * (n.chars - n.link_chars) <= plain)]
+    for node in dropped:
+        node.skip = True
+    if root.chars and not any(isinstance(c, str) and c.strip() for n in _in_order(root) for c in n.children):
+        for node in dropped:  # nothing else has text, so the names mislead
+            node.skip = False
+
+
+def _main_part(root: _Node) -> _Node:
+    """The element that holds the article."""
+    _drop_noise(root)
+    nodes = _in_order(root)
+    _measure(nodes)
     body = max(root.chars, 1)
     for node in nodes:
         if node.chars:

@@ -252,6 +252,16 @@ def test_main_text_of_pages(spark):
     assert web_text.main_text(plain) == expected
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-comments", "search-result"])
+def test_wrappers_named_like_boilerplate_keep_their_article(name):
+    expected = web_text.main_text(PAGE)
+    for page in (PAGE, PAGE.replace("article>", "div>")):
+        wrapped = page.replace('<body class="menu">', f'<body><div class="{name}">').replace("</body>", "</div></body>")
+        assert web_text.main_text(wrapped) == expected
+    results = "".join(f'<div class="{name}"><p>Result {i} of the page.</p></div>' for i in range(4))
+    assert web_text.main_text(f"<body>{results}</body>") == "\n\n".join(f"Result {i} of the page." for i in range(4))
+
+
 def test_models_do_well_on_held_out_documents(spark, sf01, docs, nothing):
     from tabula.llm.common import held_out
     from tabula.sources.tables import read_table
