@@ -172,15 +172,32 @@ def _main_part(root: _Node) -> _Node:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min((n.density for n in path), default=0.0)
-    for node in path:
-        if node.tag in ("article", "main"):
-            return node
+    inner = {id(n): i for i, n in enumerate(path)}
+
+    def belongs(child: _Node | str, before: bool) -> bool:
+        """Is this part beside the path as dense as it, or a headline above it?"""
+        return (isinstance(child, _Node) and not child.skip and id(child) not in inner and child.chars > 0
+                and (child.density >= threshold or before and child.tag in _HEADINGS))
+
+    hint = next((i for i, n in enumerate(path) if n.tag in ("article", "main")), None)
+    if hint is not None:
+        # The article is marked: add only what belongs to it from the elements around it.
+        top = hint
+        for i in range(hint + 1, len(path)):
+            before = True
+            for child in path[i].children:
+                if id(child) == id(path[i - 1]):
+                    before = False
+                elif belongs(child, before):
+                    top = i
+                elif isinstance(child, _Node):
+                    child.skip = True
+            path[i].children = [c for c in path[i].children if isinstance(c, _Node)]
+        return path[top]
     # No element says that it is the article: take the first container outside of which
     # nothing is as dense as that path, so that headings and further sections stay.
-    inner = set(map(id, path))
     for i, node in enumerate(path):
-        outside = any(isinstance(c, _Node) and not c.skip and id(c) not in inner and c.chars
-                      and (c.density >= threshold or c.tag in _HEADINGS) for n in path[i + 1:] for c in n.children)
+        outside = any(belongs(c, True) for n in path[i + 1:] for c in n.children)
         if node.tag in _CONTAINERS and not outside:
             return node
     return root

@@ -262,6 +262,14 @@ def test_wrappers_named_like_boilerplate_keep_their_article(name):
     assert web_text.main_text(f"<body>{results}</body>") == "\n\n".join(f"Result {i} of the page." for i in range(4))
 
 
+def test_headline_and_further_parts_beside_an_article_stay():
+    texts = [prose(i, 60) for i in range(6)]
+    parts = ["<article>" + "".join(f"<p>{t}</p>" for t in half) + "</article>" for half in (texts[:3], texts[3:])]
+    page = ("<body><div><a href=x>Home</a> <a href=y>News</a></div><main><h1>The headline</h1>"
+            f"{parts[0]}{parts[1]}<div><a href=z>More</a></div></main></body>")
+    assert web_text.main_text(page) == "\n\n".join(["The headline", *texts])
+
+
 def test_models_do_well_on_held_out_documents(spark, sf01, docs, nothing):
     from tabula.llm.common import held_out
     from tabula.sources.tables import read_table
