@@ -4,8 +4,8 @@ The index holds a posting (term, document, position) for every document word
 that also occurs in the benchmark. Each benchmark window is looked up from its
 two rarest terms: their postings, shifted by the terms' offsets in the item,
 must agree on where the item would start. Only those places are compared word
-by word, which gives exact phrase matches; rare terms that agree only roughly
-give proximity matches.
+by word, which gives exact phrase matches. The rarest terms of the whole item that
+documents have, where half of them agree roughly, give proximity matches.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from tabula.llm.common import stored
 WINDOW = 13
 # Contaminated when at least this share of a document's words lies in benchmark windows.
 MIN_SHARE = 0.05
-# A proximity match has this many rare terms of an item whose shifted positions differ by less than the band.
-NEAR_TERMS, NEAR_BAND = 4, 16
+# A proximity match has half of an item's rarest terms, of which up to this many count, at shifted positions within the band.
+NEAR_TERMS, NEAR_BAND = 8, 16
 # Tables of up to this many short rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -78,6 +78,17 @@ def _anchors(places: DataFrame, counts: DataFrame) -> DataFrame:
             .select("passage", "n", "rare.at", "rare.term").distinct())
 
 
+def _near_terms(places: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rarest terms of every passage that documents have, a bit for each, and how many must agree."""
+    first = places.groupBy("passage", "n", "term").agg(F.min("at").alias("at")).join(counts, "term")
+    rare = (first.groupBy("passage", "n").agg(F.array_sort(F.collect_list(F.struct("df", "at", "term"))).alias("rare"))
+            .withColumn("rare", F.slice("rare", 1, NEAR_TERMS)))
+    # Two at least, so that one common word of a longer passage is no match.
+    needed = F.greatest(F.ceil(F.size("rare") / 2), F.least(F.lit(2), "n")).cast("int")
+    return (rare.select("passage", "n", needed.alias("needed"), F.posexplode("rare").alias("i", "rare"))
+            .select("passage", "n", "rare.at", "rare.term", "needed", F.expr("shiftleft(1, i)").alias("bit")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
                        item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark passages in every document.
@@ -95,15 +106,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc
     index = build_index(docs, places.select("term").distinct(), key=key, text=text)
     postings = index.where("hit").select("row", "pos", "term")
     counts = stored(postings.groupBy("term").agg(F.count("*").alias("df")), "counts")
-    anchors = stored(_anchors(places, counts), "anchors")
+    anchors = stored(_anchors(places, counts).withColumn("exact", F.lit(True)).join(
+        _near_terms(places, counts), ["passage", "n", "at", "term"], "full"), "anchors")
 
     meets = postings.join(if_small(anchors), "term").select(
-        "row", "passage", "n", "at", (F.col("pos") - F.col("at")).alias("shift"))
-    starts = stored(meets.groupBy("row", "passage", "n", "shift").agg(F.count_distinct("at").alias("terms")), "starts")
+        "row", "passage", "n", "exact", "needed", "bit", "at", (F.col("pos") - F.col("at")).alias("shift"))
+    starts = stored(meets.groupBy("row", "passage", "n", "shift").agg(
+        F.count_distinct(F.when(F.col("exact"), F.col("at"))).alias("terms"), F.max("needed").alias("needed"), F.bit_or("bit").alias("bits")), "starts")
     exact = starts.where("terms >= least(2, n)")
     band = lambda move: F.floor((F.col("shift") + move) / NEAR_BAND) * 2 + (1 if move else 0)
-    near = (starts.select("row", "passage", "terms", F.explode(F.array(band(0), band(NEAR_BAND // 2))).alias("band"))
-            .groupBy("row", "passage", "band").agg(F.sum("terms").alias("terms")).where(F.col("terms") >= NEAR_TERMS)
+    near = (starts.where("bits is not null").select("row", "passage", "needed", "bits", F.explode(F.array(band(0), band(NEAR_BAND // 2))).alias("band"))
+            .groupBy("row", "passage", "band").agg(F.bit_or("bits").alias("bits"), F.max("needed").alias("needed"))
+            .where(F.bit_count("bits") >= F.col("needed"))
             .groupBy("row").agg(F.count_distinct("passage").alias("n_near")))
 
     # Word by word along each shift, then runs of consecutive equal words.

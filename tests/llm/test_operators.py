@@ -130,6 +130,17 @@ def test_benchmark_passages(spark, docs, nothing):
     assert not any(r["contaminated"] for r in decontamination.find_contamination(docs, items.limit(0)).collect())
 
 
+def test_near_copies_of_short_passages(spark):
+    names = [f"term{i}" for i in range(16)]
+    items = spark.createDataFrame([(1, " ".join(names)), (2, "quiet harbour morning"), (3, " ".join([*names[:1], *(f"unseen{i}" for i in range(9))]))],
+                                  "item_id long, text string")
+    changed = [*names[:5], "other", *names[6:11], "new", "words", *names[11:]]
+    rows = spark.createDataFrame([(0, " ".join(names)), (1, " ".join(changed)), (2, "a quiet grey harbour morning"), (3, "term0 alone"), (4, None),
+                                  (5, " ".join(f"{n} {prose(i, 40)}" for i, n in enumerate(names)))], "doc_id long, text string")
+    found = by_id(decontamination.find_contamination(rows, items))
+    assert {i: (r["n_near"], r["n_hit"]) for i, r in found.items()} == {0: (1, 16), 1: (1, 0), 2: (1, 0), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+
+
 # Made-up identifiers in reserved or invalid ranges.
 PERSONAL = ["write to a.b@mail.example.com, or x@y and z@w.org.", "at 10.0.0.1 not 999.1.1.1 nor 1.2.3", "card 4111 1111 1111 1111 or 4111111111111112",
             "call +1 (555) 010-9999 now", None, "", "1" * 3000, "a" * 3000 + "@", "+" * 50 + "1" * 10,
