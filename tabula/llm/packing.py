@@ -41,6 +41,7 @@ class Corpus:
     def __init__(self, found: np.ndarray, mean: float):
         n = found[END_OF_TEXT]  # every document ends so
         self._idf, self._mean = np.log(1 + (n - found + 0.5) / (found + 0.5)), mean
+        self._idf[END_OF_TEXT] = 0  # relates no documents
         self._telling = (found > 1) & (2 * found <= n)  # a token of most documents tells none apart
         self._rank = np.empty(len(found), ">u4")
         self._rank[np.argsort(-found, kind="stable")] = np.arange(len(found))
@@ -82,15 +83,16 @@ class _Index:
         self._docs, self._by_term = doc[order], weight[order]
         self._places = np.concatenate([[0], np.cumsum(found)])
 
-    def ranked(self, seed: int) -> np.ndarray:
-        """All documents, the nearest to ``seed`` first; equal scores keep the shard's order."""
+    def ranked(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents related to ``seed``, the nearest first, and all others; equal scores keep the shard's order."""
         a, b = self._first[seed], self._first[seed + 1]
         own = self._weights[a:b]
         best = self._terms[a:b][np.argsort(-own, kind="stable")[:QUERY_TERMS]]
         parts = [slice(self._places[t], self._places[t + 1]) for t in best]
         score = np.bincount(np.concatenate([self._docs[p] for p in parts]),
                             np.concatenate([self._by_term[p] for p in parts]), self.n)
-        return np.argsort(-score, kind="stable")
+        order = np.argsort(-score, kind="stable")
+        return np.split(order, [np.count_nonzero(score > 0)])
 
 
 def pack(texts: list[np.ndarray], corpus: Corpus) -> list[tuple[int, int, int, int, int]]:
@@ -118,11 +120,12 @@ def pack(texts: list[np.ndarray], corpus: Corpus) -> list[tuple[int, int, int, i
             while space:
                 if ranked is None:
                     ranked = index.ranked(seed)
-                ranked = ranked[left[ranked] > 0]
-                if not len(ranked):
+                ranked = [part[left[part] > 0] for part in ranked]
+                pool = ranked[0] if len(ranked[0]) else ranked[1]  # unrelated documents come last
+                if not len(pool):
                     break
-                whole = ranked[left[ranked] <= space]  # documents that fit uncut come first
-                space = take(whole[0] if len(whole) else ranked[0], space)
+                whole = pool[left[pool] <= space]  # of the others, those that fit uncut come first
+                space = take(whole[0] if len(whole) else pool[0], space)
             sizes = [SEQUENCE] if not space else [1 << b for b in range(11, -1, -1) if (SEQUENCE - space) >> b & 1]
             parts = iter(window)
             doc, start, length = next(parts)

@@ -218,6 +218,13 @@ def test_packing_brings_related_documents_together(spark, monkeypatch):
     assert np.mean(same) > 0.6
 
 
+def test_packing_cuts_a_neighbour_before_it_takes_unrelated_documents():
+    texts = [np.append(np.resize(np.arange(a, a + 5), n), 1).astype("<u4") for a, n in ((10, 1500), (20, 200), (20, 200), (10, 1000))]
+    found = np.bincount(np.concatenate([np.unique(t) for t in texts]))
+    pieces = packing.pack(texts, packing.Corpus(found, np.mean(list(map(len, texts)))))
+    assert {doc for doc, _, _, sequence, _ in pieces if sequence == 0} == {0, 3}
+
+
 def test_cached_tokenizers_equal_the_plain_ones():
     from tokenizers import Tokenizer
 
