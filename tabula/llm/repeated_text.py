@@ -73,7 +73,8 @@ class _Chunk:
         table = table.take(pa.compute.sort_indices(table, [(key, "ascending")], null_placement="at_start"))
         self.ids = table.column(key)
         self.texts = [t or b"" for t in table.column("text").cast(pa.binary()).to_pylist()]
-        self.copy = [i in copies for i in self.ids.to_pylist()]
+        ids = {i for i, _ in copies}  # rows may share an id, so the text decides
+        self.copy = [i in ids and (i, hashlib.sha256(t).digest()) in copies for i, t in zip(self.ids.to_pylist(), self.texts)]
         size = np.array([0 if c else len(t) for t, c in zip(self.texts, self.copy)], np.int32)
         self.data = np.frombuffer(b"".join(t for t, c in zip(self.texts, self.copy) if not c), np.uint8)
         self.start = np.cumsum(size, dtype=np.int32) - size
@@ -182,16 +183,18 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     # Whole copies of an earlier document repeat it entirely and teach nothing about others.
     whole = stored(docs.select(key, F.sha2(F.col(text).cast("binary"), 256).alias("digest")), "digests")
     first = whole.groupBy("digest").agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = stored(whole.join(first, "digest").where(F.col(key) > F.col("first")).select(chunk_of(key).alias("chunk"), key), "copies")
+    copies = stored(whole.join(first, "digest").where(F.col(key) > F.col("first")).select(
+        chunk_of(key).alias("chunk"), key, F.unhex("digest").alias("digest")), "copies")
     copies = copies.select(
-        "chunk", none.cast("int").alias("bucket"), none.cast("binary").alias("bits"), F.lit(2).alias("step"), F.col(key).alias("copy"))
+        "chunk", none.cast("int").alias("bucket"), F.col("digest").alias("bits"), F.lit(2).alias("step"), F.col(key).alias("copy"))
 
     def read(group: pa.Table, answers: pa.Table) -> tuple[_Chunk, list[dict[int, bytes]]]:
         bits: list[dict[int, bytes]] = [{}, {}]
         for bucket, found, step in zip(*(answers.column(c).to_pylist() for c in ("bucket", "bits", "step"))):
             if step < 2:
                 bits[step][bucket] = found
-        return _Chunk(group, set(answers.column("copy").drop_null().to_pylist()), key), bits
+        copies = {(i, digest) for i, digest, step in zip(*(answers.column(c).to_pylist() for c in ("copy", "bits", "step"))) if step == 2}
+        return _Chunk(group, copies, key), bits
 
     def sample(group: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, _ = read(group, answers)

@@ -110,6 +110,13 @@ def test_repeated_strings_match_a_byte_scan(docs, nothing, monkeypatch):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
+    copied, own = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (3, own)], "doc_id long, text string")
+    found = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in repeated_text.remove_repeats(docs).collect())
+    assert found == [(1, copied), (2, ""), (2, own), (3, "")]
+
+
 def test_difference_cover_has_every_distance():
     apart = sorted((a - b) % repeated_text.PERIOD for a in repeated_text.COVER for b in repeated_text.COVER if a != b)
     assert apart == list(range(1, repeated_text.PERIOD))
