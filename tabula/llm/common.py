@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tabula.session import new_sandbox
 
@@ -66,3 +68,52 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict], schema: str,
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
     """True for the documents kept for evaluation: one fold by the CRC-32 of the id as text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds == 0
+
+
+def attach(rows: DataFrame, info: DataFrame, keys: list[str], n: str = "_n") -> DataFrame:
+    """Left join of ``rows`` with ``info``, which has one row per key and in ``n`` the rows that have it.
+
+    Keys that hold over a thousandth of all rows number a thousand at most;
+    their part of ``info`` is broadcast, so no task gets all rows of a key.
+    """
+    total = info.agg(F.sum(n)).first()[0] or 0
+    hot = F.col(n) > total / 1000
+    often = F.broadcast(info.where(hot).drop(n).withColumn("_often", F.lit(True)))
+    seldom = info.where(~hot).drop(n)
+    first = rows.join(often, keys, "left")
+    added = [c for c in info.columns if c not in (*keys, n)]
+    found = first.where("_often").select(*rows.columns, *added)
+    rest = first.where("_often IS NULL").select(*rows.columns).join(seldom, keys, "left")
+    return found.unionByName(rest.select(*rows.columns, *added))
+
+
+def joined_sha256(parts: DataFrame, key: str, order: str, part: str, separator: str, name: str) -> DataFrame:
+    """SHA-256 of the ``part`` texts of each key, joined in ``order``.
+
+    A digest reads its input in sequence, so one task reads the parts of a key,
+    but as a sorted stream: of a key with very many parts it holds one batch.
+    """
+    def run(batches):
+        current, digest = None, None
+        for batch in batches:
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
+            done = []
+            for k, text in zip(keys, texts):
+                if digest is not None and k == current:
+                    digest.update(separator.encode())
+                else:
+                    if digest is not None:
+                        done.append((current, digest.hexdigest()))
+                    current, digest = k, hashlib.sha256()
+                digest.update(text)
+            yield _pairs(done)
+        if digest is not None:
+            yield _pairs([(current, digest.hexdigest())])
+
+    def _pairs(rows):
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], kind), pa.array([r[1] for r in rows], pa.string())],
+                                          names=[key, name])
+
+    kind = to_arrow_type(parts.schema[key].dataType)
+    dealt = parts.repartition(key).sortWithinPartitions(key, order).select(key, part)
+    return dealt.mapInArrow(run, f"`{key}` {parts.schema[key].dataType.simpleString()}, {name} string")
