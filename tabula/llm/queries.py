@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm import (decontamination, language, packing, personal_data, quality, repeated_text, repetition, simhash,
-                        training_order, web_text)
-from tabula.llm.common import held_out
+                        token_alignment, training_order, url_templates, web_text)
+from tabula.llm.common import held_out, joined_sha256, stored
 from tabula.llm.encoders import tokenizer_file
 from tabula.session import new_sandbox
 from tabula.sources.tables import read_table
@@ -84,7 +84,30 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the fixed formats, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+
+    def count(kind: int, name: str):
+        return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+
+    counts = [count(*kind) for kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("fixed")), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, the groups by a digest."""
+    parts = token_alignment.align_tokens(read_table(spark, sf_dir, "documents"),
+                                         (tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    whole = parts.where("row_id IS NULL").select(
+        "doc_id", *counts, F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    # Only texts so long that they were divided have several rows.
+    split = stored(parts.where("row_id IS NOT NULL"), "long-texts")
+    sums = split.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in counts])
+    digests = joined_sha256(split, "row_id", "part", "groups", ";", "groups_sha256")
+    digest = F.when(F.col("n_a") > 0, F.col("groups_sha256")).otherwise("").alias("groups_sha256")
+    return whole.unionByName(sums.join(digests, "row_id").select("doc_id", *counts, digest))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to crawl the URL of every page, and the rule that says so if one does."""
+    return url_templates.judge_urls(read_table(spark, sf_dir, "pages"))
