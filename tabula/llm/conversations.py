@@ -254,6 +254,7 @@ def repair_conversations(turns: DataFrame, *, key: str = "conv_id", turn: str =
     lines = turns.select(
         F.struct(F.col(key).alias("id")).alias("_conv"),
         F.struct(F.col(turn).alias("turn"), who.alias("role"), F.substring(words, 1, 32).alias("head"), F.xxhash64(words).alias("body"))
+        .cast(f"struct<turn: {turns.schema[turn].dataType.simpleString()}, role: string, head: string, body: long>")  # as stored tables have it: one shuffle serves both
         .alias("_line"), end.alias("_end"), words.alias("text"))
 
     # Copies of a turn become one row with their number, so a turn sent a million times is no million rows.
