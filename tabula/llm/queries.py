@@ -98,14 +98,16 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = token_alignment.align_tokens(read_table(spark, sf_dir, "documents"),
                                          (tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    whole = parts.where("row_id IS NULL").select(
-        "doc_id", *counts, F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
-    # Only texts so long that they were divided have several rows.
-    split = stored(parts.where("row_id IS NOT NULL"), "long-texts")
-    sums = split.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in counts])
-    digests = joined_sha256(split, "row_id", "part", "groups", ";", "groups_sha256")
+    # Only texts so long that they were divided have several rows and need their groups once more.
+    divided = F.col("row_id").isNotNull()
+    parts = stored(parts.select("doc_id", "row_id", "part", *counts, F.when(~divided, F.sha2("groups", 256)).alias("groups_sha256"),
+                                F.when(divided, F.col("groups")).alias("groups")), "alignments")
     digest = F.when(F.col("n_a") > 0, F.col("groups_sha256")).otherwise("").alias("groups_sha256")
-    return whole.unionByName(sums.join(digests, "row_id").select("doc_id", *counts, digest))
+    long = parts.where(divided)
+    sums = long.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in counts])
+    digests = joined_sha256(long, "row_id", "part", "groups", ";", "groups_sha256")
+    return (parts.where(~divided).select("doc_id", *counts, digest)
+            .unionByName(sums.join(digests, "row_id").select("doc_id", *counts, digest)))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ associatively; a tree of Spark jobs joins the open ends of each text.
 
 from __future__ import annotations
 
+import json
 import re
-from functools import reduce
+from array import array
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabula.llm.common import stored, text_slices
-from tabula.llm.encoders import encoder
+from tabula.llm.encoders import PATTERN, encoder
 
 # Bytes of a range, and of texts whose tokens are aligned at a time.
 RANGE, SLICE = 1 << 16, 1 << 20
@@ -35,56 +37,84 @@ class PairEncoder:
     """Tokens of a text by a byte-level BPE (``tokenizers`` file) and by a ``sentencepiece`` model.
 
     A unit is a stretch of text across whose ends neither tokenizer joins
-    anything: before a lone space or line feed, and before a full stop or comma
-    that ends a word. Each unit is encoded once and then looked up.
+    anything: it begins with a lone space or line feed. Each unit is encoded
+    once and then looked up.
     """
 
-    CUT = re.compile(rb"(?:(?<=[!-~])|(?<=[\xc3-\xdf][\x80-\xbf]))(?=[ \n][!-~\xc3-\xdf])|(?<=[A-Za-z])(?=[.,](?:[ \n][!-~\xc3-\xdf]|\Z))")
+    CUT = re.compile(rb"[ \n](?:(?<=[!-~].)|(?<=[\xc3-\xdf][\x80-\xbf].))(?=[!-~\xc3-\xdf])", re.DOTALL)
+    # Texts with none of these need no pattern: white space other than a lone space or line feed, and the marks below.
+    _RARE = [b"  ", b" \n", b"\n ", b"\n\n", *[bytes([b]) for b in (0, 1, 2, 9, 11, 12, 13, 28, 29, 30, 31)],
+             b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
+    # Begin a unit that is written with its first character; other units leave out the space they begin with.
+    _LINE, _WHOLE = b"\x01", b"\x02"
 
     def __init__(self, files: tuple[str, str]):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        first = Tokenizer.from_file(files[0])
-        first.encode_special_tokens = True  # such strings in a text are ordinary text
-        second = SentencePieceProcessor(model_file=files[1])
-        self._first, self._second = first.encode, second.encode
+        with open(files[0], encoding="utf-8") as file:
+            model = json.load(file)["model"]
         # Byte-level vocabularies write printable bytes as themselves and the others as letters from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        vocabulary = first.get_vocab()
-        special = {t.content for t in first.get_added_tokens_decoder().values()}
-        self.tokens = [[b""] * (max(vocabulary.values()) + 1), []]
-        for token, i in vocabulary.items():
-            self.tokens[0][i] = token.encode() if token in special else bytes(byte_of[c] for c in token)
+        made = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        if [model["vocab"][m] for m in made] != list(range(256, 256 + len(made))):
+            raise ValueError(f"{files[0]}: ids do not follow the order of merges")
+        ranks = {bytes(byte_of[c] for c in token): model["vocab"][token] for token in (*byte_of, *made)}
+        self._first = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        second = SentencePieceProcessor(model_file=files[1])
+        self._second = second.encode
+        self.tokens = [sorted(ranks, key=ranks.get), []]
         for i in range(second.get_piece_size()):
             piece = second.id_to_piece(i)
             self.tokens[1].append(bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace("▁", " ").encode())
         if max(map(len, self.tokens)) > 1 << 16:
             raise ValueError("vocabularies of more than 65,536 entries are not supported")
         self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in self.tokens]
-        self._known: dict[bytes, tuple[bytes, bytes] | None] = {}
-
-    def _unit(self, unit: bytes) -> tuple[bytes, bytes] | None:
+        self._apart = not any(re.search(rb"[A-Za-z][.,]", token) for tokens in self.tokens for token in tokens)
+        self._known: tuple[dict[bytes, bytes], dict[bytes, bytes]] = ({}, {})
+        self._altered: set[bytes] = set()
+
+    def _learn(self, name: bytes) -> None:
+        if self._apart and name[-1:] in b".," and name[-2:-1].isalpha():
+            # Neither joins a letter with a stop after it, so the word's tokens serve with and without one.
+            for part in (name[:-1], self._WHOLE + name[-1:]):
+                if part not in self._known[0]:
+                    self._learn(part)
+                if part in self._altered:
+                    self._altered.add(name)
+            for known in self._known:
+                known[name] = known[name[:-1]] + known[self._WHOLE + name[-1:]]
+            return
+        unit = b"\n" + name[1:] if name[:1] == self._LINE else name[1:] if name[:1] == self._WHOLE else b" " + name
         text = unit.decode()
-        a = self._first(text, add_special_tokens=False).ids
+        a = self._first(text)
         # The model puts a space before what it encodes; a line feed, which joins with nothing, keeps it away.
         b = self._second(text[1:]) if text[0] == " " else self._second("\n" + text)[2:]
-        same = all(b"".join(map(tokens.__getitem__, ids)) == unit for tokens, ids in zip(self.tokens, (a, b)))
-        return (np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()) if same else None
+        for known, tokens, ids in zip(self._known, self.tokens, (a, b)):
+            known[name] = array("H", ids).tobytes()
+            if b"".join(map(tokens.__getitem__, ids)) != unit:
+                self._altered.add(name)
 
     def encode(self, text: bytes) -> tuple[bytes, bytes] | None:
         """Ids by both, two bytes each, of a text that begins with a space or at a cut; null if their bytes differ from it."""
-        known, found = self._known, []
-        for unit in [text] if b"\x00" in text else self.CUT.sub(b"\x00", text).split(b"\x00"):
-            if unit not in known:
-                if len(known) >= CACHE_UNITS:
-                    known.clear()
-                known[unit] = self._unit(unit)
-            if known[unit] is None:
-                return None
-            found.append(known[unit])
-        return b"".join(a for a, _ in found), b"".join(b for _, b in found)
+        if any(map(text.__contains__, self._RARE)) or text[-1:] in b" \n":
+            cuts = [] if b"\x00" in text else [m.start() for m in self.CUT.finditer(text)]
+            units = [self._WHOLE + text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])]
+        else:
+            units = text.replace(b"\n", b" " + self._LINE).split(b" ")[1:]
+        new = set(units).difference(self._known[0])
+        if new:
+            if len(self._known[0]) + len(new) > CACHE_UNITS:
+                for cache in (*self._known, self._altered):
+                    cache.clear()
+                new = set(units)
+            for name in new:
+                self._learn(name)
+        if self._altered and not self._altered.isdisjoint(units):
+            return None
+        a, b = (b"".join(map(known.__getitem__, units)) for known in self._known)
+        return a, b
 
     def unit_around(self, text: bytes, place: int) -> tuple[int, int]:
         """Start and end of the unit that holds ``place``; a place between two is an empty unit."""
@@ -93,8 +123,8 @@ class PairEncoder:
         after = self.CUT.search(text, place)
         back, start = 64, None
         while start is None:
-            begin = max(0, place - back)  # two bytes more tell what stands before a cut, four what follows
-            found = [begin + m.start() for m in self.CUT.finditer(text[begin:place + 4]) if m.start() >= 2 and begin + m.start() <= place]
+            begin = max(0, place - back)  # two bytes tell what stands before a cut
+            found = [begin + m.start() for m in self.CUT.finditer(text[begin:place + 2]) if m.start() >= 2]
             start = found[-1] if found else None if begin else 0
             back *= 4
         return start, after.start() if after else len(text)
@@ -172,24 +202,20 @@ class _Aligned:
         group = np.concatenate([np.cumsum(cut) - cut for cut in (self._cut_a, self._cut_b)])
         code = np.concatenate([self.a << 1 | self._cut_a, (self.b << 1 | self._cut_b) + (1 << 17)])
         order = np.argsort(group, kind="stable")
-        written = _written()[code[order]]
-        size = np.cumsum(np.count_nonzero(written, axis=1))
-        flat = written.ravel()
+        written, sizes = _written()
+        code = code[order]
+        size, flat = np.cumsum(sizes[code]), written[code].ravel()
         flat = flat[flat != 0].tobytes()
         ends = np.cumsum(self.n_a + self.n_b)
         at = np.where(ends > 0, size[ends - 1], 0) if len(size) else np.zeros(len(ends), np.int64)
         return [flat[i:max(i, j - 1)] for i, j in zip([0, *at[:-1].tolist()], at.tolist())]
 
 
-_table: list[np.ndarray] = []
-
-
-def _written() -> np.ndarray:
-    """Every id with what follows it: a comma, or at the end of a group's half a bar or semicolon."""
-    if not _table:
-        text = [b"%d%c" % (i, end) for ends in (b",|", b",;") for i in range(1 << 16) for end in ends]
-        _table.append(np.array(text, "S6").view(np.uint8).reshape(-1, 6))
-    return _table[0]
+@cache
+def _written() -> tuple[np.ndarray, np.ndarray]:
+    """Every id with what follows it (a comma, or at the end of a group's half a bar or semicolon), and the lengths."""
+    text = np.array([b"%d%c" % (i, end) for ends in (b",|", b",;") for i in range(1 << 16) for end in ends], "S6")
+    return text.view(np.uint8).reshape(-1, 6), np.char.str_len(text)
 
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "count_sum", "n_best")
