@@ -24,7 +24,7 @@ from tabula.operators import catalog
 from tabula.functions.months import in_month
 from tabula.operators.periods import bind_period, normalize_periods, query_id
 from tabula.operators.sinks import LossyTextError, unload
-from tabula.session import created_in_this_run
+from tabula.session import created_in_this_run, plain_path
 from tabula.spec import TableSpec, check_spec
 
 REPORT_SCHEMA = "table_name string, query_id string, state string, n_rows bigint, error string"
@@ -147,16 +147,16 @@ def _bind_all(spark: SparkSession, spec: TableSpec, periods: list[dict[str, str]
     return loads
 
 
-def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool, retry_path: str | None = None) -> str:
+def _write(spec: TableSpec, loads: list[_Load], target: str, conform_to_spec: bool) -> list[str]:
     """Write the analysed periods: one job, or one job per period after a run-time failure.
 
-    A job can fail after some of its files are in place, so the periods are
-    written again to ``retry_path`` where one is given. Returns the folder that
-    holds the rows.
+    A job can fail after some of its files are in place, so every further
+    attempt has a folder of its own. Returns the folders that hold the rows of
+    the successful periods and nothing else.
     """
     todo = [ld for ld in loads if ld.frame is not None and ld.state is None]
     if not todo:
-        return path
+        return []
 
     def prepared(ld: _Load) -> tuple[DataFrame, Observation]:
         obs = Observation()
@@ -171,29 +171,27 @@ def _write(spec: TableSpec, loads: list[_Load], path: str, conform_to_spec: bool
 
     branches = [prepared(ld) for ld in todo]
     try:
-        write(reduce(DataFrame.unionByName, [b[0] for b in branches]), path)
+        write(reduce(DataFrame.unionByName, [b[0] for b in branches]), target)
         for ld, (_, obs) in zip(todo, branches):
             ld.state, ld.n_rows = SUCCESS, int(obs.get.get("n", 0))
-        return path
-    except LossyTextError as exc:
-        # The files were written; writing the periods again would duplicate them.
-        for ld in todo:
-            ld.state, ld.error = FAIL, _message(exc)
-        return path
+        return [target]
     except Exception as exc:
-        first_error = _message(exc)
-        if len(todo) == 1:
-            todo[0].state, todo[0].error = FAIL, first_error
-            return retry_path or path
-    path = retry_path or path
+        if len(todo) == 1 or isinstance(exc, LossyTextError):
+            for ld in todo:
+                ld.state, ld.error = FAIL, _message(exc)
+            # Files with lost text stay for review where no table stands yet.
+            return [target] if isinstance(exc, LossyTextError) else []
+    folders = []
     for ld in todo:
         df, obs = prepared(ld)
+        folder = catalog.new_folder(target)
         try:
-            write(df, path)
+            write(df, folder)
             ld.state, ld.n_rows = SUCCESS, int(obs.get.get("n", 0))
+            folders.append(folder)
         except Exception as exc:
             ld.state, ld.error = FAIL, _message(exc)
-    return path
+    return folders
 
 
 def build_table(
@@ -213,8 +211,8 @@ def build_table(
 
     * ``overwrite``: load into a folder without files, then replace the catalog
       entry by a table over that folder, with the declared columns or with
-      columns inferred from the files. Files of an earlier build stay unless
-      this process wrote them.
+      columns inferred from the files. Files of an earlier build go if this
+      process wrote them. If no period loads, an existing table stays.
     * ``append``: create the table only if missing, load, register new
       partitions; nothing is deleted.
     * ``previous_report`` (a load report of an interrupted run): only periods
@@ -301,19 +299,37 @@ def build_table(
 
 def _replace(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: bool,
              other_locations: Iterable[str], read_paths: Iterable[str]) -> None:
-    """Load the periods into an empty folder and register the table over it."""
+    """Load the periods into an empty folder and register the table over it.
+
+    The old files go last, if this run made them. When no period loads, a table
+    that exists stays as it is.
+    """
     catalog.guard_location(spec.location, [*other_locations, *spec.nested_locations], read_paths)
-    old = catalog.current_location(spark, spec)
+    exists, old = spark.catalog.tableExists(spec.qualified_name), catalog.current_location(spark, spec)
     target = catalog.free_location(spark, spec.location)
-    target = _write(spec, loads, target, declared, catalog.new_folder(spec.location))
-    spec = spec.with_(location=target)
+    folders = _write(spec, loads, target, declared)
+    if exists and not _any_loaded(loads):
+        return
+    if folders != [target]:
+        target = catalog.new_folder(spec.location)
+        for folder in folders:
+            catalog.move_files(spark, folder, target)
+    _switch(spark, spec.with_(location=target), loads, declared, old)
+
+
+def _any_loaded(loads: list[_Load]) -> bool:
+    return any(ld.state == SUCCESS for ld in loads)
+
+
+def _switch(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: bool, old: str) -> None:
+    """Register the table over its new files and delete those of the old one, if this run made them."""
     spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
     if declared:
         catalog.create_table(spark, spec)
         catalog.repair_table(spark, spec)
-    elif any(ld.state == SUCCESS for ld in loads):
+    elif _any_loaded(loads):
         catalog.infer_table(spark, spec, fallback=next(ld.frame for ld in loads if ld.frame is not None).schema)
-    if old != target and created_in_this_run(old):
+    if plain_path(old) != plain_path(spec.location) and created_in_this_run(old):
         catalog.delete_location(spark, old)
 
 
@@ -323,19 +339,23 @@ def _add(spark: SparkSession, spec: TableSpec, loads: list[_Load], declared: boo
     if declared:
         catalog.create_table(spark, spec, if_not_exists=True)
     known = declared or spark.catalog.tableExists(spec.qualified_name)
+    folders = _write(spec, loads, catalog.new_folder(spec.location), declared)
+    folders = folders if _any_loaded(loads) else []
     if not (restart and known):
-        _write(spec, loads, spec.location, declared)
+        # Only complete loads reach the table's folder, so a failed one leaves no rows that count twice.
+        for folder in folders:
+            catalog.move_files(spark, folder, spec.location)
         if known:
             catalog.repair_table(spark, spec)
-        elif any(ld.state == SUCCESS for ld in loads):
+        elif _any_loaded(loads):
             catalog.infer_table(spark, spec, fallback=next(ld.frame for ld in loads if ld.frame is not None).schema)
         return
     # The interrupted run may have stopped before it registered its finished periods.
     catalog.repair_table(spark, spec)
-    fresh = _write(spec, loads, catalog.new_folder(spec.location), declared, catalog.new_folder(spec.location))
     for ld in loads:
         catalog.forget_partition(spark, spec, ld.period)
-    catalog.point_partitions(spark, spec, fresh)
+    for folder in folders:
+        catalog.point_partitions(spark, spec, folder)
 
 
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -355,7 +375,9 @@ def backfill(spark: SparkSession, spec: TableSpec, periods: Iterable[Any], *,
     plist = normalize_periods(periods)
     check_spec(spec)
     loads = _bind_all(spark, spec, plist, params)
-    _write(spec, loads, spec.location, conform_to_spec=False)
+    folders = _write(spec, loads, catalog.new_folder(spec.location), conform_to_spec=False)
+    for folder in folders if _any_loaded(loads) else []:
+        catalog.move_files(spark, folder, spec.location)
     failed = any(ld.state == FAIL for ld in loads)
     return BuildResult(spec.table_name, FAIL if failed else SUCCESS, report_frame(spark, spec.table_name, loads))
 
@@ -393,16 +415,19 @@ def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, per
         return fail_all(_message(exc))
 
     try:
+        old = catalog.current_location(spark, spec)
         if spec.write_mode == "overwrite":
             catalog.guard_location(spec.location, [*other_locations, *spec.nested_locations], read_paths)
             spec = spec.with_(location=catalog.free_location(spark, spec.location))
+            unload(df, spec.location, spec.file_format, spec.compression, spec.partition_cols)
+            _switch(spark, spec, loads, True, old)
         else:
-            spec = spec.with_(location=catalog.current_location(spark, spec))
-        unload(df, spec.location, spec.file_format, spec.compression, spec.partition_cols, mode="append")
-        if spec.write_mode == "overwrite":
-            spark.sql(f"DROP TABLE IF EXISTS {spec.qualified_name}")
-        catalog.create_table(spark, spec, if_not_exists=True)
-        catalog.repair_table(spark, spec)
+            spec = spec.with_(location=old)
+            folder = catalog.new_folder(old)
+            unload(df, folder, spec.file_format, spec.compression, spec.partition_cols)
+            catalog.move_files(spark, folder, old)
+            catalog.create_table(spark, spec, if_not_exists=True)
+            catalog.repair_table(spark, spec)
     except Exception as exc:
         return fail_all(_message(exc))
 

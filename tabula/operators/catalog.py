@@ -108,6 +108,41 @@ def free_location(spark: SparkSession, location: str) -> str:
     return new_folder(location)
 
 
+def _data_files(fs, path) -> list:
+    """Files below a folder that readers see: no name on the way begins with ``_`` or ``.``."""
+    out, found = [], fs.listFiles(path, True)
+    skip = len(path.toUri().getPath().rstrip("/")) + 1
+    while found.hasNext():
+        file = found.next()
+        if not any(part[:1] in "_." for part in file.getPath().toUri().getPath()[skip:].split("/")):
+            out.append(file)
+    return out
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source``, a folder of this run, to the same places below ``target``.
+
+    If one cannot be moved, those moved before it go back, so ``target`` gets all or none.
+    """
+    fs, start = _fs(spark, source)
+    new_path, root = spark._jvm.org.apache.hadoop.fs.Path, start.toUri().getPath().rstrip("/")
+    moved = []
+    make_dirs(spark, target)
+    try:
+        for file in _data_files(fs, start):
+            old = file.getPath()
+            new = new_path(target.rstrip("/") + old.toUri().getPath()[len(root):])
+            fs.mkdirs(new.getParent())
+            if not fs.rename(old, new):
+                raise OSError(f"cannot move {old} to {new}")
+            moved.append((old, new))
+    except Exception:
+        for old, new in moved:
+            fs.rename(new, old)
+        raise
+    delete_location(spark, source)
+
+
 def current_location(spark: SparkSession, spec: TableSpec) -> str:
     """Where the registered table's files lie; the spec's location for a missing table."""
     if not spark.catalog.tableExists(spec.qualified_name):

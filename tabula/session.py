@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -69,15 +70,21 @@ def new_sandbox(spark: SparkSession, label: str) -> Sandbox:
     return box
 
 
+def plain_path(path: str) -> str:
+    """A path without scheme and host, as catalogs and settings write the same folder in different ways."""
+    return urlparse(path).path.rstrip("/") if "://" in path or path.startswith("file:") else path.rstrip("/")
+
+
 def made_in_this_run(path: str) -> None:
     """Note a new folder outside a sandbox that this process is about to write."""
     _CREATED_ROOTS.add(path.rstrip("/"))
 
 
 def created_in_this_run(path: str) -> bool:
-    """True when ``path`` lies inside a sandbox this process created (the only places it deletes)."""
-    p = path.rstrip("/")
-    return any(p == root or p.startswith(root + "/") for root in _CREATED_ROOTS)
+    """True when ``path`` lies inside a folder this process created (the only places it deletes)."""
+    p = plain_path(path)
+    # Every such folder has a random part in its name, so the path alone tells it.
+    return any(p == root or p.startswith(root + "/") for root in map(plain_path, _CREATED_ROOTS))
 
 
 def ensure_database(spark: SparkSession, sandbox: Sandbox, name: str) -> str:

@@ -333,3 +333,95 @@ def test_builds_read_their_own_sources_whatever_the_session_views_hold(spark):
         spec = TableSpec(name, db, box.path(name), "SELECT v FROM own_rows", columns="v int")
         assert build_table(spark, spec, sources={"own_rows": spark.createDataFrame([(value,)], "v int")}).state == "success"
         assert [r["v"] for r in read_table(spark, spec).collect()] == [value]
+
+
+def _own_table(spark, label, **changes):
+    """A table ``t`` of made-up rows, loaded from the frame that each build is given."""
+    from tabula.session import ensure_database
+
+    box = new_sandbox(spark, label)
+    spec = TableSpec("t", ensure_database(spark, box, "t"), box.path("t"), "SELECT v, anomes FROM own_rows WHERE anomes = :anomes",
+                     columns="v int", partition_cols=("anomes",), partition_types="anomes string")
+    return box, spec.with_(**changes)
+
+
+def _rows(spark, *rows):
+    return {"own_rows": spark.createDataFrame(rows, "v int, anomes string")}
+
+
+def _folders(box):
+    """Folders of the table beside each other, the catalog's own apart."""
+    import os
+
+    return [d for d in os.listdir(box.root.removeprefix("file:")) if d.startswith("t")]
+
+
+def test_a_rebuild_leaves_only_its_own_files(spark):
+    box, spec = _own_table(spark, "one-folder")
+    for value in (1, 2, 3):
+        assert build_table(spark, spec, ["202411"], sources=_rows(spark, (value, "202411"))).state == "success"
+        assert [r["v"] for r in read_table(spark, spec).collect()] == [value]
+        assert len(_folders(box)) == 1
+
+
+def test_a_rebuild_without_any_loaded_period_keeps_the_table(spark):
+    box, spec = _own_table(spark, "all-fail")
+    build_table(spark, spec, ["202411", "202412"], sources=_rows(spark, (1, "202411"), (2, "202412")))
+    broken = spec.with_(select_query="SELECT CAST(raise_error('no source') AS INT) AS v, anomes FROM own_rows WHERE anomes = :anomes")
+    result = build_table(spark, broken, ["202411", "202412"], sources=_rows(spark, (3, "202411"), (4, "202412")))
+    assert result.state == "fail" and sorted(r["v"] for r in read_table(spark, spec).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("way", ["append", "backfill"])
+def test_a_commit_that_fails_halfway_doubles_nothing(spark, monkeypatch, way):
+    """The first write leaves complete files and then fails, as a lost driver connection during the commit would."""
+    from tabula.operators import build
+
+    box, spec = _own_table(spark, f"halfway-{way}")
+    build_table(spark, spec, ["202410"], sources=_rows(spark, (0, "202410")))
+    write, calls = build.unload, []
+
+    def fails_once(*args, **kwargs):
+        write(*args, **kwargs)
+        calls.append(args)
+        if len(calls) == 1:
+            raise OSError("connection lost")
+
+    monkeypatch.setattr(build, "unload", fails_once)
+    rows, months = _rows(spark, (1, "202411"), (2, "202412")), ["202411", "202412"]
+    if way == "append":
+        result = build_table(spark, spec.with_(write_mode="append"), months, sources=rows)
+        values = read_table(spark, spec)
+    else:
+        rows["own_rows"].createOrReplaceTempView("own_rows")
+        result = build.backfill(spark, spec, months)
+        values = spark.read.parquet(spec.location)
+    assert result.state == "success" and len(calls) == 3
+    assert sorted(r["v"] for r in values.collect()) == [0, 1, 2]
+
+
+def test_files_move_all_or_not_at_all(spark, monkeypatch):
+    box, _ = _own_table(spark, "moves")
+    for name, value in (("from", 1), ("to", 2)):
+        spark.createDataFrame([(value, m) for m in "ab"], "v int, k string").write.partitionBy("k").parquet(box.path(name))
+    fs, find = catalog._fs(spark, box.path("from"))[0], catalog._fs
+
+    class Failing:
+        """A file system whose second move fails."""
+
+        moves = 0
+
+        def __getattr__(self, name):
+            return getattr(fs, name)
+
+        def rename(self, a, b):
+            self.moves += 1
+            return False if self.moves == 2 else fs.rename(a, b)
+
+    failing = Failing()
+    monkeypatch.setattr(catalog, "_fs", lambda s, path: (failing, find(s, path)[1]))
+    with pytest.raises(OSError):
+        catalog.move_files(spark, box.path("from"), box.path("to"))
+    assert [spark.read.parquet(box.path(n)).count() for n in ("from", "to")] == [2, 2]
+    catalog.move_files(spark, box.path("from"), box.path("to"))
+    assert spark.read.parquet(box.path("to")).count() == 4 and not catalog.path_exists(spark, box.path("from"))
