@@ -445,3 +445,32 @@ def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, per
     for ld in loads:
         ld.state, ld.n_rows = SUCCESS, counts.get(tuple(ld.period[k] for k in keys), 0)
     return BuildResult(spec.table_name, SUCCESS, report_frame(spark, spec.table_name, loads))
+
+
+def replace_partitions(spark: SparkSession, spec: TableSpec, frame: DataFrame, periods: Iterable[Any]) -> DataFrame:
+    """Replace single partitions of a registered table by the rows of ``frame`` and return the load report.
+
+    The new rows are written to a folder of their own, to which the partitions
+    then point one after the other: a reader finds each partition wholly old or
+    wholly new, and the files of all other partitions stay as they are. A
+    period without rows loses its partition. Replaced files stay until the
+    table is rebuilt, for the readers that began before.
+    """
+    plist = normalize_periods(periods)
+    if not plist:
+        return report_frame(spark, spec.table_name, [])
+    if any(set(p) != set(spec.partition_cols) for p in plist):
+        raise ValueError("the keys of a period must be the partition columns")
+    wanted = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [F.col(k) == v for k, v in p.items()]) for p in plist])
+    folder = catalog.new_folder(catalog.current_location(spark, spec))
+    unload(conform(frame.where(wanted), spec), folder, spec.file_format, spec.compression, spec.partition_cols)
+    catalog.make_dirs(spark, folder)
+    filled = catalog.point_partitions(spark, spec, folder)
+    for p in plist:
+        if "/".join(f"{c}={p[c]}" for c in spec.partition_cols) not in filled:
+            catalog.forget_partition(spark, spec, p)
+    counts = {tuple(r[c] for c in spec.partition_cols): r["count"]
+              for r in read_table(spark, spec).where(wanted).groupBy(*spec.partition_cols).count().collect()}
+    loads = [_Load(period=p, query_id=query_id(spec.table_name, p), state=SUCCESS,
+                   n_rows=counts.get(tuple(p[c] for c in spec.partition_cols), 0)) for p in plist]
+    return report_frame(spark, spec.table_name, loads)

@@ -165,12 +165,14 @@ def _stored_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> dic
     return out
 
 
-def point_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> None:
-    """Make the table read the partitions written below ``folder`` from there, in place of older ones."""
-    for part, location in _stored_partitions(spark, spec, folder).values():
+def point_partitions(spark: SparkSession, spec: TableSpec, folder: str) -> set[str]:
+    """Make the table read the partitions written below ``folder`` from there, in place of older ones; their names."""
+    stored = _stored_partitions(spark, spec, folder)
+    for part, location in stored.values():
         spark.sql(f"ALTER TABLE {spec.qualified_name} ADD IF NOT EXISTS {part} LOCATION {sql_string(location)}")
         spark.sql(f"ALTER TABLE {spec.qualified_name} {part} SET LOCATION {sql_string(location)}")
     spark.catalog.refreshTable(spec.qualified_name)
+    return set(stored)
 
 
 def forget_partition(spark: SparkSession, spec: TableSpec, values: Mapping[str, str]) -> None:

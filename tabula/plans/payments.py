@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.functions.months import int_month_text, yyyymm
+from tabula.functions.months import int_month_text, month_index, month_start, yyyymm
 from tabula.plans.portfolio import LATEST_SQL, latest
 from tabula.sources.tables import read_table, unique_by
 
@@ -46,6 +46,19 @@ SELECT payment_id, contract_id, due_date, strftime(due_date, '%Y%m') AS anomes
 FROM installment_payments WHERE strftime(due_date, '%Y%m') IN ('202411', '202412', '202501')
 """
 
+PAYMENT_DPD_CONSISTENCY_SQL = f"""
+WITH s AS (SELECT contract_id, anomes, days_past_due, strptime(anomes, '%Y%m') + INTERVAL 1 MONTH AS month_end FROM ({LATEST_SQL})),
+l AS (
+  SELECT s.contract_id, s.anomes, count(*) AS n, min(due_date) FILTER (WHERE paid_at IS NULL OR paid_at >= month_end) AS due
+  FROM s JOIN installment_payments p ON p.contract_id = s.contract_id AND p.due_date < s.month_end GROUP BY 1, 2
+), d AS (
+  SELECT s.contract_id, s.anomes, days_past_due AS snapshot_dpd,
+         CAST(CASE WHEN n > 0 THEN coalesce(date_diff('day', due, CAST(month_end AS DATE)), 0) END AS INT) AS ledger_dpd
+  FROM s LEFT JOIN l USING (contract_id, anomes)
+)
+SELECT *, snapshot_dpd <> ledger_dpd AS contradicts FROM d
+"""
+
 
 def distinct_payments(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     """Payments with logged-twice rows removed (copies share their ``payment_id``), needed columns only."""
@@ -109,3 +122,26 @@ def monthly_periods(spark: SparkSession, sf_dir: str, reference: str = "202501",
     return restrict_to_months(p, "due_date", last_months(reference, n_months)).select(
         "payment_id", "contract_id", "due_date", "anomes"
     )
+
+
+def payment_dpd_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days past due per contract and month: the snapshot's against those the payment ledger implies.
+
+    An installment is open at the ends of the months from its due month to the
+    one before its payment. Of a contract's installments only the earliest due
+    date per pair of such months matters, so what a contract brings to the
+    join is bounded by the number of months, not of payments. Copies of a
+    payment change no minimum.
+    """
+    due, paid = month_index(yyyymm(F.col("due_date"))), month_index(yyyymm(F.col("paid_at")))
+    spans = (read_table(spark, sf_dir, "installment_payments").select("contract_id", "due_date", due.alias("since"), paid.alias("until"))
+             .groupBy("contract_id", "since", "until").agg(F.min("due_date").alias("due")))
+    ledger = spans.groupBy("contract_id").agg(F.collect_list(F.struct("since", "until", "due")).alias("spans"))
+    month = month_index(F.col("anomes"))
+    begun = F.filter("spans", lambda s: s["since"] <= month)
+    is_open = F.filter(begun, lambda s: s["until"].isNull() | (s["until"] > month))
+    since = F.array_min(F.transform(is_open, lambda s: s["due"]))
+    late = F.datediff(F.add_months(month_start(F.col("anomes")), 1), since)
+    snap = latest(spark, sf_dir, "days_past_due").select("contract_id", "anomes", F.col("days_past_due").alias("snapshot_dpd"))
+    out = snap.join(ledger, "contract_id", "left").withColumn("ledger_dpd", F.when(F.size(begun) > 0, F.coalesce(late, F.lit(0))))
+    return out.select("contract_id", "anomes", "snapshot_dpd", "ledger_dpd", (F.col("snapshot_dpd") != F.col("ledger_dpd")).alias("contradicts"))
