@@ -447,7 +447,7 @@ def build_from_frame(spark: SparkSession, spec: TableSpec, frame: DataFrame, per
     return BuildResult(spec.table_name, SUCCESS, report_frame(spark, spec.table_name, loads))
 
 
-def replace_partitions(spark: SparkSession, spec: TableSpec, frame: DataFrame, periods: Iterable[Any]) -> DataFrame:
+def replace_partitions(spark: SparkSession, spec: TableSpec, frame: DataFrame | None, periods: Iterable[Any]) -> DataFrame:
     """Replace single partitions of a registered table by the rows of ``frame`` and return the load report.
 
     The new rows are written to a folder of their own, to which the partitions

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabula.functions.months import in_months, yyyymm
 from tabula.operators.abt import Feature, build_abt_frame, gate
-from tabula.operators.build import build_from_frame
+from tabula.operators.build import build_from_frame, replace_partitions
 from tabula.operators.build import read_table as read_built
 from tabula.plans.common import ABT, STANDARD_PERIODS, in_parallel, sandboxed_spec
 from tabula.plans.population import population_spec, run_population_build
 from tabula.plans.tables import build_borrower_profile, build_payments_monthly, build_web_monthly
+from tabula.operators.ranges import in_ranges
 from tabula.session import new_sandbox
 from tabula.sources.snapshots import latest_snapshot, snapshot_rows
 from tabula.sources.tables import read_table
+from tabula.spec import TableSpec
+
+# Tables whose loads make a month of the ABT stale, and the ABT itself, as the build log names them.
+ABT_TABLE = "risk_v3_abt"
+ABT_UPSTREAMS = ["risk_v3_population", "risk_v3_payments_monthly", "risk_v3_web_monthly", "risk_v3_borrower_profile"]
+NUMERIC_FEATURES = ["outstanding", "days_past_due", "payments_monthly_n_installments", "payments_monthly_paid", "web_monthly_n_events",
+                    "borrower_profile_monthly_income"]
 
 ABT_COLUMNS = [
     "contract_id", "anomes", "customer_id", "product", "outstanding", "days_past_due",
@@ -62,6 +74,25 @@ SELECT anomes, column_name, count(*) AS n_rows, count(*) FILTER (WHERE is_null)
 ) GROUP BY 1, 2
 """
 
+ABT_FEATURE_DRIFT_SQL = f"""
+WITH abt AS ({BUILD_ABT_SQL}), v AS (
+  SELECT anomes, column_name, value FROM (
+    SELECT anomes, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in NUMERIC_FEATURES)} FROM abt
+  ) UNPIVOT (value FOR column_name IN ({', '.join(NUMERIC_FEATURES)}))
+), months AS (SELECT unnest(['202412', '202501']) AS anomes, unnest(['202411', '202412']) AS earlier),
+pairs AS (SELECT * FROM months, (SELECT unnest({NUMERIC_FEATURES}) AS column_name)),
+sizes AS (
+  SELECT p.*, (SELECT count(*) FROM v WHERE v.anomes = p.anomes AND v.column_name = p.column_name) AS n,
+         (SELECT count(*) FROM v WHERE v.anomes = p.earlier AND v.column_name = p.column_name) AS m FROM pairs p
+), steps AS (
+  SELECT s.anomes, s.column_name, v.value, count(*) FILTER (WHERE v.anomes = s.anomes) / any_value(s.n) AS f,
+         count(*) FILTER (WHERE v.anomes = s.earlier) / any_value(s.m) AS g
+  FROM sizes s JOIN v ON v.column_name = s.column_name AND v.anomes IN (s.anomes, s.earlier) WHERE s.n > 0 AND s.m > 0 GROUP BY 1, 2, 3
+), running AS (SELECT *, abs(sum(f) OVER w - sum(g) OVER w) AS d FROM steps WINDOW w AS (PARTITION BY anomes, column_name ORDER BY value))
+SELECT s.anomes, s.column_name, s.n AS n_values, max(r.d) AS drift
+FROM sizes s LEFT JOIN running r ON r.anomes = s.anomes AND r.column_name = s.column_name GROUP BY 1, 2, 3
+"""
+
 
 def build_abt(spark: SparkSession, sf_dir: str, periods=STANDARD_PERIODS) -> DataFrame:
     """Build the upstream tables, gate on their states, then build and write the ABT.
@@ -135,3 +166,89 @@ def feature_nulls(abt: DataFrame, id_cols=("contract_id", "anomes")) -> DataFram
 def abt_feature_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality profile of the ABT: rows and nulls per feature column and period."""
     return feature_nulls(build_abt(spark, sf_dir))
+
+
+def abt_frame(sources: Mapping[str, DataFrame], periods: Sequence[str] = STANDARD_PERIODS) -> DataFrame:
+    """The ABT of some months straight from the source tables, without building its upstream tables."""
+    months = sorted(periods)
+    rows = snapshot_rows(sources["contract_layout7"], sources["contract_layout9"], (months[0], months[-1])).where(F.col("anomes").isin(months))
+    attributes = ("customer_id", "product", "outstanding", "days_past_due")
+    spine = latest_snapshot(rows, attributes).select("contract_id", "anomes", *attributes)
+
+    def monthly(table: str, day: str, key: str, *figures) -> DataFrame:
+        dated = sources[table].where(in_months(F.col(day), months) & F.col(key).isNotNull())
+        return dated.groupBy(key, yyyymm(F.col(day)).alias("anomes")).agg(*figures)
+
+    n = F.count(F.lit(1))
+    payments = monthly("installment_payments", "due_date", "contract_id", n.alias("n_installments"), F.sum("amount_paid").alias("paid"))
+    return build_abt_frame(spine, [
+        Feature("payments_monthly", payments, ("contract_id", "anomes"), ("n_installments", "paid")),
+        Feature("web_monthly", monthly("web_events", "event_ts", "customer_id", n.alias("n_events")), ("customer_id", "anomes"), ("n_events",)),
+        Feature("borrower_profile", sources["borrowers"], ("customer_id",), ("home_state", "monthly_income", "employer_sector")),
+    ]).select(*ABT_COLUMNS)
+
+
+def stale_periods(build_status: DataFrame, periods: Sequence[str], table: str = ABT_TABLE,
+                  upstreams: Sequence[str] = tuple(ABT_UPSTREAMS)) -> list[str]:
+    """Months that ``table`` never loaded, or of which an upstream was loaded after it.
+
+    Only successful loads count; one without a month counts for every month.
+    """
+    loads = build_status.where(F.lower(F.trim("state")).isin("success", "ok") & F.col("finished_at").isNotNull())
+
+    def last(names: Sequence[str], month: str):
+        own = F.col("table_name").isin(list(names)) & (F.col("anomes").isNull() | (F.col("anomes") == month))
+        return F.max(F.when(own, F.col("finished_at")))
+
+    found = loads.agg(*[last(names, m).alias(f"{kind}{m}") for m in periods for kind, names in (("own", [table]), ("up", upstreams))]).first()
+    return [m for m in periods if found[f"own{m}"] is None or (found[f"up{m}"] is not None and found[f"up{m}"] > found[f"own{m}"])]
+
+
+def refresh_abt(spark: SparkSession, spec: TableSpec, sources: Mapping[str, DataFrame], build_status: DataFrame,
+                periods: Sequence[str] = STANDARD_PERIODS) -> DataFrame:
+    """Rebuild the stale months of a registered ABT from the current sources; all other files stay as they are.
+
+    The report has a row per month: ``success`` with its rows, or ``skipped``.
+    """
+    stale = stale_periods(build_status, periods)
+    report = replace_partitions(spark, spec, abt_frame(sources, stale), stale) if stale else replace_partitions(spark, spec, None, [])
+    skipped = [(spec.table_name, f"{spec.table_name}/anomes={m}", "skipped", None, None) for m in periods if m not in stale]
+    return report.unionByName(spark.createDataFrame(skipped, report.schema))
+
+
+def feature_drift(table: DataFrame, months: Sequence[str], features: Sequence[str] = tuple(NUMERIC_FEATURES)) -> DataFrame:
+    """Greatest distance between the distributions of each feature in every month and the one before it.
+
+    Equal values are counted first. The shares below each value then come from
+    running counts over ranges of values, to which the totals of the ranges
+    before are added, so no month or feature passes through one task.
+    """
+    counts = [f"n{i}" for i in range(len(months))]
+    values = (table.where(F.col("anomes").isin(list(months))).select("anomes", *[F.col(c).cast("double").alias(c) for c in features])
+              .unpivot(["anomes"], list(features), "column_name", "value").where("value IS NOT NULL")
+              .groupBy("column_name", "value").agg(*[F.count_if(F.col("anomes") == m).alias(n) for n, m in zip(counts, months)]))
+    placed = in_ranges(values, "column_name", "value")
+    until = (Window.unboundedPreceding, Window.currentRow)
+    totals = placed.groupBy("column_name", "_range").agg(*[F.sum(n).alias(n) for n in counts])
+    by_feature = Window.partitionBy("column_name")
+    before = totals.select("column_name", "_range", *[F.sum(n).over(by_feature).alias(f"all_{n}") for n in counts],
+                           *[(F.sum(n).over(by_feature.orderBy("_range").rowsBetween(*until)) - F.col(n)).alias(f"before_{n}") for n in counts])
+    inside = Window.partitionBy("column_name", "_range").orderBy("value").rowsBetween(*until)
+    shares = placed.select("column_name", "_range", *[F.sum(n).over(inside).alias(n) for n in counts]).join(
+        F.broadcast(before), ["column_name", "_range"])  # a row per range and feature
+
+    def share(n: str):
+        return F.try_divide(F.col(n) + F.col(f"before_{n}"), F.col(f"all_{n}"))
+
+    found = shares.groupBy("column_name").agg(
+        *[F.first(f"all_{n}").alias(n) for n in counts], *[F.max(F.abs(share(b) - share(a))).alias(f"drift_{b}") for a, b in zip(counts, counts[1:])])
+    spark = table.sparkSession
+    every = spark.createDataFrame([(f,) for f in features], "column_name string").join(found, "column_name", "left")
+    return reduce(DataFrame.unionByName, [
+        every.select(F.lit(m).alias("anomes"), "column_name", F.coalesce(n, F.lit(0)).alias("n_values"), F.col(f"drift_{n}").alias("drift"))
+        for m, n in zip(months[1:], counts[1:])])
+
+
+def abt_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drift of every numeric ABT feature from each standard month to the next."""
+    return feature_drift(build_abt(spark, sf_dir), sorted(STANDARD_PERIODS))

@@ -273,3 +273,36 @@ def approx_balance_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 1
     return snap.groupBy("anomes").agg(q.alias("q")).select(
         "anomes", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+UNIFY_PRODUCT_CODES_SQL = f"""
+WITH pairs AS (
+  SELECT trim(lower(a.product), ' ') AS form, b.product_code AS code, count(DISTINCT a.contract_id) AS n
+  FROM contract_layout7 a JOIN contract_layout9 b USING (contract_id) WHERE trim(a.product, ' ') <> '' GROUP BY 1, 2
+), codes AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY form ORDER BY n DESC, code) = 1)
+SELECT contract_id, anomes, source_layout, product, CASE WHEN source_layout = 'layout9' THEN product ELSE code END AS product_code,
+       CASE WHEN source_layout = 'layout7' THEN n END AS n_contracts
+FROM ({LATEST_SQL}) LEFT JOIN codes ON source_layout = 'layout7' AND form = trim(lower(product), ' ')
+"""
+
+
+def product_codes(l7: DataFrame, l9: DataFrame) -> DataFrame:
+    """The newer layout's code for each product text of the older one, learned from contracts that have both.
+
+    One row per text (lower case, outer spaces removed): the code that most
+    contracts have, the first of equals, and how many contracts that is.
+    """
+    forms = l7.select("contract_id", F.trim(F.lower("product")).alias("form")).where("form <> ''").distinct()
+    codes = l9.select("contract_id", F.col("product_code").alias("code")).distinct()
+    pairs = forms.join(codes, "contract_id").groupBy("form", "code").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("form").agg(F.min(F.struct((-F.col("n")).alias("rank"), "code", "n")).alias("_b")).select("form", "_b.code", "_b.n")
+
+
+def unify_product_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest snapshots with every product given as a code of the newer layout."""
+    known = product_codes(read_table(spark, sf_dir, "contract_layout7"), read_table(spark, sf_dir, "contract_layout9"))
+    older = F.col("source_layout") == "layout7"
+    snap = latest(spark, sf_dir, "product").withColumn("form", F.when(older, F.trim(F.lower("product"))))
+    return snap.join(known, "form", "left").select(
+        "contract_id", "anomes", "source_layout", "product", F.when(older, F.col("code")).otherwise(F.col("product")).alias("product_code"),
+        F.col("n").alias("n_contracts"))
