@@ -119,6 +119,12 @@ def _data_files(fs, path) -> list:
     return out
 
 
+def data_files(spark: SparkSession, location: str) -> list[tuple[str, int]]:
+    """Path and size of every data file below a folder."""
+    fs, path = _fs(spark, location)
+    return [(f.getPath().toString(), f.getLen()) for f in _data_files(fs, path)] if fs.exists(path) else []
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files below ``source``, a folder of this run, to the same places below ``target``.
 
@@ -126,13 +132,15 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     """
     fs, start = _fs(spark, source)
     new_path, root = spark._jvm.org.apache.hadoop.fs.Path, start.toUri().getPath().rstrip("/")
-    moved = []
+    moved, made = [], set()
     make_dirs(spark, target)
     try:
         for file in _data_files(fs, start):
             old = file.getPath()
             new = new_path(target.rstrip("/") + old.toUri().getPath()[len(root):])
-            fs.mkdirs(new.getParent())
+            if new.getParent().toString() not in made:
+                fs.mkdirs(new.getParent())
+                made.add(new.getParent().toString())
             if not fs.rename(old, new):
                 raise OSError(f"cannot move {old} to {new}")
             moved.append((old, new))
@@ -235,6 +243,16 @@ def repair_table(spark: SparkSession, spec: TableSpec) -> None:
     spark.catalog.refreshTable(spec.qualified_name)
 
 
+def partition_locations(spark: SparkSession, spec: TableSpec) -> list[tuple[dict[str, str], str]]:
+    """Values and folder of every registered partition."""
+    out = []
+    for values in registered_partitions(spark, spec):
+        part = ", ".join(f"`{k}` = {sql_string(v)}" for k, v in values.items())
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name} PARTITION ({part})").where("col_name = 'Location'").collect()
+        out.append((values, rows[0]["data_type"]))
+    return out
+
+
 def add_partitions(spark: SparkSession, spec: TableSpec, values: Sequence[Mapping[str, str]]) -> None:
     """Register listed partitions without listing storage; registered ones are kept."""
     if not values:
