@@ -29,8 +29,8 @@ RANGE, SLICE = 1 << 16, 1 << 20
 BRANCHES = 16
 # Pairs of ids whose counts every task holds; the rarer ones are looked up by a join.
 FREQUENT = 1 << 20
-# Text units kept with their tokens; the cache starts anew beyond that.
-CACHE_UNITS = 500_000
+# Text units kept with their tokens. The first ones, which hold the frequent, stay; the rest make room beyond the limit.
+CACHE_UNITS, LASTING_UNITS = 500_000, 400_000
 
 
 class PairEncoder:
@@ -106,9 +106,11 @@ class PairEncoder:
         new = set(units).difference(self._known[0])
         if new:
             if len(self._known[0]) + len(new) > CACHE_UNITS:
-                for cache in (*self._known, self._altered):
-                    cache.clear()
-                new = set(units)
+                for known in self._known:
+                    for name in list(known)[LASTING_UNITS:]:
+                        del known[name]
+                self._altered.intersection_update(self._known[0])
+                new = set(units).difference(self._known[0])
             for name in new:
                 self._learn(name)
         if self._altered and not self._altered.isdisjoint(units):
@@ -238,20 +240,20 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str], *, key: str = "do
     Repeated rows are aligned, and counted, once each.
     """
     kind = docs.schema[key].dataType.simpleString()
-    body = F.col(text).cast("binary")
-    texts = docs.select(F.col(key), body.alias("_text"))
-    long = F.coalesce(F.length("_text"), F.lit(0)) > range_bytes
-
     def encoded(batches):
         coder = encoder(PairEncoder, tokenizers)
         for part, bodies in text_slices(batches, SLICE):
-            found = [(coder.encode(b" " + t) if t else None) or (b"", b"") for t in bodies]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([a for a, _ in found], pa.binary()), pa.array([b for _, b in found], pa.binary())],
-                                             names=[key, "a", "b"])
-
-    tokens = (texts.where(~long).mapInArrow(encoded, f"`{key}` {kind}, a binary, b binary")
-              .select(key, F.lit(None).cast("long").alias("row_id"), F.lit(0).cast("long").alias("part"), "a", "b"))
-    tokens = stored(tokens.unionByName(_long_texts(texts.where(long), tokenizers, key, range_bytes)).withColumn("_row", F.monotonically_increasing_id()), "tokens")
+            long = [t if len(t) > range_bytes else None for t in bodies]
+            found = [(coder.encode(b" " + t) if t and later is None else None) or (b"", b"") for t, later in zip(bodies, long)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array(x, pa.binary()) for x in ([a for a, _ in found], [b for _, b in found], long)]],
+                                             names=[key, "a", "b", "_text"])
+
+    texts = stored(docs.select(F.col(key), F.col(text).cast("binary").alias("_text")).mapInArrow(encoded, f"`{key}` {kind}, a binary, b binary, _text binary")
+                   .withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    divided = stored(_long_texts(texts.where("_text IS NOT NULL"), tokenizers, key, range_bytes)
+                     .withColumn("_row", -1 - F.monotonically_increasing_id()), "long-tokens")
+    zero = F.lit(0).cast("long")
+    tokens = texts.where("_text IS NULL").select(key, F.lit(None).cast("long").alias("row_id"), zero.alias("part"), "a", "b", "_row").unionByName(divided)
 
     def counted(batches):
         """Links of each pair of ids, with partial sums of bounded number."""
@@ -260,13 +262,20 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str], *, key: str = "do
         def rows():
             return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], names=["pair", "n"])
 
+        def merged(found):
+            codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+            return codes, np.bincount(at, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
+
+        waiting = [(codes, times)]
         for aligned, _ in _slices(coder, batches):
-            new, n = np.unique(aligned.pairs, return_counts=True)
-            codes, at = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([times, n]), len(codes)).astype(np.int64)
-            if len(codes) > FREQUENT:
-                yield rows()
-                codes, times = codes[:0], times[:0]
+            waiting.append(np.unique(aligned.pairs, return_counts=True))
+            if len(waiting) > 8:
+                codes, times = merged(waiting)
+                if len(codes) > FREQUENT:
+                    yield rows()
+                    codes, times = codes[:0], times[:0]
+                waiting = [(codes, times)]
+        codes, times = merged(waiting)
         yield rows()
 
     pairs = stored(tokens.select("a", "b").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
@@ -284,9 +293,8 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str], *, key: str = "do
             rest = codes[np.minimum(np.searchsorted(codes, x.pairs), len(codes) - 1)] != x.pairs
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(x.link_doc[rest])), pa.array(x.pairs[rest])], names=["_row", "pair"])
 
-    none = F.lit(0).cast("long")
     if len(codes) < frequent:  # these are all
-        tokens = tokens.withColumns({"_sum": none, "_best": none})
+        tokens = tokens.withColumns({"_sum": zero, "_best": zero})
     else:
         found = (tokens.select("_row", "a", "b").mapInArrow(rare, "_row long, pair long").groupBy("_row", "pair").agg(F.count(F.lit(1)).alias("m"))
                  .join(pairs, "pair").groupBy("_row").agg(F.sum(F.col("m") * F.col("n")).alias("_sum"), F.sum(F.when(F.col("best"), F.col("m")).otherwise(0)).alias("_best")))
@@ -320,8 +328,8 @@ def _long_texts(docs: DataFrame, tokenizers: tuple[str, str], key: str, size: in
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches):
-        coder = encoder(PairEncoder, tokenizers)
         for batch in batches:
+            coder = encoder(PairEncoder, tokenizers)
             for i, (row, body) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
                 body = b" " + body
                 for n, (begin, stop, start, end) in enumerate(byte_ranges(coder, body, size)):
@@ -351,8 +359,7 @@ def _long_texts(docs: DataFrame, tokenizers: tuple[str, str], key: str, size: in
         return pa.table([rows.column(key).slice(0, 1), rows.column("row_id").slice(0, 1), above] + [pa.array([whole[f.name]], f.type) for f in _OPEN_ARROW],
                         names=[key, "row_id", "n", *_OPEN_ARROW.names])
 
-    numbered = docs.withColumn("row_id", F.monotonically_increasing_id()).select(key, "row_id", "_text")
-    ranges = stored(numbered.mapInArrow(cut, f"`{key}` {kind}, row_id long, n long, begin long, stop long, _text binary"), "ranges")
+    ranges = stored(docs.select(key, F.col("_row").alias("row_id"), "_text").mapInArrow(cut, f"`{key}` {kind}, row_id long, n long, begin long, stop long, _text binary"), "ranges")
     parts = ranges.repartition("row_id", "n").mapInArrow(
         encoded, f"`{key}` {kind}, row_id long, n long, same boolean, a binary, b binary, {_OPEN}")
     parts = stored(parts, "fragments")
