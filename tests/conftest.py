@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "table_specs", "column_specs", "catalog_partitions", "contract_layout7", "contract_layout9",
     "installment_payments", "borrowers", "web_events", "storage_objects", "build_status",
+    "population_published",
 ]
 
 
