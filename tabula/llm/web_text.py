@@ -10,6 +10,8 @@ which other dense subtrees belong to it.
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -20,7 +22,7 @@ from tabula.llm.common import map_texts
 
 # Elements that never hold article text.
 _SKIPPED = frozenset("""head title script style noscript template svg math canvas iframe object audio video map
-    nav header footer aside form button select textarea input label fieldset dialog menu""".split())
+    nav header footer aside button select textarea input label fieldset dialog menu""".split())
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that start a new block of text.
@@ -40,6 +42,8 @@ _SCOPES = frozenset("html body table ul ol dl article section div main td th blo
 _HEADINGS = frozenset(("h1", "h2", "h3"))
 _CONTAINERS = frozenset(("html", "body", "div", "section", "center", "td"))
 _KEPT = frozenset(("html", "body", "article", "main"))
+# The start of a tag or comment.
+_OPENING = re.compile(r"<[a-zA-Z/!?]")
 
 
 class _Node:
@@ -60,6 +64,9 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.node = _Node("html", None)
+        self._path = [self.root]
+        self.headers = []  # those within an article
+        self._open = defaultdict(list)  # where on the path the elements of each tag are
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -70,25 +77,29 @@ class _Tree(HTMLParser):
         closed = _SIBLINGS.get(tag, ()) + (("p",) if tag in _P_CLOSERS else ())
         if closed:
             self._close(closed, _SCOPES - {tag} if tag in _SIBLINGS else _SCOPES)
-        skip = tag in _SKIPPED or tag not in _KEPT and any(
+        headline = tag == "header" and self._open["article"]
+        skip = tag in _SKIPPED and not headline or tag not in _KEPT and any(
             name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        noise = tag not in _KEPT and any(
+        # A form may be wrapped around the whole page.
+        noise = tag == "form" or not headline and tag not in _KEPT and any(
             name in ("class", "id", "role") and value and not _NOISE.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split())
             for name, value in attrs)
         child = _Node(tag, self.node, skip, noise)
         self.node.children.append(child)
+        if headline:
+            self.headers.append(child)
         if tag not in _VOID:
+            self._open[tag].append(len(self._path))
+            self._path.append(child)
             self.node = child
 
     def _close(self, tags, stops):
-        node = self.node
-        while node.parent is not None:
-            if node.tag in tags:
-                self.node = node.parent
-                return
-            if node.tag in stops:
-                return
-            node = node.parent
+        """Close the innermost element of these tags, unless one of the ``stops`` is open within it."""
+        at = max((self._open[t][-1] for t in tags if self._open[t]), default=0)
+        if at and not any(self._open[t] and self._open[t][-1] > at for t in stops):
+            while len(self._path) > at:
+                self._open[self._path.pop().tag].pop()
+            self.node = self._path[-1]
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -129,14 +140,15 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _drop_noise(root: _Node) -> None:
-    """Skip elements named like boilerplate, unless they seem to wrap the article.
+    """Skip forms and elements named like boilerplate, unless they seem to wrap the article.
 
     They do if they hold an ``article`` or ``main`` element, or, where none
-    stands beside them, most of the page's unlinked text.
+    stands beside them, most of the page's unlinked text; a form needs a heading
+    or paragraph for that.
     """
     nodes = _in_order(root)
     _measure(nodes)
-    holders, around = set(), {}
+    holders, around, prose = set(), {}, set()
     for node in nodes:
         article = node.tag in ("article", "main") and node.chars > 0
         around[id(node)] = around.get(id(node.parent), 0) + article
@@ -144,14 +156,18 @@ def _drop_noise(root: _Node) -> None:
             while node is not None and id(node) not in holders:
                 holders.add(id(node))
                 node = node.parent
+        elif node.chars and (node.tag in _HEADINGS or node.tag == "p"):
+            while node is not None and id(node) not in prose:
+                prose.add(id(node))
+                node = node.parent
     plain, articles = root.chars - root.link_chars, sum(n.tag in ("article", "main") and n.chars > 0 for n in nodes)
     dropped = [n for n in nodes if n.noise and id(n) not in holders
-               and (articles > around[id(n)] or 2 * (n.chars - n.link_chars) <= plain)]
+               and (articles > around[id(n)] or 2 * (n.chars - n.link_chars) <= plain or n.tag == "form" and id(n) not in prose)]
     for node in dropped:
         node.skip = True
     if root.chars and not any(isinstance(c, str) and c.strip() for n in _in_order(root) for c in n.children):
         for node in dropped:  # nothing else has text, so the names mislead
-            node.skip = False
+            node.skip = node.tag == "form"
 
 
 def _main_part(root: _Node) -> _Node:
@@ -196,18 +212,18 @@ def _main_part(root: _Node) -> _Node:
         return path[top]
     # No element says that it is the article: take the first container outside of which
     # nothing is as dense as that path, so that headings and further sections stay.
-    for i, node in enumerate(path):
-        outside = any(belongs(c, True) for n in path[i + 1:] for c in n.children)
-        if node.tag in _CONTAINERS and not outside:
-            return node
-    return root
+    outer = max((i for i, n in enumerate(path) if any(belongs(c, True) for c in n.children)), default=0)
+    return next((n for n in path[outer:] if n.tag in _CONTAINERS), root)
 
 
 def main_text(html: str) -> str:
     """The article of one page: blocks in page order, joined by an empty line."""
     tree = _Tree()
-    tree.feed(html)
+    unfinished = _OPENING.search(html, html.rfind(">") + 1)  # browsers drop it, and so does this
+    tree.feed(html[:unfinished.start()] if unfinished else html)
     tree.close()
+    for header in tree.headers:  # only its headings belong to the article
+        header.children = [n for n in _in_order(header) if n.tag in _HEADINGS]
     part = _main_part(tree.root)
     blocks, run, stack = [], [], [part]
 
