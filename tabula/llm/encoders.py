@@ -10,10 +10,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import pairwise
 
 import numpy as np
 
-# Words kept at most; the cache starts anew beyond that, which bounds its memory.
+# Words kept at most, which bounds the memory of a cache.
 CACHE_WORDS = 1_000_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _loaded: dict[tuple, object] = {}
@@ -25,28 +26,75 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Ids by a ``tokenizers`` file that lower-cases and whose tokens never span white space."""
+    """Ids by a ``tokenizers`` file that lower-cases, splits words from punctuation and marks the ends of both."""
 
-    # A full stop or comma after a word is a token of its own; apart, the word is known more often.
-    _STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+    # A word with the punctuation after it: both are encoded alike wherever they stand.
+    _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-@\[-`{-~]*)")
+    # Bytes of text whose unknown words are encoded at once.
+    _STEP = 1 << 19
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self._encode = tokenizer.encode
+        vocabulary = tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Words used lately, and those before them; what only the older ones have is forgotten next.
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _ids(self, words: bytes) -> bytes:
+        return np.array(self._encode(words.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add ``words`` to the known ones; the plain ones among them in a single call."""
+        known, older, parts, letters = self._known, self._older, [], set()
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+            elif plain := self._PLAIN.fullmatch(word):
+                start, tail = plain.groups()
+                if start in older:
+                    known[start] = older[start]
+                elif start not in known:
+                    letters.add(start)
+                if tail:
+                    parts.append((word, start, tail))
+            else:
+                known[word] = self._ids(word)
+        if letters:
+            ids = self._ids(b" ".join(letters))
+            cuts = [0, *(4 * np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) + 4).tolist()]
+            known.update(zip(letters, (ids[a:b] for a, b in pairwise(cuts)), strict=True))
+        for word, start, tail in parts:
+            if tail not in known:
+                known[tail] = self._ids(tail)
+            known[word] = known[start] + known[tail]
+
+    def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of every text."""
+        found, start = [], 0
+        while start < len(texts):
+            split, size = [], 0
+            while start < len(texts) and size < self._STEP:
+                split.append(texts[start].lower().split())
+                size, start = size + len(texts[start]), start + 1
+            if len(self._known) >= CACHE_WORDS // 4:
+                self._older, self._known = self._known, {}
+            known = self._known
+            ids = [list(map(known.get, words)) for words in split]
+            new = [(words, part) for words, part in zip(split, ids) if None in part]
+            if new:
+                self._learn({word for words, part in new for word, known_ids in zip(words, part) if known_ids is None})
+                for words, part in new:
+                    part[:] = map(known.__getitem__, words)
+            found += [np.frombuffer(b"".join(part), "<u4") for part in ids]
+        return found
 
     def encode(self, text: bytes) -> np.ndarray:
-        known, parts = self._known, []
-        for word in self._STOP.sub(rb" \1", text.lower()).split():
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHE_WORDS:
-                    known.clear()
-                ids = np.array(self._encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-                known[word] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), "<u4")
+        return self.encode_all([text])[0]
 
 
 class RankEncoder:

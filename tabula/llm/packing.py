@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabula.llm.common import stored, text_slices
+from tabula.llm.common import SLICE_BYTES, stored, text_slices
 from tabula.llm.encoders import WordEncoder, encoder
 
 SEQUENCE = 2048
@@ -83,16 +83,27 @@ class _Index:
         self._docs, self._by_term = doc[order], weight[order]
         self._places = np.concatenate([[0], np.cumsum(found)])
 
-    def ranked(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents related to ``seed``, the nearest first, and all others; equal scores keep the shard's order."""
+    def related(self, seed: int) -> np.ndarray:
+        """Documents related to ``seed``, the nearest first; equal scores keep the shard's order."""
         a, b = self._first[seed], self._first[seed + 1]
         own = self._weights[a:b]
         best = self._terms[a:b][np.argsort(-own, kind="stable")[:QUERY_TERMS]]
         parts = [slice(self._places[t], self._places[t + 1]) for t in best]
         score = np.bincount(np.concatenate([self._docs[p] for p in parts]),
                             np.concatenate([self._by_term[p] for p in parts]), self.n)
-        order = np.argsort(-score, kind="stable")
-        return np.split(order, [np.count_nonzero(score > 0)])
+        found = np.flatnonzero(score > 0)
+        return found[np.argsort(-score[found], kind="stable")]
+
+
+def _fitting(pool: np.ndarray, left: np.ndarray, space: int) -> np.ndarray:
+    """Documents taken from ``pool`` in its order, passing over those that no longer fit uncut."""
+    taken = [pool[:0]]
+    while space and len(pool := pool[left[pool] <= space]):
+        ends = np.cumsum(left[pool[:space]])
+        n = int(np.searchsorted(ends, space, "right"))
+        taken.append(pool[:n])
+        pool, space = pool[n:], space - int(ends[n - 1])
+    return np.concatenate(taken)
 
 
 def pack(texts: list[np.ndarray], corpus: Corpus) -> list[tuple[int, int, int, int, int]]:
@@ -106,26 +117,25 @@ def pack(texts: list[np.ndarray], corpus: Corpus) -> list[tuple[int, int, int, i
     size = left.copy()
     pieces, number = [], count()
     for seed in range(len(texts)):
-        ranked = None
         while left[seed]:
             window, space = [], SEQUENCE
 
-            def take(doc, space):
-                length = int(min(left[doc], space))
-                window.append((int(doc), int(size[doc] - left[doc]), length))
-                left[doc] -= length
-                return space - length
-
-            space = take(seed, space)
-            while space:
-                if ranked is None:
-                    ranked = index.ranked(seed)
-                ranked = [part[left[part] > 0] for part in ranked]
-                pool = ranked[0] if len(ranked[0]) else ranked[1]  # unrelated documents come last
-                if not len(pool):
-                    break
-                whole = pool[left[pool] <= space]  # of the others, those that fit uncut come first
-                space = take(whole[0] if len(whole) else pool[0], space)
+            def take(docs):
+                nonlocal space
+                for doc in docs.tolist():
+                    length = min(int(left[doc]), space)
+                    window.append((doc, int(size[doc] - left[doc]), length))
+                    left[doc] -= length
+                    space -= length
+
+            take(np.array([seed]))
+            for pool in (index.related, lambda seed: np.arange(seed, len(texts))):  # unrelated documents come last
+                if space:
+                    pool = pool(seed)
+                    pool = pool[left[pool] > 0]
+                    take(_fitting(pool, left, space))
+                    if space:
+                        take(pool[left[pool] > 0][:1])  # none fits uncut
             sizes = [SEQUENCE] if not space else [1 << b for b in range(11, -1, -1) if (SEQUENCE - space) >> b & 1]
             parts = iter(window)
             doc, start, length = next(parts)
@@ -157,24 +167,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
 
     def encoded(batches):
-        encode = encoder(WordEncoder, tokenizer).encode
-        for part, bodies in text_slices(batches):
-            ids = [np.append(encode(body), np.uint32(END_OF_TEXT)).astype("<u4").tobytes() for body in bodies]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[key, "_ids"])
-
-    def seen(batches):
-        found = np.zeros((2, 0), np.int64)
-        for _, texts in _texts(batches):
+        encode, found, key_type = encoder(WordEncoder, tokenizer).encode_all, np.zeros((2, 0), np.int64), pa.null()
+        for part, bodies in text_slices(batches, SLICE_BYTES // 4):
+            key_type = part.column(0).type
+            texts = [np.append(ids, np.uint32(END_OF_TEXT)) for ids in encode(bodies)]
             _, term, times = _counted(texts)
             new = np.array([np.bincount(term), np.bincount(term, times)], np.int64)
             size = max(found.shape[1], new.shape[1])
             found = sum(np.pad(x, ((0, 0), (0, size - x.shape[1]))) for x in (found, new))
-        used = np.flatnonzero(found[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, found[:, used])], names=["term", "found", "times"])
-
-    tokens = stored(docs.select(key, text).mapInArrow(encoded, f"`{key}` {kind}, _ids binary")
-                    .withColumn("_row", F.monotonically_increasing_id()).select(key, "_row", "_ids"), "tokens")
-    terms = (tokens.select("_ids").mapInArrow(seen, "term long, found long, times long")
+            ids = pa.array([t.tobytes() for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.nulls(len(texts), pa.binary())], names=[key, "_ids", "_found"])
+        if found.size:  # one more row has the task's counts, so that no job needs to read the tokens for them
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, key_type), pa.nulls(1, pa.binary()), pa.array([found.astype("<i8").tobytes()], pa.binary())],
+                                             names=[key, "_ids", "_found"])
+
+    def counts(batches):
+        for batch in batches:
+            for one in batch.column(0).to_pylist():
+                found = np.frombuffer(one, "<i8").reshape(2, -1)
+                used = np.flatnonzero(found[0])
+                yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, found[:, used])], names=["term", "found", "times"])
+
+    written = stored(docs.select(key, text).mapInArrow(encoded, f"`{key}` {kind}, _ids binary, _found binary")
+                     .withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    tokens = written.where("_ids IS NOT NULL").select(key, "_row", "_ids")
+    terms = (written.where("_found IS NOT NULL").select("_found").mapInArrow(counts, "term long, found long, times long")
              .groupBy("term").agg(F.sum("found").alias("found"), F.sum("times").alias("times")).toPandas())
     found = np.zeros(max(terms.term.max() + 1, END_OF_TEXT + 1) if len(terms) else END_OF_TEXT + 1, np.int64)
     found[terms.term.to_numpy(np.int64)] = terms.found
