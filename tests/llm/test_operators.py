@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -191,6 +192,27 @@ def test_trusted_patterns_lead_to_whole_values_of_any_form(spark):
     assert [masked[len(rows) + i] for i in range(len(odd))] == list(odd.values())
 
 
+def test_page_wide_forms_and_article_headers_keep_the_article():
+    # Made-up pages.
+    body = "".join(f"<p>{prose(i, 60)}</p>" for i in range(3))
+    text = "\n\n".join(["A headline", *(prose(i, 60) for i in range(3))])
+    menu = '<div class="menu"><a href="/">Home</a></div>'
+    assert web_text.main_text(f"<body><form action='/x'>{menu}<h1>A headline</h1>{body}<input name=q></form></body>") == text
+    assert web_text.main_text(f"<body><article><header><div><h1>A headline</h1></div><span>12 May</span></header>{body}</article>"
+                              "<form><p>Subscribe to our letter</p></form></body>") == text
+    assert web_text.main_text("<body><form>Log in <input></form></body>") == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", "<i></b>", "<b><div><i></b>", "<i>x", "<!--", '<a "'])
+def test_malformed_pages_take_time_in_proportion(part):
+    def seconds(n):
+        start = time.process_time()
+        web_text.main_text(part * n)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 8 * seconds(20_000) + 1
+
+
 def test_packing_places_every_token_once(docs, nothing):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(docs.dropDuplicates(["doc_id"]), path).toPandas()
@@ -232,13 +254,41 @@ def test_packing_cuts_a_neighbour_before_it_takes_unrelated_documents():
     assert {doc for doc, _, _, sequence, _ in pieces if sequence == 0} == {0, 3}
 
 
+def test_packing_finds_the_neighbours_of_plain_bm25():
+    rng = np.random.default_rng(3)
+    texts = [np.append(rng.zipf(1.3, int(n)) % 60 + 2, 1).astype("<u4") for n in rng.integers(0, 40, 80)]
+    found = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=62)
+    mean = np.mean(list(map(len, texts)))
+    index = packing._Index(texts, packing.Corpus(found, mean))
+
+    def weight(term, text):
+        times = (text == term).sum()
+        idf = np.log(1 + (len(texts) - found[term] + 0.5) / (found[term] + 0.5)) if term != 1 else 0
+        return idf * times * (packing.K1 + 1) / (times + packing.K1 * (1 - packing.B + packing.B * len(text) / mean))
+
+    for seed, text in enumerate(texts):
+        terms = sorted((t for t in np.unique(text) if found[t] > 1), key=lambda t: -weight(t, text))[:packing.QUERY_TERMS]
+        score = np.array([sum(weight(t, other) for t in terms) for other in texts])
+        near = index.related(seed)
+        assert set(near) == set(np.flatnonzero(score > 0))
+        assert (np.diff(score[near]) < 1e-9).all()
+
+
+def test_packing_many_empty_texts_takes_no_search_each():
+    texts = [np.ones(1, "<u4")] * 200_000  # a search of all for every one would take minutes
+    start = time.process_time()
+    pieces = packing.pack(texts, packing.Corpus(np.array([0, len(texts)]), 1.0))
+    assert time.process_time() - start < 20
+    assert sorted(p[0] for p in pieces) == list(range(len(texts)))
+
+
 def test_cached_tokenizers_equal_the_plain_ones():
     from tokenizers import Tokenizer
 
     path = tokenizer_file("word_bpe_49k.json")
     plain, words = Tokenizer.from_file(path), encoder(WordEncoder, path)
     ranks = encoder(RankEncoder, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    odd = ["a\n b", "a.\nB, c", "End.\n\n next", "it's. 'S, no", " lead", "trail ", "tab\t x\n y", "é.\nÉ, 3.5", "\x01 mark"]
+    odd = ["a\n b", "a.\nB, c", "End.\n\n next", "it's. 'S, no", " lead", "trail ", "l'sa's", "÷x&&", "a\u0301b.", "x<|endoftext|>", "tab\t x\n y", "é.\nÉ, 3.5", "\x01 mark"]
     for text in [t for t in TEXTS if t] + odd:
         assert words.encode(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids
         assert ranks.encode(text.encode()).tolist() == ranks._encode(text)
