@@ -1,18 +1,21 @@
-"""Tokenizers behind a cache of words.
+"""Tokenizers that encode words once.
 
 Encoding a word costs far more than looking it up, and texts repeat their
-words, so every distinct word is encoded about once per Python process. Texts
-are cut only where the tokenizer never joins what stands on both sides.
+words, so a distinct word is encoded once for many texts. Texts are cut only
+where the tokenizer never joins what stands on both sides.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words kept at most, which bounds the memory of a cache.
 CACHE_WORDS = 1_000_000
@@ -25,73 +28,109 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Positions of all ranges, one range after the other."""
+    ends = np.cumsum(length)
+    return np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordEncoder:
-    """Ids by a ``tokenizers`` file that lower-cases, splits words from punctuation and marks the ends of both."""
+    """Ids by a ``tokenizers`` file that lower-cases, splits words from punctuation and marks the ends of both.
+
+    The distinct words of some texts are encoded together and nothing is kept
+    between calls. Words of common letters go through the file's merges without
+    the normalisation that they do not need; all else goes through the tokenizer.
+    """
 
-    # A word with the punctuation after it: both are encoded alike wherever they stand.
-    _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-@\[-`{-~]*)")
-    # Bytes of text whose unknown words are encoded at once.
-    _STEP = 1 << 19
+    # Second bytes of the letters from U+00DF to U+00FF, whose first byte is _LEAD.
+    _LEAD, _SECOND = 0xC3, [*range(0x9F, 0xB7), *range(0xB8, 0xC0)]
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        self._encode = tokenizer.encode
-        vocabulary = tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # Words used lately, and those before them; what only the older ones have is forgotten next.
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def _ids(self, words: bytes) -> bytes:
-        return np.array(self._encode(words.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add ``words`` to the known ones; the plain ones among them in a single call."""
-        known, older, parts, letters = self._known, self._older, [], set()
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-            elif plain := self._PLAIN.fullmatch(word):
-                start, tail = plain.groups()
-                if start in older:
-                    known[start] = older[start]
-                elif start not in known:
-                    letters.add(start)
-                if tail:
-                    parts.append((word, start, tail))
-            else:
-                known[word] = self._ids(word)
-        if letters:
-            ids = self._ids(b" ".join(letters))
-            cuts = [0, *(4 * np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) + 4).tolist()]
-            known.update(zip(letters, (ids[a:b] for a, b in pairwise(cuts)), strict=True))
-        for word, start, tail in parts:
-            if tail not in known:
-                known[tail] = self._ids(tail)
-            known[word] = known[start] + known[tail]
+        self._tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # Every byte of a common letter is one ASCII character, and another one where it ends a word.
+        letters = [*range(ord("a"), ord("z") + 1), *self._SECOND, self._LEAD]
+        self._inner, self._last = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
+        self._inner[letters] = np.arange(len(letters))
+        self._last[letters[:-1]] = np.arange(len(letters), 2 * len(letters) - 1)
+        self._letter, self._second, self._tail = np.zeros((3, 256), bool)
+        self._letter[letters[:26]] = self._second[self._SECOND] = True
+        self._tail[[b for b in range(0x21, 0x7F) if not chr(b).isalpha()]] = True
+
+        # The file writes a byte as the character of its number, or as a later one where that is not printable.
+        written = {{0x9F: "\u0141", 0xA0: "\u0142", 0xAD: "\u0143"}.get(b, chr(b)): b for b in letters}
+        symbols = {c: bytes([self._inner[b]]) for c, b in written.items()}
+        symbols |= {c + "</w>": bytes([self._last[b]]) for c, b in written.items() if b != self._LEAD}
+        for left, right in (m.split(" ") if isinstance(m, str) else m for m in model["merges"]):
+            if left in symbols and right in symbols:
+                symbols[left + right] = symbols[left] + symbols[right]
+        self._ids = np.array([model["vocab"][token] for token in symbols], np.uint32)
+        self._ends = np.array([token.endswith("</w>") for token in symbols])
+        pattern = rf"[\x00-\x{len(letters) - 1:02x}]*[\x{len(letters):02x}-\x7f]"
+        self._merge = tiktoken.Encoding("merges", pat_str=pattern, special_tokens={},
+                                        mergeable_ranks={s: i for i, s in enumerate(symbols.values())}).encode_ordinary
+
+    def _common(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of common letters, and how many each has."""
+        text = self._inner[data[ranges(start, length)]]
+        ends = np.cumsum(length) - 1
+        text[ends] = self._last[data[start + length - 1]]
+        found = np.array(self._merge(text.tobytes().decode("ascii")), np.int64)
+        return self._ids[found], np.diff(np.flatnonzero(self._ends[found]), prepend=-1)
+
+    def _others(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words, and how many each has."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        word = np.searchsorted(ends, [a for a, _ in found.offsets], "right")
+        return np.array(found.ids, np.uint32), np.bincount(word, minlength=len(words))
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct lower-case words, and how many each has."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:offsets[-1]]
+        start, end = offsets[:-1], offsets[1:]
+        lead, second = data == self._LEAD, self._second[data]
+        letter = self._letter[data]
+        pairs = np.flatnonzero(lead[:-1] & second[1:])
+        letter[pairs] = letter[pairs + 1] = True
+
+        def first(found, since):
+            """The first place with ``found`` at or after ``since``, or the word's end."""
+            return np.minimum(np.append(np.flatnonzero(found), len(data))[np.searchsorted(np.flatnonzero(found), since)], end)
+
+        # Common letters and then punctuation or digits: both parts are encoded alike wherever they stand.
+        stop = first(~letter, start)
+        stop = np.where(first(~self._tail[data], stop) == end, stop, start)
+        has_stem, has_rest = np.flatnonzero(stop > start), np.flatnonzero(stop < end)
+        size, places, flat = np.zeros((2, len(words)), np.int64), np.zeros((2, len(words)), np.int64), [np.zeros(0, np.uint32)] * 2
+        if len(has_stem):
+            flat[0], size[0, has_stem] = self._common(data, start[has_stem], (stop - start)[has_stem])
+            places[0] = np.cumsum(size[0]) - size[0]
+        if len(has_rest):
+            text = data.tobytes()
+            rest = [text[a:b] for a, b in zip(stop[has_rest].tolist(), end[has_rest].tolist())]
+            number = {part: i for i, part in enumerate(dict.fromkeys(rest))}
+            flat[1], times = self._others(list(number))
+            which = np.fromiter(map(number.__getitem__, rest), np.int64, len(rest))
+            size[1, has_rest], places[1, has_rest] = times[which], (np.cumsum(times) - times)[which] + len(flat[0])
+        return np.concatenate(flat)[ranges(places.T.ravel(), size.T.ravel())], size.sum(0)
 
     def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of every text."""
-        found, start = [], 0
-        while start < len(texts):
-            split, size = [], 0
-            while start < len(texts) and size < self._STEP:
-                split.append(texts[start].lower().split())
-                size, start = size + len(texts[start]), start + 1
-            if len(self._known) >= CACHE_WORDS // 4:
-                self._older, self._known = self._known, {}
-            known = self._known
-            ids = [list(map(known.get, words)) for words in split]
-            new = [(words, part) for words, part in zip(split, ids) if None in part]
-            if new:
-                self._learn({word for words, part in new for word, known_ids in zip(words, part) if known_ids is None})
-                for words, part in new:
-                    part[:] = map(known.__getitem__, words)
-            found += [np.frombuffer(b"".join(part), "<u4") for part in ids]
-        return found
+        split = pc.ascii_split_whitespace(pa.array([t.lower() for t in texts], pa.binary()).view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids, size = self._words(words.dictionary)
+        word = words.indices.to_numpy()
+        length = size[word]
+        found = ids[ranges((np.cumsum(size) - size)[word], length)]
+        ends = np.append(0, np.cumsum(length))[split.offsets.to_numpy()]
+        return [found[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, text: bytes) -> np.ndarray:
         return self.encode_all([text])[0]

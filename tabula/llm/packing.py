@@ -168,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
 
     def encoded(batches):
         encode, found, key_type = encoder(WordEncoder, tokenizer).encode_all, np.zeros((2, 0), np.int64), pa.null()
-        for part, bodies in text_slices(batches, SLICE_BYTES // 4):
+        for part, bodies in text_slices(batches, SLICE_BYTES // 2):
             key_type = part.column(0).type
             texts = [np.append(ids, np.uint32(END_OF_TEXT)) for ids in encode(bodies)]
             _, term, times = _counted(texts)

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -294,6 +295,36 @@ def test_cached_tokenizers_equal_the_plain_ones():
         assert ranks.encode(text.encode()).tolist() == ranks._encode(text)
 
 
+def test_word_encoder_equals_the_tokenizer_on_its_whole_vocabulary():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    tokens = [t.removesuffix("</w>") for t in plain.get_vocab()]
+    # What a byte-level vocabulary writes for the bytes of such letters is read back as them.
+    texts = tokens + [t.encode("latin-1", "ignore").decode("utf-8", "ignore") for t in tokens] + ["", " ", "d'\u00eatre \u00df\u00f7\u00ff\u00e0. \u00c3\u00a9-12", "\xa0"]
+    expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in WordEncoder(path).encode_all([t.encode() for t in texts])] == expected
+
+
+def test_word_encoder_takes_little_time_and_keeps_no_words():
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizer_file("word_bpe_49k.json"), np.random.default_rng(8)
+    plain, words = Tokenizer.from_file(path), WordEncoder(path)
+    text = " ".join("".join(w) for w in rng.choice(list("etaoinshrdlu"), (100_000, 9)))  # made-up words, all seen once or twice
+    start = time.process_time()
+    expected = plain.encode(text, add_special_tokens=False).ids
+    middle = time.process_time()
+    assert words.encode(text.encode()).tolist() == expected
+    assert time.process_time() - middle < middle - start
+    tracemalloc.start()
+    words.encode(text.encode())
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def test_shards_hold_all_sequences_in_permuted_order(spark, docs, nothing, tmp_path):
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     total = training_order.write_shards(docs.coalesce(1), vocabulary, str(tmp_path / "shards"), seed=3)
