@@ -37,11 +37,15 @@ def compact_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     see all old or all new files. The old ones stay, for queries that began
     before and because another run may have written them. A failure leaves the
     partition as it was.
+
+    The files of a partition that become one are read by the task that writes
+    it, without a shuffle. Large files code their values less tightly; if one
+    becomes too large, more are written, and the first try stays unused.
     """
     def sizes(location: str) -> list[int]:
         return [size for _, size in catalog.data_files(spark, location)]
 
-    def compact(values: dict[str, str], location: str) -> tuple:
+    def compact(values: dict[str, str], location: str, least: int = 1) -> tuple:
         old = sizes(location)
         wanted = files_wanted(old)
         name = "/".join(f"{k}={v}" for k, v in values.items())
@@ -50,13 +54,16 @@ def compact_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
         rows = read_table(spark, spec)
         for column, value in values.items():
             rows = rows.where(F.col(column) == value)
+        wanted = max(wanted, least)
         seen, folder = Observation(), catalog.new_folder(catalog.current_location(spark, spec))
-        merged = rows.repartition(wanted).observe(seen, F.count(F.lit(1)).alias("n"))
+        merged = (rows.coalesce(1) if wanted == 1 else rows.repartition(wanted)).observe(seen, F.count(F.lit(1)).alias("n"))
         unload(merged, folder, spec.file_format, spec.compression, spec.partition_cols, rebalance=False)
         if seen.get["n"] != rows.count():
             raise RuntimeError(f"{spec.table_name}/{name}: rows changed while its files were merged")
+        new = sizes(folder)
+        if max(new, default=0) > MAX_BYTES and wanted < len(old):
+            return compact(values, location, min(len(old), max(wanted + 1, ceil(sum(new) / TARGET_BYTES))))
         catalog.point_partitions(spark, spec, folder)
-        new = sizes(f"{folder}/{name}")
         return name, len(old), sum(old), len(new), sum(new)
 
     places = catalog.partition_locations(spark, spec)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tabula.operators import catalog
+from tabula.operators import catalog, compact
 from tabula.operators.build import read_table, replace_partitions
 from tabula.operators.compact import MERGE_BYTES, compact_table, files_wanted
 from tabula.plans import abt, history, web
@@ -127,6 +127,21 @@ def test_files_are_merged_once(spark):
     assert _files(spark, spec) == after
 
 
+def test_merged_files_keep_their_greatest_size(spark, monkeypatch):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("xxhash64(id) AS v", "'202411' AS anomes")
+    spec = own_table(spark, new_sandbox(spark, "sizes"), "t", rows)
+    rows.write.partitionBy("anomes").parquet(spec.location)
+    catalog.create_table(spark, spec)
+    catalog.repair_table(spark, spec)
+    size = max(n for _, n in catalog.data_files(spark, spec.location))
+    for name, files in (("MERGE_BYTES", 2.2), ("MAX_BYTES", 2.6), ("TARGET_BYTES", 5)):
+        monkeypatch.setattr(compact, name, int(files * size))
+    (before, after), = [(r["n_files_before"], r["n_files_after"]) for r in compact_table(spark, spec).collect()]
+    (_, location), = catalog.partition_locations(spark, spec)
+    assert (before, after) == (4, 2) and max(n for _, n in catalog.data_files(spark, location)) <= compact.MAX_BYTES
+    assert read_table(spark, spec).exceptAll(rows).count() == 0 and read_table(spark, spec).count() == 60_000
+
+
 def test_visitors_of_every_span(spark):
     day = [dt.datetime(2024, m, 5) for m in (11, 12)] + [dt.datetime(2025, 2, 5)]
     hits = spark.createDataFrame([(day[0], "a", 1), (day[0], "b", None), (day[1], "a", 1), (day[1], "c", 2), (day[2], "d", None)],
